@@ -3,6 +3,7 @@
 Building such a projection from ``Column`` objects takes thousands of calls into the JVM; as text it takes one.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -53,5 +54,6 @@ def array_of(expressions: Iterable[str], element_type: str = "DOUBLE") -> Column
 
 def name_array(names: Iterable[str]) -> Column:
     """A constant array of strings, used to turn array positions back into feature names."""
-    escaped = (name.replace("\\", "\\\\").replace("'", "\\'") for name in names)
+    # An escaped brace keeps Spark from substituting ${...} in the text.
+    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", name) for name in names)
     return array_of((f"'{name}'" for name in escaped), "STRING")

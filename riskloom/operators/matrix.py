@@ -4,7 +4,7 @@ Joins, shuffles and files handle one array far faster than four hundred columns,
 it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,20 +66,17 @@ class FeatureMatrix:
         longer = F.concat(FEATURES, array_of(number(name, fill=0) for name in names))
         return FeatureMatrix(self.rows.withColumn(FEATURES, longer).drop(*names), [*self.names, *names])
 
-    def aligned(self, names: Sequence[str]) -> "FeatureMatrix":
-        """Exactly these features in this order; one that the matrix lacks is 0."""
-        if list(names) == self.names:
-            return self
-        known = {name: place for place, name in enumerate(self.names)}
-        places = array_of((str(known.get(name, -1)) for name in names), "INT")
+    def without(self, names: Collection[str]) -> "FeatureMatrix":
+        """The matrix less some features."""
+        stays = array_of((str(name not in names) for name in self.names), "BOOLEAN")
+        rows = self.rows.withColumn(FEATURES, F.filter(FEATURES, lambda _, place: stays[place]))
+        return FeatureMatrix(rows, [name for name in self.names if name not in names])
 
-        def picked(values: Column) -> Column:
-            return F.transform(places, lambda place: F.coalesce(F.get(values, place), F.lit(0.0)))
-
-        # Named inside the inner lambda, the array's whole definition would be inlined and run once per element.
-        return FeatureMatrix(self.rows.withColumn(FEATURES, F.transform(F.array(FEATURES), picked)[0]), list(names))
+    def elements(self) -> dict[str, str]:
+        """Per feature, the SQL that takes it from the array."""
+        return {name: f"{FEATURES}[{place}]" for place, name in enumerate(self.names)}
 
     def unpack(self, *keep: str) -> DataFrame:
         """A table of the ``keep`` columns and one column per feature."""
-        columns = [f"{FEATURES}[{place}] AS {quoted(name)}" for place, name in enumerate(self.names)]
+        columns = [f"{element} AS {quoted(name)}" for name, element in self.elements().items()]
         return self.rows.selectExpr(*keep, *columns)

@@ -103,10 +103,10 @@ def split_features(models: Sequence[TreeModel]) -> list[str]:
 def model_input(rows: DataFrame | FeatureMatrix, features: Sequence[str]) -> DataFrame:
     """The rows with the values of ``features`` as an ``inputs`` array. An absent column counts as missing."""
     if isinstance(rows, FeatureMatrix):
-        return rows.aligned(features).rows.withColumnRenamed("features", "inputs")
-    columns = set(rows.columns)
-    values = array_of(as_double(name) if name in columns else NULL_NUMBER for name in features)
-    return rows.withColumn("inputs", values)
+        table, available = rows.rows, rows.elements()
+    else:
+        table, available = rows, {name: as_double(name) for name in rows.columns}
+    return table.withColumn("inputs", array_of(available.get(name, NULL_NUMBER) for name in features))
 
 
 def by_feature(inputs: pa.Array, features: Sequence[str]) -> dict[str, np.ndarray]:

@@ -13,7 +13,7 @@ from riskloom.operators.categories import CategoryEncoder, category_counts, fill
 from riskloom.operators.entities import EntityStatistics
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.numeric import NumericRules, moments, summarise
-from riskloom.operators.preparation import Engineering, Preparation, raw_matrix
+from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.sampling import VALIDATION_SHARE, held_out, split_name
 from riskloom.schema import ID, LABEL, numeric_features, text_features
 from riskloom.session import in_parallel
@@ -165,22 +165,17 @@ def preprocess_test(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _with_width(prepared.save(output / "prepared"), ID)
 
 
-def _fit_engineering(spark: SparkSession, data_dir: str, folder: Folder) -> FeatureMatrix:
-    raw = raw_matrix(read_payments(spark, data_dir, "train").merged())
-    Engineering.fit(raw).save(folder)
-    return raw
-
-
 def engineer_train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add card and address statistics, drop flat and duplicate features, and give the verdict on each.
 
     Saves the feature contract and the statistics, and writes the ``engineered_train`` table.
     """
     output = output_folder(spark, output_dir, "engineering")
-    raw = _fit_engineering(spark, data_dir, output)
-    engineering = Engineering.load(output)
-    contract, engineered = engineering.contract, engineering.apply(raw)
-    Table(output / "engineered_train").replace(engineered.unpack(ID, LABEL))
+    training = read_payments(spark, data_dir, "train").merged()
+    engineering = Engineering.fit(training)
+    engineering.save(output)
+    Table(output / "engineered_train").replace(engineering.apply_raw(training).unpack(ID, LABEL))
+    contract = engineering.contract
     numbers = {name: place for place, name in enumerate(contract.kept)}
     rows = [
         (name, variance, contract.verdict(name), contract.correlated_with.get(name), numbers.get(name))
@@ -200,8 +195,8 @@ def engineer_test_features(
     """
     output = output_folder(spark, output_dir, "engineering")
     if contract_dir is None:
-        _fit_engineering(spark, data_dir, output)
+        Engineering.fit(read_payments(spark, data_dir, "train").merged()).save(output)
     engineering = Engineering.load(output if contract_dir is None else Folder(spark, str(contract_dir)))
-    engineered = engineering.apply(raw_matrix(read_payments(spark, data_dir, "test").merged())).materialised()
+    engineered = engineering.apply_raw(read_payments(spark, data_dir, "test").merged()).materialised()
     Table(output / "engineered_test").replace(engineered.unpack(ID))
     return _with_width(engineered, ID, "card_seen")

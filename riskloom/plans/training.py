@@ -13,7 +13,7 @@ from riskloom.frames import materialised, records, summary_table
 from riskloom.operators import evaluation, explanations, training, trees
 from riskloom.operators.deployment import Scorer
 from riskloom.operators.matrix import FeatureMatrix
-from riskloom.operators.preparation import Engineering, Preparation, raw_matrix
+from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.sampling import held_out, split_name
 from riskloom.operators.shapley import with_contributions
 from riskloom.operators.training import QUICK, Fit, Recipe, TrainingSettings, fit_and_save
@@ -166,7 +166,7 @@ def fit_scorer(labelled: DataFrame, settings: TrainingSettings, output: Folder,
     """Learn the preparation, if asked the engineering too, and weighted trees from all the labelled payments."""
     preparation, engineering = in_parallel(
         output.spark,
-        [lambda: Preparation.fit(labelled), lambda: Engineering.fit(raw_matrix(labelled)) if engineered else None],
+        [lambda: Preparation.fit(labelled), lambda: Engineering.fit(labelled) if engineered else None],
     )
     untrained = Scorer(trees.TreeModel("untrained", []), preparation, engineering)
     (fit,) = fit_and_save([training.BOOST_WEIGHTED], untrained.prepare(labelled), None, settings, output)

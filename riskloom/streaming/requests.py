@@ -21,7 +21,7 @@ from riskloom.sources.requests import RequestReader, declared_fields_present, ex
 from riskloom.sources.sinks import Table
 from riskloom.sources.tables import labelled_payments, read_table
 from riskloom.streaming.rollups import panes
-from riskloom.streaming.runner import StreamOptions, events, run_stream
+from riskloom.streaming.runner import StreamOptions, events, reading_once, run_stream
 
 
 def stream_validate_requests(
@@ -32,6 +32,7 @@ def stream_validate_requests(
     accepted, quarantine = Table(output / "accepted"), Table(output / "quarantine")
     reader = RequestReader()
 
+    @reading_once
     def store(checked: DataFrame, batch_no: int) -> None:
         described = checked.withColumns({"n_declared": declared_fields_present(), "extras": extra_fields()})
         accepted.append(reader.accepted(described, "n_declared", "extras"), batch_no)

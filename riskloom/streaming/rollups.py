@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.measures import slot_start
 from riskloom.sources.folders import Folder
 from riskloom.sources.sinks import Table
-from riskloom.streaming.runner import StreamOptions, run_stream
+from riskloom.streaming.runner import StreamOptions, reading_once, run_stream
 
 
 def panes(stream: DataFrame, time: str, seconds: int, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
@@ -56,6 +56,7 @@ def keep_rolled_up(
     """
     stored_panes, results = Table(output / "panes", key=pane_key), Table(output / "results", key=result_key)
 
+    @reading_once
     def store(updated: DataFrame, batch_no: int) -> None:
         stored_panes.upsert(updated, batch_no)
         results.upsert(refresh(stored_panes.read(), Changed(updated)), batch_no)

@@ -19,6 +19,8 @@ _STATE_STORE = {
 }
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -55,27 +57,27 @@ def events(spark: SparkSession, data_dir: str, log: EventLog, options: StreamOpt
     return stream.dropDuplicates(identity)
 
 
+def reading_once(store: BatchWriter) -> BatchWriter:
+    """Wrap a writer that uses its micro-batch several times, so that the batch is computed only once."""
+
+    def store_cached(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            batch.count()
+            store(batch, batch_no)
+
+    return store_cached
+
+
 def run_stream(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    output: Folder,
-    options: StreamOptions,
-    output_mode: str = "append",
+    stream: DataFrame, store: BatchWriter, output: Folder, options: StreamOptions, output_mode: str = "append"
 ) -> None:
-    """Hand every micro-batch, cached, and its number to ``store``.
+    """Hand every micro-batch and its number to ``store``.
 
     After a stop Spark repeats the open batch under the same number, and the tables count a repeated number
     once, so no row is lost or doubled.
     """
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            # State is committed only by reading every partition, whatever ``store`` goes on to look at.
-            batch.count()
-            store(batch, batch_no)
-
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
     spark = output.spark
     unset = {name: value for name, value in _STATE_STORE.items() if spark.conf.get(name, None) is None}
     with temporary_settings(spark, unset):

@@ -13,7 +13,7 @@ from riskloom.sources import uploads
 from riskloom.sources.folders import output_folder
 from riskloom.sources.logs import UPLOADS
 from riskloom.sources.sinks import Table
-from riskloom.streaming.runner import StreamOptions, arrivals, run_stream
+from riskloom.streaming.runner import StreamOptions, arrivals, reading_once, run_stream
 
 
 def merged_winners(versions: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ def stream_upsert_uploads(
     versions, quarantine = Table(output / "versions"), Table(output / "quarantine")
     merged = Table(output / "merged", key=[ID])
 
+    @reading_once
     def store(checked: DataFrame, batch_no: int) -> None:
         accepted = checked.where(F.col("verdict") == "ok").select(
             integer(F.col("fields")[0]).alias(ID), "file_kind", "delivered_at", "line_id", "fields"

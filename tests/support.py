@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import shutil
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from riskloom.frames import summary_table
+from riskloom.operators.training import TrainingSettings
 
+SMALL_MODEL = TrainingSettings(trees=3, depth=3, bins=32, patience=2, forest_trees=8, forest_depth=4)
 NAN = float("nan")
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -45,6 +49,14 @@ def deliver(data_dir: Path, name: str, rows: DataFrame | pa.Table) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+def altered_copy(data_dir: str, parent: Path, alter: Callable[[pd.DataFrame], pd.DataFrame]) -> str:
+    """A copy of the data folder with altered training transactions."""
+    copy = shutil.copytree(data_dir, parent / "altered")
+    path = copy / "train_transaction.parquet"
+    alter(pd.read_parquet(path)).to_parquet(path, index=False)
+    return str(copy)
+
+
 def read_merged(data_dir: str, dataset: str) -> pd.DataFrame:
     """The merged payments in pandas, by id."""
     transactions, identities = (
