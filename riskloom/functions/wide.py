@@ -3,8 +3,7 @@
 Building such a projection from ``Column`` objects takes thousands of calls into the JVM; as text it takes one.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +22,11 @@ def constant(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def string(value: str) -> str:
+    """Any text as a constant. Spelt as bytes, it is safe from escape rules and variable substitution."""
+    return f"'{value}'" if value.isidentifier() else f"STRING(X'{value.encode().hex()}')"
+
+
 def as_double(name: str) -> str:
     """The column as a double."""
     return f"CAST({quoted(name)} AS DOUBLE)"
@@ -54,6 +58,9 @@ def array_of(expressions: Iterable[str], element_type: str = "DOUBLE") -> Column
 
 def name_array(names: Iterable[str]) -> Column:
     """A constant array of strings, used to turn array positions back into feature names."""
-    # An escaped brace keeps Spark from substituting ${...} in the text.
-    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", name) for name in names)
-    return array_of((f"'{name}'" for name in escaped), "STRING")
+    return array_of(map(string, names), "STRING")
+
+
+def translated(key: Column, table: Mapping[str, str]) -> Column:
+    """The entry of a small constant table for each row's key, or null."""
+    return F.try_element_at(F.map_from_arrays(name_array(table), name_array(table.values())), key)

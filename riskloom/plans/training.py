@@ -169,7 +169,8 @@ def fit_scorer(labelled: DataFrame, settings: TrainingSettings, output: Folder,
         [lambda: Preparation.fit(labelled), lambda: Engineering.fit(labelled) if engineered else None],
     )
     untrained = Scorer(trees.TreeModel("untrained", []), preparation, engineering)
-    (fit,) = fit_and_save([training.BOOST_WEIGHTED], untrained.prepare(labelled), None, settings, output)
+    learning = untrained.prepare(labelled, learned_from=F.lit(True))
+    (fit,) = fit_and_save([training.BOOST_WEIGHTED], learning, None, settings, output)
     return Scorer(fit.model, preparation, engineering)
 
 

@@ -13,6 +13,7 @@ from riskloom.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA, canonical_n
 from riskloom.sources.folders import Folder
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+FEW_SPLITS_BYTES = 8 * 1024 * 1024
 BYTES_WORTH_A_TASK = 192 * 1024
 
 _DECLARED_TYPES = {field.name: field.dataType for field in [*TRANSACTION_SCHEMA, *IDENTITY_SCHEMA]}
@@ -34,17 +35,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_canonical_names(spark.read.parquet(f"{data_dir}/{file}"))
 
 
-def read_transactions(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """The ``train`` or ``test`` transactions, for jobs that do much work on each row.
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """One input table, for jobs that do much work on each row.
 
-    A table that fits into one Parquet row group is read by a single task, so it is dealt out over the idle
-    cores. A larger table has splits of its own and is not shuffled.
+    A small table may be a single Parquet row group, which one task reads; it is then dealt out by its unique
+    ``key`` over the idle cores. A table with enough splits of its own is not shuffled.
     """
-    name = f"{dataset}_transaction"
     rows = read_table(spark, data_dir, name)
     size = Folder(spark, str(data_dir)).size_of(table_file(spark, data_dir, name))
     tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, ID) if size <= ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks else rows
+    if size > ROW_GROUP_BYTES or key not in rows.columns:
+        return rows
+    splits = len(rows.inputFiles()) if size < FEW_SPLITS_BYTES else rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks, key) if 0 < 2 * splits <= tasks else rows
+
+
+def read_transactions(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The ``train`` or ``test`` transactions, spread over the cores."""
+    return read_spread(spark, data_dir, f"{dataset}_transaction", ID)
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import cached
-from riskloom.session import temporary_settings
+from riskloom.session import is_local, temporary_settings
 from riskloom.sources.folders import Folder
 from riskloom.sources.logs import EventLog
 
-# State lives on the executors' disks and in the checkpoint, not on the heap. A session's own choice stands.
+# State lives on the executors' disks and in the checkpoint, not on the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,6 +68,14 @@ def reading_once(store: BatchWriter) -> BatchWriter:
     return store_cached
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The state-store settings that the session leaves open. One machine gets a store per core, not 200."""
+    wanted = dict(_STATE_STORE)
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+
+
 def run_stream(
     stream: DataFrame, store: BatchWriter, output: Folder, options: StreamOptions, output_mode: str = "append"
 ) -> None:
@@ -79,8 +87,7 @@ def run_stream(
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
     spark = output.spark
-    unset = {name: value for name, value in _STATE_STORE.items() if spark.conf.get(name, None) is None}
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", (output / "checkpoint").path).start()
     try:
         query.awaitTermination()

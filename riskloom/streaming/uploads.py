@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import integer
-from riskloom.functions.wide import quoted
 from riskloom.schema import AMOUNT, ID, LABEL
 from riskloom.session import in_parallel
 from riskloom.sources import uploads
@@ -18,18 +16,15 @@ from riskloom.streaming.runner import StreamOptions, arrivals, reading_once, run
 
 def merged_winners(versions: DataFrame) -> DataFrame:
     """One typed, merged row per id that has a transaction record. Of each kind, the latest delivery wins whole."""
-    record, recency = F.struct("line_id", "fields"), F.struct("delivered_at", "line_id")
+    version = F.struct("delivered_at", "line_id", "record")
     winners = versions.groupBy(ID).agg(
-        *(F.max_by(record, F.when(F.col("file_kind") == kind, recency)).alias(kind) for kind in uploads.SCHEMAS)
+        *(F.max(F.when(F.col("file_kind") == kind, version)).alias(kind) for kind in uploads.SCHEMAS)
     )
-    columns = [
-        f"{value} AS {quoted(name)}"
-        for kind in uploads.SCHEMAS
-        for name, value in uploads.typed_columns(kind, f"{quoted(kind)}.fields").items()
-        if name != ID
-    ]
-    line_ids = [f"{quoted(kind)}.line_id AS {kind}_line_id" for kind in uploads.SCHEMAS]
-    return winners.where(F.col("transaction").isNotNull()).selectExpr(ID, *columns, *line_ids)
+    line_ids = {f"{kind}_line_id": F.col(kind)["line_id"] for kind in uploads.SCHEMAS}
+    records = {kind: uploads.parsed(F.col(kind)["record"], kind) for kind in uploads.SCHEMAS}
+    attributes = [column for kind in uploads.SCHEMAS for column in uploads.declared_columns(kind)[1:]]
+    complete = winners.where(F.col("transaction").isNotNull())
+    return complete.withColumns(line_ids | records).selectExpr(ID, *attributes, *line_ids)
 
 
 def stream_upsert_uploads(
@@ -47,7 +42,7 @@ def stream_upsert_uploads(
     @reading_once
     def store(checked: DataFrame, batch_no: int) -> None:
         accepted = checked.where(F.col("verdict") == "ok").select(
-            integer(F.col("fields")[0]).alias(ID), "file_kind", "delivered_at", "line_id", "fields"
+            uploads.record_id().alias(ID), "file_kind", "delivered_at", "line_id", "record"
         )
         writes = [(versions, accepted.sortWithinPartitions(ID)), (quarantine, uploads.rejected_lines(checked))]
         in_parallel(spark, [partial(table.append, rows, batch_no) for table, rows in writes])
