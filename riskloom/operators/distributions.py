@@ -124,12 +124,12 @@ def decile_edges(up_to: str, total: str) -> Column:
     return F.array_distinct(F.transform(deciles, lambda edge: F.round(edge, 9)))
 
 
-def bin_number(value: Column, edges: Column) -> Column:
-    """The position of the ``[low, high)`` decile bin that holds a rounded value, or null outside the edges.
+def with_bin_no(values: DataFrame) -> DataFrame:
+    """Round ``value`` like the decile ``edges`` beside it, and add the position of its ``[low, high)`` bin.
 
-    The last bin includes its upper edge.
+    The last bin includes its upper edge. Outside the edges ``bin_no`` is null.
     """
-    last = F.size(edges) - 1
-    passed = sum(F.when(value >= F.get(edges, place), 1).otherwise(0) for place in range(1, len(DECILES) - 1))
-    inside = value.between(F.get(edges, 0), F.get(edges, last))
-    return F.when(inside, F.least(passed, F.greatest(last - 1, F.lit(0))))
+    inner_edges = range(1, len(DECILES) - 1)
+    passed = " + ".join(f"IF({place} < size(edges) - 1 AND value >= get(edges, {place}), 1, 0)" for place in inner_edges)
+    bin_no = F.expr(f"IF(value >= get(edges, 0) AND value <= try_element_at(edges, -1), {passed}, NULL)")
+    return values.withColumn("value", F.round("value", 9)).withColumn("bin_no", bin_no)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import summary_table, union_all
 from riskloom.functions.wide import array_of
-from riskloom.operators.distributions import DECILES, Tables, bin_number, decile_edges, percentiles, value_counts
+from riskloom.operators.distributions import DECILES, Tables, decile_edges, percentiles, value_counts, with_bin_no
+from riskloom.operators.lookup import sized
 from riskloom.operators.ordered import OrderedRows
 
 MIN_VALUES = 10
@@ -22,12 +23,6 @@ def bin_counts(weight: str = "1") -> Column:
     return array_of((f"sum(IF(bin_no = {place}, {weight}, 0))" for place in range(len(DECILES) - 1)), "BIGINT")
 
 
-def with_bin_no(values: DataFrame) -> DataFrame:
-    """Add ``bin_no`` to rows that have a ``value`` and the baseline's ``edges``."""
-    rounded = values.withColumn("value", F.round("value", 9))
-    return rounded.withColumn("bin_no", bin_number(F.col("value"), F.col("edges")))
-
-
 def bins_in_use() -> Column:
     """The number of bins between ``edges``; 0 if ``n_a`` or ``n_b`` says that a period has no values."""
     return F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.size("edges") - 1).otherwise(0)
@@ -198,5 +193,5 @@ def baseline_bins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ordered = OrderedRows.of(counts, keys, ["value"])
     ranked = ordered.with_sums({"up_to": "n"}, {"total": "n"}).rows
     edges = ranked.groupBy(*keys).agg(decile_edges("up_to", "total").alias("edges"))
-    binned = with_bin_no(ordered.rows.join(edges, list(keys)))
+    binned = with_bin_no(ordered.rows.join(sized(edges), list(keys)))
     return binned.groupBy(*keys, "edges").agg(bin_counts("n").alias("bins_a"), F.sum("n").alias("n_a"))

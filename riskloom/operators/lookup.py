@@ -1,4 +1,4 @@
-"""Left joins to learned lookup tables, safe against keys that hold a large share of the rows."""
+"""Joins to summaries and learned lookup tables, safe against keys that hold a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,21 @@ from pyspark.sql import functions as F
 from riskloom.frames import materialised
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_ROWS = 100_000
 ROWS_PER_LANE = 250_000
 HOT_KEYS = 20_000
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """A table of narrow rows, stored and ready to be joined to a large one.
+
+    It is broadcast if it counts few rows. Otherwise it joins as a plain scan, which lets Spark split a skewed
+    partition of the other side; straight out of an aggregate it could not.
+    """
+    stored = materialised(summary)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame, table_bytes: int, row_id: str) -> DataFrame:
     """Add the other columns of the one ``table`` row whose ``key`` column equals ``key``, or nulls.
 

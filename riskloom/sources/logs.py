@@ -8,20 +8,20 @@ from riskloom.sources.tables import read_table
 
 
 class EventLog(NamedTuple):
-    """A table of events, the columns that identify one, and the column with its event time."""
+    """A table of events, the column that identifies one (if there is such), and the column with its event time."""
 
     table: str
-    key: tuple[str, ...]
+    key: str | None
     time: str
 
     def read(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """Each event once, with its key and the named columns. Only these take part in the shuffle."""
-        return read_table(spark, data_dir, self.table).select(*dict.fromkeys([*self.key, *columns])).distinct()
+        return read_table(spark, data_dir, self.table).select(self.key, *columns).distinct()
 
 
-UPLOADS = EventLog("upload_lines", ("line_id",), "delivered_at")
-REQUESTS = EventLog("score_requests", ("request_id",), "requested_at")
-PREDICTIONS = EventLog("prediction_log", ("prediction_id",), "scored_at")
-CALLS = EventLog("access_log", ("entry_id",), "requested_at")
-SAMPLES = EventLog("metric_samples", ("pod_name", "metric_name", "sampled_at"), "sampled_at")
-DELIVERIES = EventLog("alert_webhooks", ("delivery_id",), "sent_at")
+UPLOADS = EventLog("upload_lines", "line_id", "delivered_at")
+REQUESTS = EventLog("score_requests", "request_id", "requested_at")
+PREDICTIONS = EventLog("prediction_log", "prediction_id", "scored_at")
+CALLS = EventLog("access_log", "entry_id", "requested_at")
+SAMPLES = EventLog("metric_samples", None, "sampled_at")
+DELIVERIES = EventLog("alert_webhooks", "delivery_id", "sent_at")

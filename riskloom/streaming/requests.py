@@ -9,7 +9,7 @@ from riskloom.functions.payments import confidence
 from riskloom.functions.wide import name_array
 from riskloom.operators import drift
 from riskloom.operators.deployment import ACTIVE, Scorer
-from riskloom.operators.distributions import value_counts
+from riskloom.operators.distributions import value_counts, with_bin_no
 from riskloom.operators.training import QUICK, TrainingSettings
 from riskloom.operators.trees import stored_model, with_score
 from riskloom.plans.scoring import SERVED_MODEL
@@ -122,7 +122,7 @@ def stream_request_drift(
         .join(bins.select("feature", "edges"), "feature")
     )
     tallies = [F.count("*").alias("n_b"), drift.bin_counts().alias("bins_b")]
-    days = panes(drift.with_bin_no(values), REQUESTS.time, DAY_SECONDS, ["feature"], *tallies)
+    days = panes(with_bin_no(values), REQUESTS.time, DAY_SECONDS, ["feature"], *tallies)
 
     def store(changed_days: DataFrame, batch_no: int) -> None:
         measured = (

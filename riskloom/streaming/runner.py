@@ -1,8 +1,10 @@
 """Reading an event log as a stream, and running that stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import cached
@@ -50,8 +52,15 @@ def arrivals(spark: SparkSession, data_dir: str, log: EventLog, options: StreamO
 
 def events(spark: SparkSession, data_dir: str, log: EventLog, options: StreamOptions, *columns: str) -> DataFrame:
     """Each of the log's events once, with its key, its time and the named columns."""
-    identity = list(dict.fromkeys([*log.key, log.time]))
+    identity = [log.key, log.time]
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[log.key].to_numpy(), return_index=True)[1])
+
+    # A stream's dropDuplicates does not combine before its shuffle, so a flood of copies would meet in one task.
     stream = arrivals(spark, data_dir, log, options).select(*identity, *columns)
+    stream = stream.mapInArrow(first_copies, stream.schema)
     if options.max_lateness:
         stream = stream.withWatermark(log.time, options.max_lateness)
     return stream.dropDuplicates(identity)
