@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import union_all
+from riskloom.frames import materialised, union_all
 from riskloom.functions.arrow import to_matrix
 from riskloom.functions.wide import array_of, as_double, name_array
 
@@ -97,10 +97,12 @@ def _thinned_cells(tables: Tables, features: Sequence[str], rank_error: float) -
 
         return task
 
-    return union_all(
+    summaries = union_all(
         packed.mapInArrow(summarise(places), "place int, value double, weight bigint")
         for packed, places in _packed(tables, features)
     )
+    # A repeated task may meet its rows in another order and choose other values, so the first choice is stored.
+    return materialised(summaries)
 
 
 def percentiles(percents: Iterable[int], up_to: str, total: str) -> Column:
@@ -129,7 +131,8 @@ def with_bin_no(values: DataFrame) -> DataFrame:
 
     The last bin includes its upper edge. Outside the edges ``bin_no`` is null.
     """
-    inner_edges = range(1, len(DECILES) - 1)
-    passed = " + ".join(f"IF({place} < size(edges) - 1 AND value >= get(edges, {place}), 1, 0)" for place in inner_edges)
+    passed = " + ".join(
+        f"IF({place} < size(edges) - 1 AND value >= get(edges, {place}), 1, 0)" for place in range(1, len(DECILES) - 1)
+    )
     bin_no = F.expr(f"IF(value >= get(edges, 0) AND value <= try_element_at(edges, -1), {passed}, NULL)")
     return values.withColumn("value", F.round("value", 9)).withColumn("bin_no", bin_no)

@@ -12,6 +12,7 @@ from riskloom.functions.wide import array_of, constant, number, quoted
 from riskloom.operators.distributions import Tables, cells, feature_name, percentiles, value_counts
 from riskloom.operators.matrix import FEATURES, FeatureMatrix, carried
 from riskloom.operators.ordered import OrderedRows
+from riskloom.schema import numeric_features
 from riskloom.sources.folders import Folder
 
 
@@ -105,8 +106,9 @@ class NumericRules:
         return cls({name: Rule(None, own.mean, own.deviation or 1.0) for name, own in summaries.items()})
 
     @classmethod
-    def fill_and_scale(cls, summaries: Mapping[str, Summary], n_rows: int) -> "NumericRules":
-        """Fill with the median, then standardise the filled values. This needs no second pass over the rows."""
+    def fill_and_scale(cls, training: DataFrame) -> "NumericRules":
+        """Fill every numeric feature with its median and standardise the filled values, learning both in one pass."""
+        summaries, n_rows = summarise(training, numeric_features(training)), training.count()
         filled = {name: summary.filled(n_rows, summary.median) for name, summary in summaries.items()}
         return cls({name: Rule(own.median, own.mean, own.deviation or 1.0) for name, own in filled.items()})
 

@@ -91,7 +91,7 @@ class Examples:
     def of(cls, matrix: FeatureMatrix) -> "Examples":
         """Store the labelled rows, so that the many small jobs of a fit do not each carry their wide lineage.
 
-        MLlib samples by position, so the rows are laid out by id: the same rows always give the same model.
+        MLlib samples by position, so the rows are laid out by id: their order in the input does not matter.
         """
         labelled = matrix.rows.where(is_labelled())
         sizes = ClassSizes.of(labelled)

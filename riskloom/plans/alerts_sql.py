@@ -69,7 +69,8 @@ def _tick_episodes(events: str, checks: str) -> str:
 _CALLS = "SELECT DISTINCT *, 0 AS g, epoch_us(requested_at) AS micros FROM access_log"
 _SERVICE_CHECKS = """
     SELECT g, tick, unnest(['HighAPILatency', 'HighErrorRate', 'LowRequestVolume']) AS series,
-        unnest([120, 120, 1800]) AS hold, unnest(['warning', 'critical', 'info']) AS detail, unnest(outcomes) AS breached
+        unnest([120, 120, 1800]) AS hold, unnest(['warning', 'critical', 'info']) AS detail,
+        unnest(outcomes) AS breached
     FROM (SELECT g, tick, [20 * sum(slow) OVER five > sum(timed) OVER five,
                            20 * sum(errors) OVER five > sum(calls) OVER five,
                            sum(calls) OVER fifteen < 9] AS outcomes

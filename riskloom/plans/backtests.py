@@ -62,6 +62,7 @@ def periodic_retraining_backtest(
     payments = labelled_payments(spark, data_dir)
     day = elapsed(DAY_SECONDS)
     last_day = payments.agg(F.max(day)).first()[0]
+    output.pin(last_day=last_day, replay_days=replay_days, refit_days=refit_days, **vars(settings))
     starts = [] if last_day is None else range(last_day + 1 - replay_days, last_day + 1, refit_days)
     names = {start: f"from_day_{start}" for start in starts}
     still_open = [start for start in starts if not (output / names[start]).has("result.json")]

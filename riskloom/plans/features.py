@@ -54,10 +54,10 @@ def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     NumericRules.median_fill(learned).save(output)
     Table(output / "filled").replace(NumericRules.load(output).apply(test.merged()))
-    rows = [
-        (name, own.n, own.median, n_test - found[name].n, found[name].filled(n_test, own.median).mean if n_test else None)
-        for name, own in learned.items()
-    ]
+    rows = []
+    for name, own in learned.items():
+        test_mean = found[name].filled(n_test, own.median).mean if n_test else None
+        rows.append((name, own.n, own.median, n_test - found[name].n, test_mean))
     schema = "feature string, n_train_values bigint, fill_value double, n_filled bigint, test_mean double"
     return summary_table(spark, rows, schema)
 

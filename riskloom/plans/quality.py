@@ -32,7 +32,9 @@ def merged_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def statistics(dataset: str) -> Record:
         payments = _payments(spark, data_dir, dataset)
-        profile, coverage = in_parallel(spark, [partial(profile_merged, payments), partial(identity_coverage, payments)])
+        profile, coverage = in_parallel(
+            spark, [partial(profile_merged, payments), partial(identity_coverage, payments)]
+        )
         balance = {"n_fraud": profile.n_fraud, "n_legit": profile.n_legit, "fraud_rate": profile.fraud_rate}
         return {
             "dataset": dataset,

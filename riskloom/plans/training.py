@@ -164,6 +164,7 @@ def explain_trained_model(
 
 def fit_scorer(labelled: DataFrame, settings: TrainingSettings, output: Folder, engineered: bool) -> Scorer:
     """Learn the preparation, if asked the engineering too, and weighted trees from all the labelled payments."""
+    labelled = materialised(labelled)
     preparation, engineering = in_parallel(
         output.spark,
         [lambda: Preparation.fit(labelled), lambda: Engineering.fit(labelled) if engineered else None],

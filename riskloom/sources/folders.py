@@ -64,6 +64,14 @@ class Folder:
         """Write a report, contract or model as a JSON document. Dates become ISO text."""
         self.write_text(name, json.dumps(document, indent=2, default=lambda date: date.isoformat()) + "\n")
 
+    def pin(self, **settings: Any) -> None:
+        """Record the settings of a resumable job, and refuse to continue its work under other ones."""
+        name = "started_with.json"
+        if not self.has(name):
+            self.write_json(name, settings)
+        elif (earlier := self.read_json(name)) != json.loads(json.dumps(settings)):
+            raise ValueError(f"{self.path} holds work that was started with {earlier}; choose a new output folder")
+
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path((self / name).path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -46,7 +46,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
     if size > ROW_GROUP_BYTES or key not in rows.columns:
         return rows
-    splits = len(rows.inputFiles()) if size < FEW_SPLITS_BYTES else rows.select(F.spark_partition_id()).distinct().count()
+    if size < FEW_SPLITS_BYTES:
+        splits = len(rows.inputFiles())
+    else:
+        splits = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(tasks, key) if 0 < 2 * splits <= tasks else rows
 
 

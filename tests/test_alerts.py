@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import routing
+from riskloom.operators.episodes import GaugeRule
 from riskloom.plans import alerts, alerts_sql
 from riskloom.streaming.alerts import stream_gauge_alerts
 from tests.support import NAN, START, assert_matches_sql, at, deliver, frame, rows_of
@@ -15,13 +16,14 @@ SAMPLES = "pod_name string, metric_name string, sampled_at timestamp, reading do
 
 
 def test_a_late_healthy_sample_splits_an_episode_and_an_early_bad_one_moves_its_start(spark, tmp_path):
-    rule = {"alert_name": "Hot", "metric_name": "heat", "comparison": ">", "limit": 5, "hold_seconds": 60, "severity": "info"}
-    (tmp_path / "rules.json").write_text(json.dumps([rule]))
+    rule = GaugeRule("Hot", "heat", ">", limit=5, hold_seconds=60, severity="info")
+    (tmp_path / "rules.json").write_text(json.dumps([rule._asdict()]))
+    origin = int(START.timestamp())
 
     def episodes_after(*samples):
         deliver(tmp_path, "metric_samples", frame(spark, SAMPLES, [("pod", "heat", at(t), x) for t, x in samples]))
         found = stream_gauge_alerts(spark, str(tmp_path), f"{tmp_path}/output", rules_path=f"{tmp_path}/rules.json")
-        times = {name: F.unix_seconds(name) - int(START.timestamp()) for name in ("pending_at", "firing_at", "resolved_at")}
+        times = {name: F.unix_seconds(name) - origin for name in ("pending_at", "firing_at", "resolved_at")}
         return rows_of(found.withColumns(times), *times, "n_samples", "alert_state")
 
     assert episodes_after((0, 5), (100, 9), (130, NAN), (160, 9), (160, 9)) == [(100, 160, None, 2, "firing")]

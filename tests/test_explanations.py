@@ -39,7 +39,8 @@ def shapley_by_definition(model: TreeModel, row) -> list[float]:
         worth = {team: coalition_value(tree, row, team) for team in teams}
         for team in teams:
             for player in team:
-                phis[player] += (worth[team] - worth[team - {player}]) / (len(team) * math.comb(len(players), len(team)))
+                gain = worth[team] - worth[team - {player}]
+                phis[player] += gain / (len(team) * math.comb(len(players), len(team)))
     return list(phis.values())
 
 
@@ -162,7 +163,8 @@ def test_the_report_uses_the_glossary_and_writes_its_files(spark, tiny_data_dir,
     report = jobs.explainability_report(spark, tiny_data_dir, str(tmp_path), glossary=glossary).collect()
     assert sorted(row["feature_rank"] for row in report) == list(range(1, 11))
     for row in report:
-        assert row["interpretation"] == glossary.get(row["feature"], f"{row['feature']}: important discriminating feature")
+        general = f"{row['feature']}: important discriminating feature"
+        assert row["interpretation"] == glossary.get(row["feature"], general)
     examples = json.loads((tmp_path / "explanation_report.json").read_text())["examples"]
     assert sorted(example["isfraud"] for example in examples) == [0, 0, 1, 1]
     output = Folder(spark, str(tmp_path))

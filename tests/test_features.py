@@ -50,7 +50,8 @@ def test_median_and_population_deviation(spark):
 
 
 def test_codes_follow_the_sorted_training_values(spark):
-    encoder = CategoryEncoder.fit(frame(spark, "x string, void string", [(x, "") for x in [*"babac", None]]), ["x", "void"])
+    training = frame(spark, "x string, void string", [(x, "") for x in [*"babac", None]])
+    encoder = CategoryEncoder.fit(training, ["x", "void"])
     rows = frame(spark, "n int, x string, void string", [(n, x, x) for n, x in enumerate(["a", "c", "z", "A", "nan"])])
     coded = rows.select("n", encoder.code("x").alias("x"), encoder.code("void").alias("void"))
     assert rows_of(coded) == [(0, 0, 0), (1, 2, 0), (2, 3, 0), (3, 3, 0), (4, 0, 0)]
@@ -64,6 +65,21 @@ def test_a_rate_seen_five_times_is_trusted_half(spark):
     assert rows_of(rows) == [(1, (5, half)), (2, (0, 0.1)), (3, (5, half))]
 
 
+def test_any_text_can_be_a_category(spark):
+    values = sorted(["it's", "back\\slash", "${env:HOME}", " ", "e\u0301", "\u00e9", "\U0001f4b3", "\uff21"])
+    rows = frame(spark, "x string", [(value,) for value in values])
+    coded = rows.select(CategoryEncoder.fit(rows, ["x"]).code("x").alias("code"), "x")
+    assert rows_of(coded) == list(enumerate(values))
+
+
+def test_out_of_fold_rates_do_not_give_away_a_rows_own_label(spark):
+    training = [(n, f"unique {n}" if n < 40 else "shared", n % 2 if n < 40 else 1) for n in range(100)]
+    rows = frame(spark, "transactionid int, x string, isfraud int", training)
+    encoded = CategoryEncoder.fit(rows, ["x"]).with_rates(rows, learned_from=F.lit(True))
+    rates = [rate["encoded"] for _, rate in rows_of(encoded, "transactionid", "x")]
+    assert set(rates[:40]) == {0.8} and min(rates[40:]) > 0.99
+
+
 def test_a_missing_key_forms_no_entity(spark):
     schema = "transactionid int, card1 bigint, transactionamt double"
     rows = frame(spark, schema, [(1, 5, 10.0), (2, None, 3.0), (3, None, 4.0), (4, 6, NAN)])

@@ -76,7 +76,8 @@ def test_sampling_jobs_draw_exact_sizes_and_store_all_columns(spark, payments_di
     assert Table(Folder(spark, f"{tmp_path}/balanced")).read().columns == ["transactionid", *training.columns]
     assert ClassSizes.of(jobs.enriched_sample(spark, payments_dir, n_rows=100)) == (75, 25)
     assert rows_of(jobs.random_sample(spark, payments_dir), "n_population") == [(400,)] * 120
-    assert rows_of(jobs.first_rows(spark, payments_dir, n_rows=3), "transactionid", "row_no") == [(1, 1), (2, 2), (3, 3)]
+    extract = jobs.first_rows(spark, payments_dir, n_rows=3)
+    assert rows_of(extract, "transactionid", "row_no") == [(1, 1), (2, 2), (3, 3)]
     validation = ClassSizes.of(jobs.stratified_split(spark, payments_dir).where("split_name = 'validation'"))
     assert sum(validation) == 300 and abs(validation.fraud - fraud / 5) < 1
 
@@ -91,7 +92,8 @@ def test_the_fraud_wave_changes_only_what_it_should(spark, payments_dir, trainin
     assert spiked.sum() == spiked[was_fraud].sum() == was_fraud.sum() // 3
     assert cohort["isfraud"][~was_fraud].sum() == min(math.floor(1.5 * was_fraud.sum()), (~was_fraud).sum() // 10)
     factors = {}
-    for name, changed, low, high in (("transactionamt", spiked, 3, 8), ("c1", was_fraud, 1.5, 3), ("c2", was_fraud, 1.5, 3)):
+    changes = [("transactionamt", spiked, 3, 8), ("c1", was_fraud, 1.5, 3), ("c2", was_fraud, 1.5, 3)]
+    for name, changed, low, high in changes:
         factors[name] = (cohort[name] / later[name])[changed].dropna()
         assert factors[name].between(low, high).all()
         pd.testing.assert_series_equal(cohort[name][~changed], later[name][~changed])

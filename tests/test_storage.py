@@ -68,7 +68,9 @@ def test_csv_inputs_get_canonical_names_and_declared_types(spark, tmp_path):
     (tmp_path / "train_transaction.csv").write_text(
         "TransactionID,isFraud,TransactionAmt,card1,Note\n1,0,5.5,1200.0,x\n2,1,,,\n"
     )
-    (tmp_path / "train_identity.csv").write_text('TransactionID,id-01,DeviceInfo\n1,-5,"a, ""b"""\n1,-5,"a, ""b"""\n7,0,c\n')
+    (tmp_path / "train_identity.csv").write_text(
+        'TransactionID,id-01,DeviceInfo\n1,-5,"a, ""b"""\n1,-5,"a, ""b"""\n7,0,c\n'
+    )
     merged = read_payments(spark, str(tmp_path), "train").merged()
     assert merged.schema.simpleString() == (
         "struct<transactionid:bigint,isfraud:int,transactionamt:double,card1:bigint,note:string,"
