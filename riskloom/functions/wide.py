@@ -3,13 +3,22 @@
 Building such a projection from ``Column`` objects takes thousands of calls into the JVM; as text it takes one.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_NUMBER = "CAST(NULL AS DOUBLE)"
+COLUMNS_PER_SCAN = 64
+
+
+def scan_groups(columns: Sequence) -> list[Sequence]:
+    """The columns in groups to be scanned apart, for work on one column at a time.
+
+    Spark compiles a scan into one tight loop only while it is narrow, and Parquet reads no column twice.
+    """
+    return [columns[start : start + COLUMNS_PER_SCAN] for start in range(0, max(len(columns), 1), COLUMNS_PER_SCAN)]
 
 
 def quoted(name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import materialised, union_all
 from riskloom.functions.arrow import to_matrix
-from riskloom.functions.wide import array_of, as_double, name_array
+from riskloom.functions.wide import array_of, as_double, name_array, scan_groups
 
 DECILES = tuple(range(0, 101, 10))
 
@@ -21,11 +21,11 @@ Tables = DataFrame | Sequence[DataFrame]
 
 
 def _packed(tables: Tables, features: Sequence[str]) -> Iterator[tuple[DataFrame, list[int]]]:
-    """Each table's share of the features as a ``cells`` array, with their positions in ``features``."""
+    """The features as several tables of one ``cells`` array, each with its elements' positions in ``features``."""
     for table in [tables] if isinstance(tables, DataFrame) else tables:
         columns = set(table.columns)
-        places = [place for place, name in enumerate(features) if name in columns]
-        yield table.select(array_of(as_double(features[place]) for place in places).alias("cells")), places
+        for places in scan_groups([place for place, name in enumerate(features) if name in columns]):
+            yield table.select(array_of(as_double(features[place]) for place in places).alias("cells")), places
 
 
 def cells(tables: Tables, features: Sequence[str]) -> DataFrame:
@@ -33,12 +33,13 @@ def cells(tables: Tables, features: Sequence[str]) -> DataFrame:
 
     The features may be spread over several tables.
     """
-    return union_all(
-        packed.select(F.posexplode("cells").alias("offset", "value"))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .select(array_of(map(str, places), "INT")[F.col("offset")].alias("place"), "value")
+    exploded = union_all(
+        packed.selectExpr("posexplode(cells) AS (offset, value)").selectExpr(
+            f"CAST(array({', '.join(map(str, places))}) AS ARRAY<INT>)[offset] AS place", "value"
+        )
         for packed, places in _packed(tables, features)
     )
+    return exploded.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def feature_name(features: Sequence[str]) -> Column:

@@ -106,9 +106,13 @@ class NumericRules:
         return cls({name: Rule(None, own.mean, own.deviation or 1.0) for name, own in summaries.items()})
 
     @classmethod
-    def fill_and_scale(cls, training: DataFrame) -> "NumericRules":
-        """Fill every numeric feature with its median and standardise the filled values, learning both in one pass."""
-        summaries, n_rows = summarise(training, numeric_features(training)), training.count()
+    def fill_and_scale(cls, training: DataFrame, *more_columns: DataFrame) -> "NumericRules":
+        """Fill every numeric feature with its median and standardise the filled values, learning both in one pass.
+
+        ``more_columns`` hold further features for some of the training rows, as identities do.
+        """
+        tables = [training, *more_columns]
+        summaries, n_rows = summarise(tables, numeric_features(*tables)), training.count()
         filled = {name: summary.filled(n_rows, summary.median) for name, summary in summaries.items()}
         return cls({name: Rule(own.median, own.mean, own.deviation or 1.0) for name, own in filled.items()})
 

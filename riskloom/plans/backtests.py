@@ -32,7 +32,7 @@ def out_of_time_backtest(
 ) -> DataFrame:
     """Fit weighted trees on the earlier period, and measure them on each week of the later one."""
     is_early = in_early_period(read_table(spark, data_dir, "train_transaction"), early_share)
-    payments = labelled_payments(spark, data_dir)
+    payments = labelled_payments(spark, data_dir).merged()
     past = FeatureMatrix.pack(payments.where(is_early), numeric_features(payments))
     (fit,) = fit_and_save([BOOST_WEIGHTED], past, None, settings, output_folder(spark, output_dir, "backtest"))
     scores = model_scores(payments.where(~is_early), [fit.model], elapsed(WEEK_SECONDS).alias("week_no"))
@@ -59,7 +59,7 @@ def periodic_retraining_backtest(
     Every refit's model and result are saved, so a run that was stopped continues with those still open.
     """
     output = output_folder(spark, output_dir, "periodic-backtest")
-    payments = labelled_payments(spark, data_dir)
+    payments = labelled_payments(spark, data_dir).merged()
     day = elapsed(DAY_SECONDS)
     last_day = payments.agg(F.max(day)).first()[0]
     output.pin(last_day=last_day, replay_days=replay_days, refit_days=refit_days, **vars(settings))

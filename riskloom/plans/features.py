@@ -19,7 +19,7 @@ from riskloom.schema import ID, LABEL, numeric_features, text_features
 from riskloom.session import in_parallel
 from riskloom.sources.folders import Folder, output_folder
 from riskloom.sources.sinks import Table
-from riskloom.sources.tables import read_payments, read_table, read_transactions
+from riskloom.sources.tables import labelled_payments, read_payments, read_table, read_transactions
 
 
 def derive_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +79,12 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves centres and divisors and writes the ``scaled`` table.
     """
     output = output_folder(spark, output_dir, "scaling")
-    training, test = (read_transactions(spark, data_dir, dataset) for dataset in ("train", "test"))
+    training, test = (read_table(spark, data_dir, f"{dataset}_transaction") for dataset in ("train", "test"))
     features = numeric_features(training)
     learned, found = in_parallel(spark, [partial(moments, rows, features) for rows in (training, test)])
     NumericRules.standard_scale(learned).save(output)
     scaling = NumericRules.load(output)
-    Table(output / "scaled").replace(scaling.apply(test))
+    Table(output / "scaled").replace(scaling.apply(read_transactions(spark, data_dir, "test")))
     rows = []
     for name, (_, centre, divisor) in scaling.rules.items():
         ends = [None if end is None else (end - centre) / divisor for end in (found[name].least, found[name].most)]
@@ -145,11 +145,10 @@ def preprocess_train(
     Saves the preparation and writes the ``prepared`` matrix.
     """
     output = output_folder(spark, output_dir, "preprocessing")
-    payments = read_payments(spark, data_dir, "train")
-    is_held_out = held_out(payments.transactions, validation_share, seed)
-    labelled = payments.merged().where(is_labelled())
+    labelled = labelled_payments(spark, data_dir)
+    is_held_out = held_out(labelled.transactions, validation_share, seed)
     Preparation.fit(labelled.where(~is_held_out)).save(output)
-    prepared = Preparation.load(output).apply(labelled)
+    prepared = Preparation.load(output).apply(labelled.merged())
     stored = prepared.with_rows(prepared.rows.select("*", split_name(is_held_out))).save(output / "prepared")
     return _with_width(stored, ID, LABEL, "split_name")
 
@@ -160,7 +159,7 @@ def preprocess_test(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the preparation and writes the ``prepared`` matrix.
     """
     output = output_folder(spark, output_dir, "preprocessing")
-    Preparation.fit(read_payments(spark, data_dir, "train").merged().where(is_labelled())).save(output)
+    Preparation.fit(labelled_payments(spark, data_dir)).save(output)
     prepared = Preparation.load(output).apply(read_payments(spark, data_dir, "test").merged())
     return _with_width(prepared.save(output / "prepared"), ID)
 

@@ -9,7 +9,7 @@ from riskloom.session import in_parallel
 from riskloom.sources import uploads
 from riskloom.sources.folders import output_folder
 from riskloom.sources.sinks import Table
-from riskloom.sources.tables import read_payments, read_spread
+from riskloom.sources.tables import read_payments, read_upload_lines
 
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     with its file name and raw text, so that one bad line never holds up a delivery.
     """
     output = output_folder(spark, output_dir, "uploads")
-    checked = materialised(uploads.check_lines(read_spread(spark, data_dir, "upload_lines", "line_id")))
+    checked = materialised(uploads.check_lines(read_upload_lines(spark, data_dir)))
     tables = {kind: uploads.typed_rows(checked, kind) for kind in uploads.SCHEMAS}
     tables["quarantine"] = uploads.rejected_lines(checked)
     in_parallel(spark, [partial(Table(output / name).replace, rows) for name, rows in tables.items()])
@@ -28,7 +28,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def csv_numeric_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text found in the number columns of delivered transactions, with an example per column."""
-    return uploads.numeric_audit(read_spread(spark, data_dir, "upload_lines", "line_id"))
+    return uploads.numeric_audit(read_upload_lines(spark, data_dir))
 
 
 def merge_identities(

@@ -18,20 +18,16 @@ from riskloom.operators.quality import (
 from riskloom.schema import column_role
 from riskloom.session import in_parallel
 from riskloom.sources.folders import output_folder, read_document
-from riskloom.sources.tables import Payments, read_table, table_file
+from riskloom.sources.tables import read_payments, read_table, table_file
 
 DATASETS = ("train", "test")
 
 
-def _payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
-    return Payments(*(read_table(spark, data_dir, f"{dataset}_{part}") for part in ("transaction", "identity")))
-
-
 def merged_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size, missing cells, class balance and identity coverage of the training and test payments."""
 
     def statistics(dataset: str) -> Record:
-        payments = _payments(spark, data_dir, dataset)
+        payments = read_payments(spark, data_dir, dataset)
         profile, coverage = in_parallel(
             spark, [partial(profile_merged, payments), partial(identity_coverage, payments)]
         )
@@ -57,7 +53,7 @@ def merged_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
     """List each column of the merged payments with its role and how much of it is missing."""
-    profile = profile_merged(_payments(spark, data_dir, dataset))
+    profile = profile_merged(read_payments(spark, data_dir, dataset))
     sparse = set(profile.mostly_missing())
     rows = [
         {
@@ -93,7 +89,7 @@ def validate_merged_tables(
     output = output_folder(spark, output_dir, "validation")
 
     def validate(dataset: str) -> Record:
-        report = validation_report(profile_merged(_payments(spark, data_dir, dataset)), dataset == "train", limits)
+        report = validation_report(profile_merged(read_payments(spark, data_dir, dataset)), dataset == "train", limits)
         output.write_json(f"{dataset}_validation.json", report)
         return report
 

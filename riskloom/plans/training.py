@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.frames import materialised, records, summary_table
-from riskloom.operators import evaluation, explanations, training, trees
+from riskloom.operators import entities, evaluation, explanations, training, trees
 from riskloom.operators.deployment import Scorer
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.preparation import Engineering, Preparation
@@ -21,21 +21,22 @@ from riskloom.schema import ID, LABEL, numeric_features
 from riskloom.session import in_parallel
 from riskloom.sources.folders import Folder, output_folder
 from riskloom.sources.sinks import Table
-from riskloom.sources.tables import labelled_payments, read_payments, read_table
+from riskloom.sources.tables import Payments, labelled_payments, read_payments
 
 
 @dataclass(frozen=True)
 class SplitPayments:
-    """The merged, labelled training payments and the condition that marks their validation part."""
+    """The ``labelled`` training payments, their merged ``rows`` and the condition that marks the validation part."""
 
+    labelled: Payments
     rows: DataFrame
     is_held_out: Column
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, seed: int) -> "SplitPayments":
         """Read the payments and draw the split, which needs only their ids and labels."""
-        ids = read_table(spark, data_dir, "train_transaction").select(ID, LABEL)
-        return cls(labelled_payments(spark, data_dir), held_out(ids, seed=seed))
+        labelled = labelled_payments(spark, data_dir)
+        return cls(labelled, labelled.merged(), held_out(labelled.transactions, seed=seed))
 
     @property
     def validation(self) -> DataFrame:
@@ -105,7 +106,7 @@ def forest_select(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
 ) -> DataFrame:
     """Rank the numeric features with a class-balanced random forest, and save the more important half."""
-    labelled = labelled_payments(spark, data_dir)
+    labelled = labelled_payments(spark, data_dir).merged()
     examples = training.Examples.of(FeatureMatrix.pack(labelled, numeric_features(labelled)))
     importances = training.forest_importances(examples, settings)
     selected = training.stronger_half(importances)
@@ -162,15 +163,16 @@ def explain_trained_model(
     )
 
 
-def fit_scorer(labelled: DataFrame, settings: TrainingSettings, output: Folder, engineered: bool) -> Scorer:
+def fit_scorer(labelled: Payments, settings: TrainingSettings, output: Folder, engineered: bool) -> Scorer:
     """Learn the preparation, if asked the engineering too, and weighted trees from all the labelled payments."""
-    labelled = materialised(labelled)
+    merged = labelled.merged()
     preparation, engineering = in_parallel(
         output.spark,
-        [lambda: Preparation.fit(labelled), lambda: Engineering.fit(labelled) if engineered else None],
+        [lambda: Preparation.fit(labelled), lambda: Engineering.fit(merged) if engineered else None],
     )
-    untrained = Scorer(trees.TreeModel("untrained", []), preparation, engineering)
-    learning = untrained.prepare(labelled, learned_from=F.lit(True))
+    learning = preparation.apply(merged, entities.INPUTS, learned_from=F.lit(True))
+    if engineered:
+        learning = engineering.apply(learning)
     (fit,) = fit_and_save([training.BOOST_WEIGHTED], learning, None, settings, output)
     return Scorer(fit.model, preparation, engineering)
 

@@ -24,7 +24,10 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other session."""
     builder = SparkSession.builder.appName("riskloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in left_open(spark, machine_settings(spark)).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -32,6 +35,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a local session: a shuffle partition per core instead of 200. A cluster knows its own needs."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings on which the session has made no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

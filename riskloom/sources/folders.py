@@ -26,11 +26,6 @@ class Folder:
         files, path = self._locate(name)
         return files.exists(path)
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored under that name."""
-        files, path = self._locate(name)
-        return files.getContentSummary(path).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         files, path = self._locate(name)
@@ -84,6 +79,12 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, shared_root(spark)) / f"{job}-{uuid.uuid4().hex[:12]}"
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's input files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of the JSON file at ``path``."""
     parent, separator, name = str(path).rpartition("/")

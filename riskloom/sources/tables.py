@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +10,7 @@ from riskloom.functions.parsing import whole_number
 from riskloom.functions.payments import is_labelled
 from riskloom.functions.wide import quoted
 from riskloom.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA, canonical_name
-from riskloom.sources.folders import Folder
+from riskloom.sources.folders import Folder, file_size
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 FEW_SPLITS_BYTES = 8 * 1024 * 1024
@@ -35,27 +35,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_canonical_names(spark.read.parquet(f"{data_dir}/{file}"))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """One input table, for jobs that do much work on each row.
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """A scan that is about to do much work on each row.
 
     A small table may be a single Parquet row group, which one task reads; it is then dealt out by its unique
     ``key`` over the idle cores. A table with enough splits of its own is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    size = Folder(spark, str(data_dir)).size_of(table_file(spark, data_dir, name))
-    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    if size > ROW_GROUP_BYTES or key not in rows.columns:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores or key not in rows.columns:
         return rows
-    if size < FEW_SPLITS_BYTES:
-        splits = len(rows.inputFiles())
-    else:
-        splits = rows.select(F.spark_partition_id()).distinct().count()
+    size = sum(file_size(spark, file) for file in files)
+    if size > ROW_GROUP_BYTES:
+        return rows
+    splits = len(files) if size < FEW_SPLITS_BYTES else rows.select(F.spark_partition_id()).distinct().count()
+    tasks = min(cores, size // BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, key) if 0 < 2 * splits <= tasks else rows
 
 
+def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines, spread over the cores."""
+    return _spread(read_table(spark, data_dir, "upload_lines"), "line_id")
+
+
 def read_transactions(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The ``train`` or ``test`` transactions, spread over the cores."""
-    return read_spread(spark, data_dir, f"{dataset}_transaction", ID)
+    return _spread(read_table(spark, data_dir, f"{dataset}_transaction"), ID)
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -76,7 +81,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     return rows.withColumns({name: _strict_whole_number(name, kind) for name, kind in integers.items()})
 
 
-def _strict_whole_number(name: str, kind: str):
+def _strict_whole_number(name: str, kind: str) -> Column:
     field = F.col(quoted(name))
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} must hold whole numbers, not "), field))
     return F.when(~field.isin("", "nan"), F.coalesce(whole_number(field, kind), complaint))
@@ -100,9 +105,13 @@ class Payments:
         if clashes:
             raise ValueError(f"Transactions and identities both have the columns {sorted(clashes)}")
 
+    def where(self, condition: Column) -> "Payments":
+        """The payments whose transaction meets the condition."""
+        return Payments(self.transactions.where(condition), self.identities)
+
     def merged(self) -> DataFrame:
         """One row per transaction, with null identity attributes where it has none."""
-        return self.transactions.join(self.identities.dropDuplicates([ID]), ID, "left")
+        return _spread(self.transactions, ID).join(self.identities.dropDuplicates([ID]), ID, "left")
 
     def column_groups(self) -> list[DataFrame]:
         """Every non-null cell of the merged table, as two tables that share no column but the id.
@@ -115,10 +124,9 @@ class Payments:
 
 def read_payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
     """The ``train`` or ``test`` transactions with their identities."""
-    identities = read_table(spark, data_dir, f"{dataset}_identity")
-    return Payments(read_transactions(spark, data_dir, dataset), identities)
+    return Payments(*(read_table(spark, data_dir, f"{dataset}_{part}") for part in ("transaction", "identity")))
 
 
-def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged training payments whose outcome is known."""
-    return read_payments(spark, data_dir, "train").merged().where(is_labelled())
+def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:
+    """The training payments whose outcome is known."""
+    return read_payments(spark, data_dir, "train").where(is_labelled())

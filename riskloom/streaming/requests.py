@@ -15,6 +15,7 @@ from riskloom.operators.trees import stored_model, with_score
 from riskloom.plans.scoring import SERVED_MODEL
 from riskloom.plans.training import fit_scorer
 from riskloom.schema import AMOUNT, CARD, DAY_SECONDS, PRODUCT, REQUEST_FEATURES
+from riskloom.session import temporary_settings
 from riskloom.sources.folders import Folder, output_folder
 from riskloom.sources.logs import REQUESTS
 from riskloom.sources.requests import RequestReader, declared_fields_present, extra_fields, rejected_requests
@@ -23,6 +24,9 @@ from riskloom.sources.tables import labelled_payments, read_table
 from riskloom.streaming.rollups import panes
 from riskloom.streaming.runner import StreamOptions, events, reading_once, run_stream
 
+# Hundreds of feature expressions over one narrow row would be fused into a single method too large for the JVM.
+_UNFUSED = {"spark.sql.codegen.wholeStage": "false"}
+
 
 def stream_validate_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
@@ -50,7 +54,7 @@ def serve(scorer: Scorer, data_dir: str, output: Folder, options: StreamOptions)
     score = F.col("score")
 
     def store(requests: DataFrame, batch_no: int) -> None:
-        with cached(reader.check(requests)) as checked:
+        with temporary_settings(requests.sparkSession, _UNFUSED), cached(reader.check(requests)) as checked:
             quarantine.append(rejected_requests(checked), batch_no)
             prepared = scorer.prepare(reader.accepted(checked), "requested_at", AMOUNT, row_id="request_id")
             answers = with_score(prepared, scorer.model).select(

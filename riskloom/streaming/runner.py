@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import cached
-from riskloom.session import is_local, temporary_settings
+from riskloom.session import left_open, machine_settings, temporary_settings
 from riskloom.sources.folders import Folder
 from riskloom.sources.logs import EventLog
 
@@ -77,14 +77,6 @@ def reading_once(store: BatchWriter) -> BatchWriter:
     return store_cached
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """The state-store settings that the session leaves open. One machine gets a store per core, not 200."""
-    wanted = dict(_STATE_STORE)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-
-
 def run_stream(
     stream: DataFrame, store: BatchWriter, output: Folder, options: StreamOptions, output_mode: str = "append"
 ) -> None:
@@ -96,7 +88,7 @@ def run_stream(
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
     spark = output.spark
-    with temporary_settings(spark, _state_settings(spark)):
+    with temporary_settings(spark, left_open(spark, _STATE_STORE | machine_settings(spark))):
         query = writer.option("checkpointLocation", (output / "checkpoint").path).start()
     try:
         query.awaitTermination()

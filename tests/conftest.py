@@ -18,12 +18,14 @@ def pytest_addoption(parser):
 def spark():
     """A session that makes small data behave like large data.
 
-    Partitions are not merged, so groups do cross range slices, and the time zone is far from UTC.
+    Partitions are not merged, so groups do cross range slices, and the time zone is far from UTC. The JVM
+    keeps to its quick compiler, since no test runs long enough to gain from the optimising one.
     """
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",

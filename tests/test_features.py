@@ -103,7 +103,7 @@ def test_a_dropped_feature_still_takes_its_own_twin_with_it(spark):
 
 
 def test_absent_columns_count_as_missing(spark, payments_dir):
-    training = labelled_payments(spark, payments_dir)
+    training = labelled_payments(spark, payments_dir).merged()
     sparse = frame(spark, "transactionamt double, transactionid bigint", [(20.0, 1)])
     blank = training.limit(0).unionByName(sparse, allowMissingColumns=True)
     for transform in (Preparation.fit(training).apply, Engineering.fit(training).apply_raw):

@@ -75,6 +75,19 @@ def test_accepted_lines_become_typed_rows_with_untrimmed_text(spark):
     assert rows_of(uploads.line_receipts(checked)) == [(0, "identity", "ok", 7, None, 'Tab 9", wifi', 37)]
 
 
+def test_any_text_reaches_the_typed_table_unchanged(spark):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices('a ,"\\#\t\n\r\0é', k=chance.randrange(1, 5))) for _ in range(500)]
+    rows = list(zip(range(500), texts, reversed(texts)))
+
+    def spelt(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') else text
+
+    lines = [line(IDENTITY_SCHEMA, transactionid=str(n), devicetype=spelt(a), deviceinfo=spelt(b)) for n, a, b in rows]
+    typed = uploads.typed_rows(checked_lines(spark, "identity", lines), "identity")
+    assert rows_of(typed, "transactionid", "devicetype", "deviceinfo") == rows
+
+
 def requests(spark, payloads):
     rows = [(n, at(n), payload) for n, payload in enumerate(payloads)]
     return frame(spark, "request_id bigint, requested_at timestamp, payload string", rows)
