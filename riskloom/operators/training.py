@@ -27,7 +27,7 @@ from riskloom.sources.folders import Folder, output_folder
 # Every tree level is a Spark job, so tasks should be neither so small that scheduling dominates nor so large
 # that their cached rows crowd an executor.
 MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)

@@ -108,6 +108,7 @@ def write_drift_report(transactions: DataFrame, early_share: float, output: Fold
         "n_checked": len(verdicts),
         "n_drifted": n_drifted,
         **{f"n_{level.lower()}": levels[level] for level in ("HIGH", "MEDIUM", "LOW")},
+        "level_shares": {level: count / len(verdicts) for level, count in levels.items()},
         "retrain_recommended": levels["HIGH"] > MAX_HIGH_FEATURES or 100 * n_drifted > MAX_DRIFTED_PCT * len(verdicts),
         "top_features": top,
     }

@@ -14,6 +14,7 @@ from riskloom.operators.entities import EntityStatistics
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.numeric import NumericRules, moments, summarise
 from riskloom.operators.preparation import Engineering, Preparation
+from riskloom.operators.rebalancing import rebalanced
 from riskloom.operators.sampling import VALIDATION_SHARE, held_out, split_name
 from riskloom.schema import ID, LABEL, numeric_features, text_features
 from riskloom.session import in_parallel
@@ -138,11 +139,13 @@ def preprocess_train(
     data_dir: str,
     output_dir: str | None = None,
     validation_share: float = VALIDATION_SHARE,
+    imbalance: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Split the labelled payments, learn filling, encoding and scaling from the training part, and prepare both.
 
-    Saves the preparation and writes the ``prepared`` matrix.
+    Saves the preparation and writes the ``prepared`` matrix. With an ``imbalance`` strategy, such as smote or
+    undersample, it also writes the training part as ``rebalanced`` by it.
     """
     output = output_folder(spark, output_dir, "preprocessing")
     labelled = labelled_payments(spark, data_dir)
@@ -150,6 +153,8 @@ def preprocess_train(
     Preparation.fit(labelled.where(~is_held_out)).save(output)
     prepared = Preparation.load(output).apply(labelled.merged())
     stored = prepared.with_rows(prepared.rows.select("*", split_name(is_held_out))).save(output / "prepared")
+    if imbalance:
+        rebalanced(stored.where(~is_held_out), imbalance, seed).save(output / "rebalanced")
     return _with_width(stored, ID, LABEL, "split_name")
 
 

@@ -150,6 +150,13 @@ def test_preparation_is_learned_from_the_training_part_alone(spark, data_dir, tm
     assert_features(result, expected[names])
 
 
+def test_only_the_training_part_is_rebalanced(spark, payments_dir, tmp_path):
+    prepared = features.preprocess_train(spark, payments_dir, str(tmp_path), imbalance="undersample")
+    frauds = prepared.where("split_name = 'train' AND isfraud = 1").count()
+    balanced = FeatureMatrix.load(Folder(spark, f"{tmp_path}/rebalanced")).rows
+    assert rows_of(balanced, "split_name", "isfraud") == [("train", 0)] * frauds + [("train", 1)] * frauds
+
+
 def test_preparation_is_replayed_on_new_payments(spark, payments_dir, tmp_path):
     result = to_pandas(features.preprocess_test(spark, payments_dir, str(tmp_path)))
     expected = prepared_by_pandas(read_merged(payments_dir, "train"), read_merged(payments_dir, "test"))
