@@ -40,7 +40,7 @@ _BALANCE = """SELECT count(*) FILTER (isfraud = 1) AS n_fraud, count(*) FILTER (
 MERGED_TABLE_STATS = f"{_table_stats('train', _BALANCE)} UNION ALL {_table_stats('test', 'SELECT NULL, NULL, NULL')}"
 
 
-def _checks(dataset: str, required: list[str]) -> str:
+def _findings(dataset: str, required: list[str]) -> str:
     return f"""
     SELECT '{dataset}' AS dataset, unnest([
         {{'check_name': 'min_rows', 'observed': max(n_rows)::DOUBLE, 'severity': 'ERROR'}},
@@ -56,7 +56,7 @@ _REQUIRED = ["transactionid", "transactiondt", "transactionamt", "productcd"]
 
 QUALITY_CHECKS = f"""
 WITH checks AS (
-    {_checks("train", [*_REQUIRED, "isfraud"])} UNION ALL {_checks("test", _REQUIRED)}
+    {_findings("train", [*_REQUIRED, "isfraud"])} UNION ALL {_findings("test", _REQUIRED)}
     UNION ALL SELECT 'train', 'label_binary', count(*) - count(*) FILTER (isfraud IN (0, 1)), 'ERROR'
         FROM train_transaction
     UNION ALL SELECT 'train', 'fraud_rate', avg(isfraud), 'WARNING' FROM train_transaction),
