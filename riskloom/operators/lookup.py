@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.frames import materialised
+from riskloom.functions.wide import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-BROADCAST_ROWS = 100_000
+SUMMARY_BYTES = 8 * 1024 * 1024
 ROWS_PER_LANE = 250_000
 HOT_KEYS = 20_000
 
@@ -14,11 +16,23 @@ HOT_KEYS = 20_000
 def sized(summary: DataFrame) -> DataFrame:
     """A table of narrow rows, stored and ready to be joined to a large one.
 
-    It is broadcast if it counts few rows. Otherwise it joins as a plain scan, which lets Spark split a skewed
-    partition of the other side; straight out of an aggregate it could not.
+    It is broadcast if its rows measure at most ``SUMMARY_BYTES``. Otherwise it joins as a plain scan, which lets
+    Spark split a skewed partition of the other side; straight out of an aggregate it could not.
     """
     stored = materialised(summary)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if measured_bytes(stored) <= SUMMARY_BYTES else stored
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About the bytes that the rows take in memory: a word per row and cell, plus texts and nested values."""
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        cell = F.col(quoted(field.name))
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size += 4 * F.zeroifnull(F.octet_length(F.to_json(cell))).cast("bigint")
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.zeroifnull(F.octet_length(cell))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, table_bytes: int, row_id: str) -> DataFrame:

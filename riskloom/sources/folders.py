@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -79,6 +81,17 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, shared_root(spark)) / f"{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder in the cluster's shared folder, removed again at the end of the ``with`` block."""
+    folder = output_folder(spark, None, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = folder._locate("")
+        files.delete(path, True)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of one of a DataFrame's input files."""
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))

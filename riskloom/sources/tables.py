@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_canonical_names(spark.read.parquet(f"{data_dir}/{file}"))
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str) -> DataFrame:
     """A scan that is about to do much work on each row.
 
     A small table may be a single Parquet row group, which one task reads; it is then dealt out by its unique
@@ -55,12 +55,12 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
 
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV lines, spread over the cores."""
-    return _spread(read_table(spark, data_dir, "upload_lines"), "line_id")
+    return spread(read_table(spark, data_dir, "upload_lines"), "line_id")
 
 
 def read_transactions(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The ``train`` or ``test`` transactions, spread over the cores."""
-    return _spread(read_table(spark, data_dir, f"{dataset}_transaction"), ID)
+    return spread(read_table(spark, data_dir, f"{dataset}_transaction"), ID)
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -111,7 +111,7 @@ class Payments:
 
     def merged(self) -> DataFrame:
         """One row per transaction, with null identity attributes where it has none."""
-        return _spread(self.transactions, ID).join(self.identities.dropDuplicates([ID]), ID, "left")
+        return spread(self.transactions, ID).join(self.identities.dropDuplicates([ID]), ID, "left")
 
     def column_groups(self) -> list[DataFrame]:
         """Every non-null cell of the merged table, as two tables that share no column but the id.
