@@ -53,8 +53,10 @@ def mix_sources(
     """The mix itself: the drawn rows of ``draw_mix`` with their ``slot``, shard by shard in shuffled order."""
     drawn = draw_mix(docs, recipe, size, source_col, key).where(F.col("shard").isNotNull())
     identity = [source_col, "source_row", "epoch"]
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), *identity), *identity)
-    return drawn.withColumn("slot", F.row_number().over(shuffled).cast("bigint") - 1)
+    order = [F.xxhash64(F.lit(recipe.seed), *identity), *identity]
+    shuffled = drawn.repartition("shard").sortWithinPartitions("shard", *order)
+    slot = F.row_number().over(Window.partitionBy("shard").orderBy(order)).cast("bigint") - 1
+    return shuffled.withColumn("slot", slot)
 
 
 def draw_mix(
