@@ -33,6 +33,7 @@ _FURNITURE_WORDS = frozenset(
 # Class names that tell of a page's layout or topic, not of what the element is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,8 +65,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks of a page in order, and its elements, parents first. Broken markup is read as far as it goes."""
     parser = _BlockParser()
-    # The standard parser gives up on unknown marked sections; a browser reads them as comments.
-    parser.feed(html.replace("<![", "<!-["))
+    # The standard parser gives up on unknown marked sections, which are comments, and on overlong numbers.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     parser.close()
     return parser.blocks, parser.elements
 
