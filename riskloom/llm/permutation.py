@@ -1,5 +1,7 @@
 """Reproducible orders from built-in functions alone: global positions, and keyed permutations of them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,13 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
     def network(value: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.lit(FEISTEL_ROUNDS)), value, feistel_round)
 
-    def walk(value: Column, _: Column) -> Column:
-        return F.when(value < count, value).otherwise(network(value))
+    def until_inside(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        turns = F.sequence(F.lit(1), F.ceil(F.sqrt(side * side - count)))
+        return lambda start: F.aggregate(turns, start, lambda at, _: F.when(at < count, at).otherwise(step(at)))
 
-    first = network(index.cast("bigint"))
-    return F.when(first < count, first).otherwise(F.aggregate(F.sequence(F.lit(1), side * side - count), first, walk))
+    # Two nested loops, each as long as the root of the bound, spare building one long array of turns.
+    first, walk = network(index.cast("bigint")), until_inside(until_inside(network))
+    return F.when(first < count, first).otherwise(walk(first))
 
 
 def with_slice(rows: DataFrame, order: str) -> DataFrame:
