@@ -1,7 +1,10 @@
 """Strict readers for numbers, CSV records and JSON that arrive as untrusted text. Bad input gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Spark's own casts also take 'NaN', 'inf', '1d' and hexadecimal floats, so the form is checked first.
 _DECIMAL = r"\A *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -62,16 +65,28 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object in standard syntax.
+def json_object(text: Column, fields: Sequence[T.StructField] = ()) -> Column:
+    """A struct of the text's ``fields`` and whether any of them was ``unfit`` for its type, from one parse.
 
-    Spark's JSON functions stop reading after the first value. Nesting the text in a list, and again in an
-    object, forces them through whatever follows it.
+    It is null unless the text is exactly one JSON object in standard syntax. Spark's parser stops after the first
+    value, so the text is read as the first element of a list. A second element must follow that holds the text's own
+    digest, which no text can forge.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = T.StructType([*fields, T.StructField("_digest", T.StringType())])
+    schema = T.StructType([T.StructField("list", T.ArrayType(element)), T.StructField("unread", T.StringType())])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+    nested = F.concat(F.lit('{"list":['), text, F.lit(',{"_digest":"'), F.md5(text), F.lit('"}]}'))
+
+    def checked(parsed: Column) -> Column:
+        complete = (F.size(parsed["list"]) == 2) & (F.get(parsed["list"], 1)["_digest"] == F.md5(text))
+        unfit = parsed["unread"].isNotNull()
+        # The parser reports a value of the wrong type like broken syntax. Only such rows are parsed again.
+        well_formed = ~unfit | is_json_object(text) if fields else ~unfit
+        return F.when(complete & well_formed, F.struct(F.get(parsed["list"], 0).alias("fields"), unfit.alias("unfit")))
 
-    def parses(opening: str, closing: str) -> Column:
-        nested = F.concat(F.lit('{"body":' + opening), text, F.lit(closing + ',"closed":true}'))
-        return F.from_json(nested, "closed boolean", strict)["closed"]
+    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(F.from_json(nested, schema, strict)), checked)[0])
 
-    return F.coalesce(text.rlike(r"\A\s*\{") & parses("[", "]") & parses("", ""), F.lit(False))
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object in standard syntax."""
+    return json_object(text).isNotNull()

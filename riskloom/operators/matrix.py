@@ -18,6 +18,8 @@ from riskloom.sources.sinks import Table
 
 FEATURES = "features"
 
+_NAMES = "_feature_names.json"
+
 
 def carried(rows: DataFrame, keep: Sequence[str]) -> list[str]:
     """The id, the label and the ``keep`` columns, as far as the table has them."""
@@ -42,12 +44,13 @@ class FeatureMatrix:
     @classmethod
     def load(cls, folder: Folder) -> "FeatureMatrix":
         """Read a saved matrix."""
-        return cls(Table(folder).read(), folder.read_json("feature_names.json"))
+        return cls(Table(folder).read(), folder.read_json(_NAMES))
 
     def save(self, folder: Folder) -> "FeatureMatrix":
         """Store the matrix, and return it as stored."""
-        folder.write_json("feature_names.json", self.names)
-        return self.with_rows(Table(folder).replace(self.rows))
+        stored = Table(folder).replace(self.rows)
+        folder.write_json(_NAMES, self.names)
+        return self.with_rows(stored)
 
     def materialised(self) -> "FeatureMatrix":
         """The matrix computed once, for several readers."""

@@ -1,9 +1,10 @@
 """Folders and small documents on any file system that Spark can reach."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -23,6 +24,37 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path.rstrip("/"))
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self.has("")
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that is still free."""
+        (files, old), (_, new) = self._locate(""), target._locate("")
+        files.mkdirs(new.getParent())
+        if files.exists(new) or not files.rename(old, new):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator["Folder"]:
+        """A new subfolder, removed again at the end of the ``with`` block."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            files, path = folder._locate("")
+            files.delete(path, True)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         files, path = self._locate(name)
@@ -81,15 +113,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, shared_root(spark)) / f"{job}-{uuid.uuid4().hex[:12]}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
     """A new folder in the cluster's shared folder, removed again at the end of the ``with`` block."""
-    folder = output_folder(spark, None, purpose)
-    try:
-        yield folder
-    finally:
-        files, path = folder._locate("")
-        files.delete(path, True)
+    return Folder(spark, shared_root(spark)).scratch(purpose)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

@@ -1,23 +1,21 @@
-"""Result tables that can be replaced, appended to and upserted on plain files.
-
-Every write goes to a new part folder and counts only once ``_table.json`` lists it. A crash therefore never
-exposes half a result, a repeated micro-batch takes the place of its first attempt, and no file is ever
-deleted. Parts that the list no longer names can be expired by the storage's own retention rules.
-"""
+"""Results as ordinary Parquet, CSV or JSON folders, written by Spark's own writers and readable by its readers."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.frames import Record, union_all
 from riskloom.sources.folders import Folder
 
-LISTING = "_table.json"
-PARTS_PER_MERGE = 16
+BATCH = "batch"
 
+_SCHEMA = "_schema.json"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -33,88 +31,118 @@ _FORMAT_OPTIONS = {
 }
 
 
-class Table:
-    """A stored table in Parquet, CSV or JSON. Reading needs only the folder; the rest concerns writing."""
+@dataclass(frozen=True)
+class _Files:
+    folder: Folder
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
-    def __init__(
-        self,
-        folder: Folder,
-        file_format: str = "parquet",
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ):
-        self.folder = folder
-        self._layout = {"format": file_format, "key": list(key), "partition_by": list(partition_by)}
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        writer.save(folder.path, partitionBy=list(self.partition_by) or None)
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything was committed, or committed ahead of batch ``before``."""
-        return bool(self._parts(before))
+    def _read(self, folder: Folder, schema: StructType | None) -> DataFrame:
+        reader = folder.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        return reader.load(folder.path, schema=schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ahead of batch ``before``."""
-        listing = self.folder.read_json(LISTING)
-        rows = self._scan(listing, _ahead_of(listing["parts"], before))
-        return rows.where("_live").drop("_batch", "_live") if listing["key"] else rows
+    @contextmanager
+    def _drafted(self, rows: DataFrame) -> Iterator[Folder]:
+        """The rows in a hidden folder beside this one, from where they can be moved into place whole."""
+        with self.folder.parent.scratch("_draft") as draft:
+            self._write(rows, draft)
+            yield draft
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as stored."""
-        self.append(rows, batch=0)
-        return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows as the numbered batch, by default the next. A batch written again counts once."""
-        self.upsert(rows, batch)
+@dataclass(frozen=True)
+class Table(_Files):
+    """The result of a batch job."""
+
+    def exists(self) -> bool:
+        """Whether the table has been written to the end."""
+        return self.folder.has(_SCHEMA)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, retract: DataFrame | None = None) -> None:
-        """Add rows in place of the stored ones with the same key.
+    def read(self) -> DataFrame:
+        """The rows, with the types that they were written with."""
+        return self._read(self.folder, StructType.fromJson(self.folder.read_json(_SCHEMA)))
 
-        The keys of ``retract`` are removed as well, unless ``rows`` brings them back.
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of the folder, and return them as stored.
+
+        Once they are written, an earlier table moves to ``_replaced`` beside the folder. It is never deleted.
         """
-        parts = self._merged(self._parts(batch))
-        if batch is None:
-            batch = parts[-1]["batch"] + 1 if parts else 0
-        if self._layout["key"]:
-            rows = rows.withColumn("_live", F.lit(True))
-            if retract is not None and parts:
-                gone = retract.select(*self._layout["key"], F.lit(False).alias("_live"))
-                rows = rows.unionByName(gone, allowMissingColumns=True)
-            rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        parts.append(self._write_part(rows, batch, tier=0))
-        self.folder.write_json(LISTING, {**self._layout, "parts": parts, "schema": rows.schema.jsonValue()})
-
-    def _parts(self, before: int | None) -> list[Record]:
-        if before == 0 or not self.folder.has(LISTING):
-            return []
-        return _ahead_of(self.folder.read_json(LISTING)["parts"], before)
-
-    def _write_part(self, rows: DataFrame, batch: int, tier: int) -> Record:
-        name = f"{batch:08d}-{uuid.uuid4().hex[:8]}"
-        file_format = self._layout["format"]
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        writer.save((self.folder / name).path, partitionBy=self._layout["partition_by"] or None)
-        return {"name": name, "batch": batch, "tier": tier}
-
-    def _merged(self, parts: list[Record]) -> list[Record]:
-        """Rewrite runs of similar parts as one, which keeps a long-running stream's table quick to read."""
-        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE]["tier"] == parts[-1]["tier"]:
-            parts, run = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-            rows = self._scan(self.folder.read_json(LISTING), run)
-            parts.append(self._write_part(rows, run[-1]["batch"], run[-1]["tier"] + 1))
-        return parts
-
-    def _scan(self, listing: Record, parts: list[Record]) -> DataFrame:
-        reader = self.folder.spark.read.format(listing["format"]).options(**_FORMAT_OPTIONS[listing["format"]])
-        schema = StructType.fromJson(listing["schema"])
-        paths = [(self.folder / part["name"]).path for part in parts]
-        if listing["partition_by"]:
-            rows = union_all(reader.load(path, schema=schema) for path in paths).select(schema.names)
+        if self.folder.exists():
+            with self._drafted(rows) as draft:
+                stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+                self.folder.move_to(self.folder.parent / "_replaced" / f"{self.folder.name}-{stamp}")
+                draft.move_to(self.folder)
         else:
-            rows = reader.load(paths, schema=schema)
-        if not listing["key"] or len(parts) == 1:
-            return rows
-        versions = Window.partitionBy(listing["key"]).orderBy(F.desc("_batch"), F.desc("_live"))
-        return rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1").drop("_age")
+            self._write(rows, self.folder)
+        self.folder.write_json(_SCHEMA, rows.schema.jsonValue())
+        return self._read(self.folder, rows.schema)
+
+
+@dataclass(frozen=True)
+class Log(_Files):
+    """A table that grows by batches, numbered from 0 without gaps. It is partitioned by that number, ``batch``."""
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any batch was written, or any ahead of batch ``before``."""
+        return before != 0 and self._partition(0).exists()
+
+    def n_batches(self) -> int:
+        """The number of written batches, which is also the number of the next."""
+        return next(batch for batch in count() if not self._partition(batch).exists())
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows as that batch, all at once or not at all. A batch that is already there stays as it is."""
+        if self._partition(batch).exists():
+            return
+        if batch == 0:
+            self.folder.write_json(_SCHEMA, rows.schema.jsonValue())
+        with self._drafted(rows) as draft:
+            draft.move_to(self._partition(batch))
+
+    def numbered(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ahead of ``before``, each with its ``batch``."""
+        schema = StructType.fromJson(self.folder.read_json(_SCHEMA)).add(BATCH, "long")
+        rows = self._read(self.folder, schema)
+        rows = rows.select(schema.names) if self.partition_by else rows
+        return rows if before is None else rows.where(F.col(BATCH) < before)
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ahead of ``before``."""
+        return self.numbered(before).drop(BATCH)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(self._partition(batch), StructType.fromJson(self.folder.read_json(_SCHEMA)))
+
+    def _partition(self, batch: int) -> Folder:
+        return self.folder / f"{BATCH}={batch}"
+
+
+class Upserts:
+    """A stream's result by key: a log of changed rows, in which the latest row of each key counts if it is ``live``.
+
+    Filters on key columns reach the files, so a lookup of some keys need not read the others.
+    """
 
-def _ahead_of(parts: list[Record], batch: int | None) -> list[Record]:
-    return [part for part in parts if batch is None or part["batch"] < batch]
+    def __init__(self, folder: Folder, key: Sequence[str], partition_by: Sequence[str] = ()):
+        self.changes, self.key = Log(folder, partition_by=partition_by), list(key)
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any batch was written, or any ahead of batch ``before``."""
+        return self.changes.exists(before)
+
+    def upsert(self, rows: DataFrame, batch: int, retract: DataFrame | None = None) -> None:
+        """Add rows in place of those with the same key. The keys of ``retract`` go, unless ``rows`` has them too."""
+        rows = rows.withColumn("live", F.lit(True))
+        if retract is not None:
+            rows = rows.unionByName(retract.select(*self.key, F.lit(False).alias("live")), allowMissingColumns=True)
+        self.changes.append(rows, batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ahead of batch ``before``."""
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc(BATCH), F.desc("live"))
+        versions = self.changes.numbered(before).withColumn("_age", F.row_number().over(newest_first))
+        return versions.where("_age = 1 AND live").drop("_age", "live", BATCH)

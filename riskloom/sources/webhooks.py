@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskloom.functions.parsing import is_json_object
+from riskloom.functions.parsing import is_json_object, json_object
 
 _KNOWN_FIELDS = """
     status string,
@@ -16,19 +17,19 @@ _ALL_FIELDS = "labels map<string, string>, annotations map<string, string>"
 def unpack_alerts(deliveries: DataFrame) -> DataFrame:
     """One row per element of each payload's ``alerts`` list, with defaults for what an alert leaves out."""
     payload = F.col("payload")
+    body = json_object(payload, [T.StructField("alerts", T.ArrayType(T.StringType()))])
     # Read as strings, an element that is itself a string would lose its quotes and could pass for an object.
     # Variants keep the two apart but refuse repeated keys, so they serve only where that mix-up is possible.
     as_variants = F.from_json(payload, "alerts array<variant>")["alerts"]
+    confusable = F.col("body").isNotNull() & payload.rlike(r'"\s*\{')
     elements = F.coalesce(
-        F.when(payload.rlike(r'"\s*\{'), F.transform(as_variants, lambda element: F.to_json(element))),
-        F.from_json(payload, "alerts array<string>")["alerts"],
+        F.when(confusable, F.transform(as_variants, lambda element: F.to_json(element))), F.col("body.fields.alerts")
+    )
+    alerts = (
+        deliveries.withColumn("body", body)
+        .select("delivery_id", "sent_at", "endpoint", F.posexplode(elements).alias("alert_no", "element"))
+        .withColumns({"known": F.from_json("element", _KNOWN_FIELDS), "sent": F.from_json("element", _ALL_FIELDS)})
     )
-    alerts = deliveries.select(
-        "delivery_id",
-        "sent_at",
-        "endpoint",
-        F.posexplode(F.when(is_json_object(payload), elements)).alias("alert_no", "element"),
-    ).withColumns({"known": F.from_json("element", _KNOWN_FIELDS), "sent": F.from_json("element", _ALL_FIELDS)})
     return alerts.select(
         "delivery_id",
         "alert_no",

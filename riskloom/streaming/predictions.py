@@ -1,8 +1,11 @@
 """Live figures on what the models predict, and on their health gauges."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.frames import summary_table
 from riskloom.functions.measures import HIGHER_IS_BETTER, band, clock_slot
 from riskloom.functions.payments import DEFAULT_THRESHOLD
 from riskloom.operators.episodes import is_score_shift
@@ -10,9 +13,9 @@ from riskloom.operators.ordered import OrderedRows
 from riskloom.schema import DAY_SECONDS, HOUR_SECONDS
 from riskloom.sources.folders import output_folder
 from riskloom.sources.logs import PREDICTIONS, SAMPLES
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Log, Upserts
 from riskloom.streaming.rollups import Changed, counts_by_length, keep_current, keep_rolled_up, panes
-from riskloom.streaming.runner import StreamOptions, arrivals, events, run_stream
+from riskloom.streaming.runner import StreamOptions, arrivals, events, reading_once, run_stream
 
 HIGH_CONFIDENCE_SCORE = 0.8
 
@@ -25,15 +28,32 @@ def stream_prediction_volume(
     scored = events(spark, data_dir, PREDICTIONS, options, "score")
     minutes = panes(scored, PREDICTIONS.time, 60, [prediction], F.count("*").alias("n_predictions"))
 
-    def refresh(stored: DataFrame, changed: Changed) -> DataFrame:
-        windows = counts_by_length(stored, (1, 10), ["prediction"], "n_predictions")
+    output = output_folder(spark, output_dir, "prediction-volume")
+    stored_panes = Upserts(output / "panes", ["window_start", "prediction"])
+    results, totals = Upserts(output / "results", ["window_minutes", *stored_panes.key]), Log(output / "totals")
+
+    def by_class(counts: DataFrame) -> Counter:
+        return Counter(dict(counts.groupBy("prediction").sum("n_predictions").collect()))
+
+    @reading_once
+    def store(updated: DataFrame, batch_no: int) -> None:
+        """Redo the windows from the first change on. What came before them is the last total less their old counts."""
+        affected, before = Changed(updated).onwards("window_start", 600), Counter()
+        if totals.exists(before=batch_no):
+            before = by_class(totals.read_batch(batch_no - 1)) - by_class(stored_panes.read(batch_no).where(affected))
+        stored_panes.upsert(updated, batch_no)
+        recent = stored_panes.read().where(affected)
+        new_totals = (before + by_class(recent)).items()
+        totals.append(summary_table(spark, new_totals, "prediction string, n_predictions bigint"), batch_no)
+
+        windows = counts_by_length(recent, (1, 10), ["prediction"], "n_predictions")
         ordered = OrderedRows.of(windows, ["window_minutes", "prediction"], ["window_start"])
+        start = F.when(F.col("prediction") == "fraud", before["fraud"]).otherwise(before["legitimate"])
         totalled = ordered.with_sums({"running_total": "n_predictions"}).rows
-        return totalled.where(changed.near("window_start", before=600, after=None))
+        results.upsert(totalled.withColumn("running_total", start + F.col("running_total")), batch_no)
 
-    output = output_folder(spark, output_dir, "prediction-volume")
-    pane_key = ["window_start", "prediction"]
-    return keep_rolled_up(minutes, pane_key, refresh, ["window_minutes", *pane_key], output, options)
+    run_stream(minutes, store, output, options, "update")
+    return results.read()
 
 
 def stream_score_histogram(
@@ -93,25 +113,24 @@ def stream_recent_stats(
     The stored ``recent`` predictions are all the state there is: a repeat of an older one cannot get back in.
     """
     output = output_folder(spark, output_dir, "recent-stats")
-    recent, results = Table(output / "recent"), Table(output / "results")
+    recent, results = Log(output / "recent"), Upserts(output / "results", ["model_name"])
     score = F.col("score")
     age = F.row_number().over(Window.partitionBy("model_name").orderBy(F.desc("scored_at"), F.desc("prediction_id")))
 
-    def store(batch: DataFrame, _batch_no: int) -> None:
-        known = batch.unionByName(recent.read()) if recent.exists() else batch
+    def store(batch: DataFrame, batch_no: int) -> None:
+        known = batch.unionByName(recent.read_batch(batch_no - 1)) if recent.exists(before=batch_no) else batch
         # Up to this setting, every task cuts its rows to the latest per model before the shuffle.
         batch.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", n_recent)
-        latest = recent.replace(known.distinct().withColumn("age", age).where(F.col("age") <= n_recent).drop("age"))
-        results.replace(
-            latest.groupBy("model_name").agg(
-                F.count("*").alias("n_recent"),
-                F.min("scored_at").alias("oldest_at"),
-                F.max("scored_at").alias("newest_at"),
-                F.avg((score >= DEFAULT_THRESHOLD).cast("int")).alias("flag_rate"),
-                F.avg(score).alias("mean_score"),
-                F.count_if(score > HIGH_CONFIDENCE_SCORE).alias("n_high_confidence"),
-            )
-        )
+        recent.append(known.distinct().withColumn("age", age).where(F.col("age") <= n_recent).drop("age"), batch_no)
+        statistics = [
+            F.count("*").alias("n_recent"),
+            F.min("scored_at").alias("oldest_at"),
+            F.max("scored_at").alias("newest_at"),
+            F.avg((score >= DEFAULT_THRESHOLD).cast("int")).alias("flag_rate"),
+            F.avg(score).alias("mean_score"),
+            F.count_if(score > HIGH_CONFIDENCE_SCORE).alias("n_high_confidence"),
+        ]
+        results.upsert(recent.read_batch(batch_no).groupBy("model_name").agg(*statistics), batch_no)
 
     scored = arrivals(spark, data_dir, PREDICTIONS, options).select("prediction_id", "scored_at", "model_name", score)
     run_stream(scored, store, output, options)

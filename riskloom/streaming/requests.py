@@ -19,7 +19,7 @@ from riskloom.session import temporary_settings
 from riskloom.sources.folders import Folder, output_folder
 from riskloom.sources.logs import REQUESTS
 from riskloom.sources.requests import RequestReader, declared_fields_present, extra_fields, rejected_requests
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Log, Table, Upserts
 from riskloom.sources.tables import labelled_payments, read_table
 from riskloom.streaming.rollups import panes
 from riskloom.streaming.runner import StreamOptions, events, reading_once, run_stream
@@ -33,7 +33,7 @@ def stream_validate_requests(
 ) -> DataFrame:
     """Sort the requests into a typed ``accepted`` table and a ``quarantine``, and return each one's verdict."""
     output = output_folder(spark, output_dir, "request-validation")
-    accepted, quarantine = Table(output / "accepted"), Table(output / "quarantine")
+    accepted, quarantine = Log(output / "accepted"), Log(output / "quarantine")
     reader = RequestReader()
 
     @reading_once
@@ -49,7 +49,7 @@ def stream_validate_requests(
 
 def serve(scorer: Scorer, data_dir: str, output: Folder, options: StreamOptions) -> DataFrame:
     """Score the requests not yet seen into the ``predictions`` log, set aside the bad ones, and return the log."""
-    log, quarantine = Table(output / "predictions"), Table(output / "quarantine")
+    log, quarantine = Log(output / "predictions"), Log(output / "quarantine")
     reader = RequestReader(*scorer.inputs)
     score = F.col("score")
 
@@ -111,7 +111,7 @@ def stream_request_drift(
     The ``baseline`` bins are learned at the first start and kept, so that all days are measured alike.
     """
     output = output_folder(spark, output_dir, "request-drift")
-    baseline, results = Table(output / "baseline"), Table(output / "results", key=["request_date", "feature"])
+    baseline, results = Table(output / "baseline"), Upserts(output / "results", ["request_date", "feature"])
     if not baseline.exists():
         counts = value_counts({"n": read_table(spark, data_dir, "train_transaction")}, REQUEST_FEATURES)
         baseline.replace(drift.baseline_bins(counts, ["feature"]).where(F.col("n_a") >= drift.MIN_VALUES))

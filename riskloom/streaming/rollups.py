@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import slot_start
 from riskloom.sources.folders import Folder
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Upserts
 from riskloom.streaming.runner import StreamOptions, reading_once, run_stream
 
 
@@ -23,7 +23,7 @@ def panes(stream: DataFrame, time: str, seconds: int, keys: Sequence[Column | st
 
 def keep_current(updates: DataFrame, key: Sequence[str], output: Folder, options: StreamOptions) -> DataFrame:
     """Upsert a streaming aggregate's changed rows into the ``results`` table, and return that table."""
-    results = Table(output / "results", key=key)
+    results = Upserts(output / "results", key)
     run_stream(updates, results.upsert, output, options, "update")
     return results.read()
 
@@ -36,10 +36,13 @@ class Changed:
         first, last = updated_panes.agg(F.min(start), F.max(start)).first()
         self._first, self._last = F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
 
-    def near(self, time: str, before: int = 0, after: int | None = 0) -> Column:
-        """Whether the timestamp lies in that time, widened by some seconds; ``after=None`` leaves it open."""
-        started = F.col(time) >= F.timestamp_seconds(self._first - before)
-        return started if after is None else started & (F.col(time) <= F.timestamp_seconds(self._last + after))
+    def near(self, time: str, before: int = 0, after: int = 0) -> Column:
+        """Whether the timestamp lies in that time, widened by some seconds."""
+        return F.col(time).between(F.timestamp_seconds(self._first - before), F.timestamp_seconds(self._last + after))
+
+    def onwards(self, time: str, seconds: int) -> Column:
+        """Whether the timestamp lies in or after the first changed clock-aligned window of that length."""
+        return F.col(time) >= F.timestamp_seconds(self._first - F.pmod(self._first, F.lit(seconds)))
 
 
 def keep_rolled_up(
@@ -54,7 +57,7 @@ def keep_rolled_up(
 
     ``refresh`` takes all panes and the time that changed, and gives the result rows that may have changed.
     """
-    stored_panes, results = Table(output / "panes", key=pane_key), Table(output / "results", key=result_key)
+    stored_panes, results = Upserts(output / "panes", pane_key), Upserts(output / "results", result_key)
 
     @reading_once
     def store(updated: DataFrame, batch_no: int) -> None:

@@ -1,10 +1,8 @@
 """Reading an event log as a stream, and running that stream into stored tables."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.frames import cached
@@ -19,6 +17,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# In Parquet's default timestamp type files carry no range of values, and a filter on time would have to read them all.
+_PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -30,13 +30,10 @@ class StreamOptions:
 
     ``every``, such as ``"30 seconds"``, keeps it running; by default it stops when it has caught up.
     ``files_per_batch`` sizes the micro-batches; by default they are sized to the cluster.
-    ``max_lateness``, such as ``"3 days"``, lets Spark forget older event ids and windows, at the price of
-    dropping rows that come later still. By default nothing is dropped.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    max_lateness: str | None = None
 
 
 def arrivals(spark: SparkSession, data_dir: str, log: EventLog, options: StreamOptions) -> DataFrame:
@@ -51,19 +48,9 @@ def arrivals(spark: SparkSession, data_dir: str, log: EventLog, options: StreamO
 
 
 def events(spark: SparkSession, data_dir: str, log: EventLog, options: StreamOptions, *columns: str) -> DataFrame:
-    """Each of the log's events once, with its key, its time and the named columns."""
+    """Each of the log's events once, however late it comes, with its key, its time and the named columns."""
     identity = [log.key, log.time]
-
-    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[log.key].to_numpy(), return_index=True)[1])
-
-    # A stream's dropDuplicates does not combine before its shuffle, so a flood of copies would meet in one task.
-    stream = arrivals(spark, data_dir, log, options).select(*identity, *columns)
-    stream = stream.mapInArrow(first_copies, stream.schema)
-    if options.max_lateness:
-        stream = stream.withWatermark(log.time, options.max_lateness)
-    return stream.dropDuplicates(identity)
+    return arrivals(spark, data_dir, log, options).select(*identity, *columns).dropDuplicates(identity)
 
 
 def reading_once(store: BatchWriter) -> BatchWriter:
@@ -88,7 +75,7 @@ def run_stream(
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
     spark = output.spark
-    with temporary_settings(spark, left_open(spark, _STATE_STORE | machine_settings(spark))):
+    with temporary_settings(spark, left_open(spark, _STATE_STORE | _PRUNABLE_TIMES | machine_settings(spark))):
         query = writer.option("checkpointLocation", (output / "checkpoint").path).start()
     try:
         query.awaitTermination()

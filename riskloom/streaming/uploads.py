@@ -1,56 +1,37 @@
 """Keeping the merged payment table current as CSV files, corrections and late identities arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import AMOUNT, ID, LABEL
-from riskloom.session import in_parallel
 from riskloom.sources import uploads
 from riskloom.sources.folders import output_folder
 from riskloom.sources.logs import UPLOADS
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Log
+from riskloom.streaming.buckets import Touched, bucketed, upserts_by_id
 from riskloom.streaming.runner import StreamOptions, arrivals, reading_once, run_stream
 
 
-def merged_winners(versions: DataFrame) -> DataFrame:
-    """One typed, merged row per id that has a transaction record. Of each kind, the latest delivery wins whole."""
-    version = F.struct("delivered_at", "line_id", "record")
-    winners = versions.groupBy(ID).agg(
-        *(F.max(F.when(F.col("file_kind") == kind, version)).alias(kind) for kind in uploads.SCHEMAS)
-    )
-    line_ids = {f"{kind}_line_id": F.col(kind)["line_id"] for kind in uploads.SCHEMAS}
-    records = {kind: uploads.parsed(F.col(kind)["record"], kind) for kind in uploads.SCHEMAS}
-    attributes = [column for kind in uploads.SCHEMAS for column in uploads.declared_columns(kind)[1:]]
-    complete = winners.where(F.col("transaction").isNotNull())
-    return complete.withColumns(line_ids | records).selectExpr(ID, *attributes, *line_ids)
-
-
 def stream_upsert_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Upsert delivered records into the full-width ``merged`` table, and return its key facts.
 
-    Accepted records are kept as ``versions``, so an identity can wait there for its transaction and the order
-    of arrival does not matter. Rejected lines go to ``quarantine`` and change nothing.
+    The latest accepted record of each id and kind is kept in ``winners``, so an identity can wait there for its
+    transaction and the order of arrival does not matter. Rejected lines go to ``quarantine`` and change nothing.
     """
     output = output_folder(spark, output_dir, "upload-upserts")
-    versions, quarantine = Table(output / "versions"), Table(output / "quarantine")
-    merged = Table(output / "merged", key=[ID])
+    winners, merged = (upserts_by_id(output / name, ID) for name in ("winners", "merged"))
+    quarantine = Log(output / "quarantine")
 
     @reading_once
     def store(checked: DataFrame, batch_no: int) -> None:
-        accepted = checked.where(F.col("verdict") == "ok").select(
-            uploads.record_id().alias(ID), "file_kind", "delivered_at", "line_id", "record"
-        )
-        writes = [(versions, accepted.sortWithinPartitions(ID)), (quarantine, uploads.rejected_lines(checked))]
-        in_parallel(spark, [partial(table.append, rows, batch_no) for table, rows in writes])
-        touched = versions.read()
-        if versions.exists(before=batch_no):
-            lowest, highest = accepted.agg(F.min(ID), F.max(ID)).first()
-            touched = touched.where(F.col(ID).between(lowest, highest)).join(accepted.select(ID), ID, "left_semi")
-        merged.upsert(merged_winners(touched), batch_no)
+        quarantine.append(uploads.rejected_lines(checked), batch_no)
+        contenders = uploads.versions(checked.where(F.col("verdict") == "ok"))
+        if winners.exists(before=batch_no):
+            contenders = contenders.unionByName(Touched(contenders, ID).among(winners.read(before=batch_no)))
+        winners.upsert(bucketed(uploads.latest_versions(contenders), ID), batch_no)
+        merged.upsert(bucketed(uploads.merged_records(winners.changes.read_batch(batch_no)), ID), batch_no)
 
     run_stream(uploads.check_lines(arrivals(spark, data_dir, UPLOADS, options)), store, output, options)
     return merged.read().select(ID, LABEL, AMOUNT, "transaction_line_id", "id_01", "deviceinfo", "identity_line_id")

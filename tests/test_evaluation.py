@@ -11,7 +11,7 @@ from riskloom.operators import evaluation
 from riskloom.plans import evaluation as jobs
 from riskloom.plans import evaluation_sql
 from riskloom.sources.folders import Folder
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Log
 from tests.support import assert_matches_sql, deliver, frame, pairwise_auc, rows_of
 
 SCHEMA = "transactionid bigint, run_date date, model_name string, isfraud int, score double"
@@ -74,7 +74,7 @@ def test_a_failed_or_repeated_run_leaves_the_registry_as_it_is(spark, tmp_path):
     assert process((3, "weak", MIXED)) == process() == [None, "good", "good"]
     assert (registry / "active_model.json").read_text() == active
     assert json.loads(active)["best_model"] == "good"
-    reasons = rows_of(Table(Folder(spark, str(registry / "decisions"))).read(), "reason")
+    reasons = rows_of(Log(Folder(spark, str(registry / "decisions"))).read(), "reason")
     assert reasons[0] == ("AUC-ROC 0.7500 misses the limit of 0.9; recall 1.0000 meets the limit of 0.8",)
 
 

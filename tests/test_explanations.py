@@ -168,4 +168,4 @@ def test_the_report_uses_the_glossary_and_writes_its_files(spark, tiny_data_dir,
     examples = json.loads((tmp_path / "explanation_report.json").read_text())["examples"]
     assert sorted(example["isfraud"] for example in examples) == [0, 0, 1, 1]
     output = Folder(spark, str(tmp_path))
-    assert [Table(output / name).read().count() for name in ("feature_importance", "waterfalls")] == [30, 4 * 15]
+    assert [Table(output / name, "csv").read().count() for name in ("feature_importance", "waterfalls")] == [30, 4 * 15]

@@ -145,7 +145,7 @@ def test_preparation_is_learned_from_the_training_part_alone(spark, data_dir, tm
     result = to_pandas(features.preprocess_train(spark, data_dir, str(tmp_path)))
     labelled = read_merged(data_dir, "train").query("isfraud in (0, 1)")
     expected = prepared_by_pandas(labelled.loc[result.query("split_name == 'train'")["transactionid"]], labelled)
-    names = json.loads((tmp_path / "prepared/feature_names.json").read_text())
+    names = json.loads((tmp_path / "prepared/_feature_names.json").read_text())
     assert sorted(names) == sorted(expected.columns)
     assert_features(result, expected[names])
 
@@ -160,7 +160,7 @@ def test_only_the_training_part_is_rebalanced(spark, payments_dir, tmp_path):
 def test_preparation_is_replayed_on_new_payments(spark, payments_dir, tmp_path):
     result = to_pandas(features.preprocess_test(spark, payments_dir, str(tmp_path)))
     expected = prepared_by_pandas(read_merged(payments_dir, "train"), read_merged(payments_dir, "test"))
-    assert_features(result, expected[json.loads((tmp_path / "prepared/feature_names.json").read_text())])
+    assert_features(result, expected[json.loads((tmp_path / "prepared/_feature_names.json").read_text())])
 
 
 def candidates_by_pandas(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

@@ -97,7 +97,7 @@ def test_each_request_gets_the_first_verdict_that_applies(spark):
     good = '{"transactionamt": 5}'
     cases = {
         "bad_json": [None, "", "null", "5", f"[{good}]", good[:-1]]
-        + [good + " x", good + "]", good + "}", f"{good},{good}"]
+        + [good + " x", good + "]", good + "}", f"{good},{good}", good + ',{"_digest":""}]}']
         + ["{'transactionamt': 5}", '{"transactionamt": NaN}', '{"transactionamt": 5, "a": "\\q"}'],
         "missing_amount": ["{}", '{"TransactionAmt": 5}', '{"a": {"transactionamt": 5}, "card1": "x"}']
         + ['{"transactionamt": 5, "transactionamt": null}'],

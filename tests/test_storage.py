@@ -7,16 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.session import shared_root, temporary_settings
-from riskloom.sources import sinks
 from riskloom.sources.folders import Folder, output_folder
-from riskloom.sources.sinks import Table
+from riskloom.sources.sinks import Log, Table, Upserts
 from riskloom.sources.tables import Payments, read_payments, read_table
 from tests.support import at, frame, rows_of
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return Folder(spark, str(tmp_path))
+    return Folder(spark, str(tmp_path / "table"))
 
 
 def pairs(spark, *rows):
@@ -31,37 +30,46 @@ def test_odd_values_survive_a_round_trip(spark, folder, file_format):
         [(1, ' say "hi", \\ twice\nthen go ', 0.1 + 0.2, at(0.000001)), (2, None, None, None), (3, "é", 1e-300, at(5))],
     )
     Table(folder, file_format).replace(rows)
-    assert rows_of(Table(folder).read()) == rows_of(rows)
+    assert rows_of(Table(folder, file_format).read()) == rows_of(rows)
 
 
-def test_replacing_deletes_nothing_and_a_failed_write_changes_nothing(spark, folder, tmp_path):
-    table = Table(folder)
-    first = table.replace(pairs(spark, (1, "old")))
+def broken(spark):
+    return spark.range(1).select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("k"))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_plain_readers_see_only_the_current_rows_and_nothing_is_lost(spark, folder, tmp_path, file_format):
+    def read_plainly(path) -> list[tuple]:
+        return rows_of(spark.read.load(str(path), file_format, header=True, inferSchema=True))
+
+    table = Table(folder, file_format)
+    table.replace(pairs(spark, (1, "old")))
     (tmp_path / "notes.txt").write_text("not the library's")
     table.replace(pairs(spark, (2, "new")))
     with pytest.raises(Exception, match="broken on purpose"):
-        table.replace(spark.range(1).select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("k")))
-    assert (rows_of(table.read()), rows_of(first)) == ([(2, "new")], [(1, "old")])
-    assert (tmp_path / "notes.txt").exists()
+        table.replace(broken(spark))
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert (read_plainly(folder.path), read_plainly(earlier)) == ([(2, "new")], [(1, "old")])
+    assert {path.name for path in tmp_path.iterdir()} == {"table", "_replaced", "notes.txt"}
 
 
-def test_a_repeated_batch_counts_once(spark, folder):
-    table = Table(folder)
+def test_a_repeated_batch_counts_once_and_a_failed_one_not_at_all(spark, folder):
+    log = Log(folder, "json")
     for batch, row in [(0, (1, "a")), (1, (2, "first try")), (1, (2, "second try"))]:
-        table.append(pairs(spark, row), batch)
-    assert rows_of(table.read()) == [(1, "a"), (2, "second try")]
-    assert rows_of(table.read(before=1)) == [(1, "a")]
+        log.append(pairs(spark, row), batch)
+    with pytest.raises(Exception, match="broken on purpose"):
+        log.append(broken(spark), 2)
+    assert rows_of(log.read()) == rows_of(spark.read.json(folder.path), "k", "v") == [(1, "a"), (2, "first try")]
+    assert (rows_of(log.read(before=1)), log.n_batches()) == ([(1, "a")], 2)
 
 
-def test_upserts_and_retractions_outlast_the_merging_of_parts(spark, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
-    table, expected = Table(folder, key=["k"]), {}
+def test_the_latest_upsert_or_retraction_of_a_key_counts(spark, folder):
+    table, expected = Upserts(folder, ["k"]), {}
     for batch in range(7):
         row, gone = (batch % 4, f"batch {batch}"), batch * 3 % 5
         table.upsert(pairs(spark, row), batch, retract=pairs(spark, (gone, None)))
         expected = {key: value for key, value in expected.items() if key != gone} | dict([row])
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(folder.read_json(sinks.LISTING)["parts"]) == 3
 
 
 def test_csv_inputs_get_canonical_names_and_declared_types(spark, tmp_path):

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.sources.sinks import Table
+from riskloom.schema import TRANSACTION_SCHEMA
+from riskloom.sources.sinks import Log
 from riskloom.streaming import alerts, predictions, requests, service, uploads
 from riskloom.streaming.runner import StreamOptions
 from tests.support import assert_matches_sql, at, deliver, frame, rows_of
@@ -20,9 +21,11 @@ STREAMS = {
     requests.stream_score_requests: ("score_requests", "predictions"),
     requests.stream_request_drift: ("score_requests", "results"),
     service.stream_request_rates: ("access_log", "results"),
+    service.stream_latency_histogram: ("access_log", "results"),
     service.stream_latency_quantiles: ("access_log", "results"),
     service.stream_error_ratio: ("access_log", "results"),
     predictions.stream_prediction_volume: ("prediction_log", "results"),
+    predictions.stream_score_histogram: ("prediction_log", "results"),
     predictions.stream_score_shift: ("prediction_log", "results"),
     predictions.stream_recent_stats: ("prediction_log", "results"),
     predictions.stream_health_gauges: ("metric_samples", "results"),
@@ -54,9 +57,9 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, data_dir, tmp_path,
     deliver(tmp_path, log_name, log.filter(~middle | (luck < 0.5)))
     run()
     deliver(tmp_path, log_name, log.filter(middle & (luck > 0.4)))
-    write = Table.upsert
+    write = Log.append
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(Table, "upsert", write_then_crash)
+        patch.setattr(Log, "append", write_then_crash)
         run()
     assert_matches_sql(run(), STATEMENTS[job], data_dir)
 
@@ -71,10 +74,47 @@ def test_quantiles_are_interpolated_inside_their_bucket(spark, tmp_path):
     assert rows_of(found, "p95_ms", "p95_band") == [(750.0, "yellow"), (5000.0, "red")]
 
 
-@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("1 day", 1)])
-def test_very_late_rows_are_dropped_only_on_request(spark, tmp_path, max_lateness, counted):
-    options = StreamOptions(files_per_batch=1, max_lateness=max_lateness)
-    for calls in ([(1, at(0), 0.1), (2, at(30 * 86_400), 0.1)], [(3, at(1), 0.1)]):
+def test_a_row_counts_however_late_it_comes(spark, tmp_path):
+    options = StreamOptions(files_per_batch=1)
+    for calls in ([(1, at(0), 0.1), (2, at(3000 * 86_400), 0.1)], [(3, at(1), 0.1)]):
         deliver(tmp_path, "access_log", frame(spark, CALLS, calls))
         found = service.stream_latency_histogram(spark, str(tmp_path), f"{tmp_path}/output", options)
-    assert [count for _, count in rows_of(found, "window_start", "n_requests")] == [counted, 1]
+    assert [count for _, count in rows_of(found, "window_start", "n_requests")] == [2, 1]
+
+
+def spoil_rows(folder) -> None:
+    """Corrupt the rows of the folder's Parquet files on purpose, so that reading them fails. Footers stay whole."""
+    files = [file for file in folder.rglob("*.parquet") if pq.read_metadata(file).num_rows]
+    for file in files:
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    assert files
+
+
+def test_new_predictions_are_totalled_without_reading_the_old_ones(spark, tmp_path):
+    def totals(*predictions_at: int) -> list[int]:
+        rows = [(second, at(second), 0.1) for second in predictions_at]
+        deliver(tmp_path, "prediction_log", frame(spark, "prediction_id long, scored_at timestamp, score double", rows))
+        found = predictions.stream_prediction_volume(spark, str(tmp_path), f"{tmp_path}/output")
+        return [total for _, total in rows_of(found.where("window_minutes = 10"), "window_start", "running_total")]
+
+    assert totals(0, 1, 600) == [2, 3]
+    spoil_rows(tmp_path / "output/panes")
+    assert totals(86_400, 90_000) == [2, 3, 4, 5]
+    assert totals(86_470) == [2, 3, 5, 6]
+
+
+def test_a_correction_reads_only_the_bucket_of_its_id(spark, tmp_path):
+    def amounts(*payments: tuple[int, int]) -> list[tuple]:
+        rest = "," * (len(TRANSACTION_SCHEMA) - 4)
+        lines = [(n, "day.csv", "transaction", at(n), f"{key},0,1,{n}{rest}") for key, n in payments]
+        schema = "line_id long, file_name string, file_kind string, delivered_at timestamp, line_text string"
+        deliver(tmp_path, "upload_lines", frame(spark, schema, lines))
+        merged = uploads.stream_upsert_uploads(spark, str(tmp_path), f"{tmp_path}/output")
+        return rows_of(merged, "transactionid", "transactionamt")
+
+    assert amounts((5, 1), (70_000, 2), (140_000, 3)) == [(5, 1), (70_000, 2), (140_000, 3)]
+    spoil_rows(tmp_path / "output/winners/batch=0/id_bucket=1")
+    assert amounts((5, 4), (140_000, 0), (140_001, 6)) == [(5, 4), (70_000, 2), (140_000, 3), (140_001, 6)]
