@@ -100,7 +100,7 @@ class MinHash:
 
     def could_be_near(self, most_in_common: Column, both_sizes: Column) -> Column:
         """Whether two sets whose sizes add up to ``both_sizes`` can be near copies with so few common shingles."""
-        return (100 + self.percent) * most_in_common >= self.percent * both_sizes
+        return (100 + self.percent) * most_in_common >= self.percent * both_sizes.cast("bigint")
 
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

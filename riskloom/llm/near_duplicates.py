@@ -5,11 +5,10 @@ long notice. Buckets are therefore never expanded into all their pairs, and neve
 
 1. Documents with equal sets are represented by one of them.
 2. Each member of a bucket is compared with the bucket's most central member. That joins up nearly every group.
-3. A bucket whose other members still lie in several groups stays open. Counting the shingles that each of those
-   groups shares with any other proves for most members that they cannot reach the limit. What neither step settles
-   is compared directly.
+3. A bucket whose other members still lie in several groups stays open. Its members look for partners in other groups
+   through their rarest shingles, which is exact (Xiao et al., 2008) and which a common passage does not disturb.
 
-The groups are exactly those that comparing all pairs of every bucket would give.
+So no link is lost that comparing all pairs of every bucket would find.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -48,7 +47,7 @@ def near_duplicate_groups(
     links = _confirmed(members.where("id != leader").select("id", "leader"), candidates, minhash)
     groups = smallest_reachable(links.union(linkable.where(is_copy).select("id", "original")))
 
-    unsettled = _unsettled_pairs(members, groups, candidates, minhash)
+    unsettled = _pairs_across_groups(candidates.join(_in_open_buckets(members, groups), "id"), minhash)
     merges = smallest_reachable(_confirmed(unsettled, candidates, minhash).select("group", "other_group"))
     rows = _with_group(_with_group(profiles.select("id", "size"), "id", groups, "group"), "group", merges, "final")
     return rows.select(
@@ -72,12 +71,12 @@ def drop_near_duplicates(
 
 
 def _bucket_members(profiles: DataFrame) -> DataFrame:
-    """``(band, id, size, leader)`` for the buckets of two or more.
+    """``(band, id, leader)`` for the buckets of two or more.
 
     The leader is the member with the most bucket mates over all its bands. Among variants of one text that is the
     one closest to the original, and it leads in most bands, so each variant has few distinct leaders to meet.
     """
-    members = profiles.select("id", "size", F.explode("bands").alias("band"))
+    members = profiles.select("id", F.explode("bands").alias("band"))
     shared = materialised(members.groupBy("band").count().where("count > 1"))
     members = members.join(shared, "band").withColumn("mates", F.sum("count").over(Window.partitionBy("id")))
     members = materialised(members.drop("count").distinct())
@@ -99,36 +98,40 @@ def _with_group(rows: DataFrame, id_col: str, groups: DataFrame, name: str) -> D
     return rows.join(groups.toDF(id_col, name), id_col, "left").withColumn(name, F.coalesce(name, id_col))
 
 
-def _unsettled_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(other, id, group, other_group)`` for bucket mates in different groups that may yet be near copies."""
-    followers = _with_group(members.where("id != leader").drop("leader"), "id", groups, "group")
-    followers = _in_open_buckets(materialised(followers))
-    shared = _shared_shingles(texts.join(followers.select("id", "group").distinct(), "id"), minhash)
-    followers = followers.join(shared, "group").withColumn("shared", F.least("shared", "size"))
-    # A partner is no smaller than the smallest set of the bucket, nor than what the two have in common.
-    able = minhash.could_be_near(F.col("shared"), F.col("size") + F.greatest("smallest", "shared"))
-    followers = materialised(followers.where(able).select("band", "id", "group", "size", "shared"))
-
-    # Only members outside a bucket's largest group look for partners, so that group never meets itself.
-    sizes = followers.groupBy("band", "group").count()
-    largest = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("group"))
-    seekers = followers.join(materialised(largest), ["band", "group"], "left_anti")
-    partners = followers.toDF("band", "other", "other_group", "other_size", "other_shared")
-    able = minhash.could_be_near(F.least("shared", "other_shared"), F.col("size") + F.col("other_size"))
-    pairs = seekers.join(partners, "band").where((F.col("group") != F.col("other_group")) & able)
-    return pairs.select("other", "id", "group", "other_group")
+def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(id, group)`` for the documents that share a bucket with one of another group and have not met it."""
+    followers = materialised(_with_group(members.where("id != leader").drop("leader"), "id", groups, "group"))
+    return followers.join(_in_several_groups(followers, "band"), "band", "left_semi").select("id", "group").distinct()
+
 
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one group, with their ``count`` of rows."""
+    counted = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("several"))
+    return materialised(counted.where("several").drop("several"))
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups, with the ``smallest`` size in their bucket."""
-    spans_groups = (F.min("group") < F.max("group")).alias("open")
-    buckets = members.groupBy("band").agg(spans_groups, F.min("size").alias("smallest"))
-    return materialised(members.join(materialised(buckets.where("open").drop("open")), "band"))
 
+def _pairs_across_groups(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(other, id, group, other_group)`` for all texts of different groups that may be near copies.
 
-def _shared_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each group of the texts, how many of its distinct shingles another group has too."""
-    held = texts.select("group", F.explode_outer(minhash.shingles("body")).alias("shingle")).distinct()
-    private = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n")).where("n = 1")
-    counted = held.select("group", F.lit(1).alias("n")).union(private.select("group", F.lit(-1)))
-    return materialised(counted.groupBy("group").agg(F.sum("n").alias("shared")))
+    A pair meets under the rarest shingle that it has in common. Each text can then share at ``most`` that shingle
+    and its more frequent ones. For nearly every shingle of nearly every text this is too few.
+    """
+    version, members = F.xxhash64("body").alias("version"), minhash.shingles("body").alias("members")
+    sets = materialised(texts.select("id", "group", version, members))
+    held = sets.select("id", "group", "version", F.size("members").alias("size"), F.explode("members").alias("shingle"))
+    most = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle")).cast("bigint")
+    held = held.join(_in_several_groups(held, "shingle"), "shingle").withColumn("most", most)
+    rare = held.where(minhash.could_be_near(F.col("most"), F.col("size") + F.col("most")))
+    rare = materialised(rare.select("shingle", "id", "group", "size", "most"))
+
+    # Only holders outside a shingle's largest group look for partners, so that group never meets itself.
+    holders = rare.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    largest, smallest = F.max_by("group", F.struct("count", "group")).alias("largest"), F.min("size").alias("smallest")
+    seekers = rare.join(materialised(holders.groupBy("shingle").agg(largest, smallest)), "shingle")
+    hopeful = minhash.could_be_near(F.col("most"), F.col("size") + F.col("smallest"))
+    seekers = materialised(seekers.where((F.col("group") != F.col("largest")) & hopeful))
+
+    partners = rare.toDF("shingle", "other", "other_group", "other_size", "other_most")
+    able = minhash.could_be_near(F.least("most", "other_most"), F.col("size") + F.col("other_size"))
+    pairs = seekers.join(partners, "shingle").where((F.col("group") != F.col("other_group")) & able)
+    return pairs.select("other", "id", "group", "other_group")
