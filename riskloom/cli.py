@@ -14,13 +14,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from riskloom import plans, streaming
+from riskloom.operators.deployment import NoRelease
 from riskloom.operators.quality import ValidationFailed
-from riskloom.operators.training import FULL, MissingClass
+from riskloom.operators.training import MissingClass
 from riskloom.plans.workflow import StepFailed
 from riskloom.session import build_session
 
-# From a scheduler, a job trains at full size and a failed check ends it with an error.
-UNATTENDED_DEFAULTS = {"settings": FULL, "raise_on_fail": True}
+# From a scheduler, a failed check ends a job with an error.
+UNATTENDED_DEFAULTS = {"raise_on_fail": True}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -87,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     try:
         result = options.job(build_session(), options.data_dir, **job_arguments(options))
-    except (ValidationFailed, StepFailed, MissingClass, FileNotFoundError) as error:
+    except (ValidationFailed, StepFailed, MissingClass, NoRelease, FileNotFoundError) as error:
         print(f"riskloom: {error}", file=sys.stderr)
         return 1
     if options.result:

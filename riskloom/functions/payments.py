@@ -9,6 +9,7 @@ from riskloom.functions.wide import number, text
 from riskloom.schema import AMOUNT, BUYER_DOMAIN, CARD, DAY_SECONDS, HOUR_SECONDS, LABEL, TIME, WEEK_SECONDS
 
 DEFAULT_THRESHOLD = 0.5
+TIME_CYCLES = {"txn_hour": (HOUR_SECONDS, 24), "txn_day": (DAY_SECONDS, 7), "txn_week": (WEEK_SECONDS, 52)}
 
 
 def is_labelled() -> Column:
@@ -27,8 +28,7 @@ def row_features(available: Collection[str]) -> dict[str, Column]:
     if AMOUNT in available:
         derived["transactionamt_log"] = F.log1p(F.expr(number(AMOUNT)))
     if TIME in available:
-        cycles = {"txn_hour": (HOUR_SECONDS, 24), "txn_day": (DAY_SECONDS, 7), "txn_week": (WEEK_SECONDS, 52)}
-        for name, (unit, length) in cycles.items():
+        for name, (unit, length) in TIME_CYCLES.items():
             derived[name] = F.pmod(elapsed(unit), F.lit(length)).cast("int")
     if CARD in available and BUYER_DOMAIN in available:
         sides = (F.col(CARD).try_cast("bigint").cast("string"), F.expr(text(BUYER_DOMAIN)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import materialised
 from riskloom.functions.wide import number
-from riskloom.operators.lookup import look_up
+from riskloom.operators.lookup import Lookup, look_up_all
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.schema import ADDRESS, AMOUNT, CARD, ID
 from riskloom.session import in_parallel
@@ -28,6 +28,9 @@ def statistic_name(key: str, statistic: str) -> str:
     return f"{key}_txn_{statistic}"
 
 
+FEATURE_NAMES = (*(statistic_name(key, name) for key, names in STATISTICS.items() for name in names), DEVIATION)
+
+
 def _entity(name: str) -> Column:
     return F.when(~F.isnan(name), F.col(name))
 
@@ -77,9 +80,11 @@ class EntityStatistics:
         def available(name: str) -> Column:
             return _entity(name) if name in rows.columns else F.lit(None)
 
-        for key, table in self.tables.items():
-            value = available(key).try_cast(table.schema["key"].dataType)
-            rows = look_up(rows, value, table, self.sizes[key] * _BYTES_PER_ENTITY, row_id)
+        lookups = [
+            Lookup(available(key).try_cast(table.schema["key"].dataType), table, self.sizes[key] * _BYTES_PER_ENTITY)
+            for key, table in self.tables.items()
+        ]
+        rows = look_up_all(rows, lookups, row_id)
         if CARD not in self.tables:
             return rows
         return rows.withColumn(DEVIATION, F.abs(available(AMOUNT) - F.col(statistic_name(CARD, "mean"))))

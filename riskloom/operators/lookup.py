@@ -1,5 +1,8 @@
 """Joins to summaries and learned lookup tables, safe against keys that hold a large share of the rows."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,3 +67,29 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, table_bytes: int, ro
     dealt = with_lane(keyed, F.pmod(F.xxhash64(row_id), lanes))
     copied = with_lane(table, F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
     return dealt.join(copied, ["_key", "_lane"], "left").drop("_key", "_lane")
+
+
+class Lookup(NamedTuple):
+    """The arguments of one ``look_up``."""
+
+    key: Column
+    table: DataFrame
+    table_bytes: int
+
+
+def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
+    """Do several lookups for wide rows with a unique ``row_id``, moving those rows at most once.
+
+    Tables too large to broadcast are joined to a stored copy of the ids and keys alone. What they add is joined back
+    by id, which costs no shuffle of rows that are already partitioned by it.
+    """
+    large = [lookup for lookup in lookups if lookup.table_bytes > BROADCAST_BYTES]
+    if large:
+        keys = materialised(rows.select(row_id, *(own.key.alias(f"_key{place}") for place, own in enumerate(large))))
+        for place, (_, table, table_bytes) in enumerate(large):
+            found = look_up(keys, F.col(f"_key{place}"), table, table_bytes, row_id)
+            rows = rows.join(found.drop(*keys.columns[1:]), row_id, "left")
+    for lookup in lookups:
+        if lookup.table_bytes <= BROADCAST_BYTES:
+            rows = look_up(rows, *lookup, row_id)
+    return rows

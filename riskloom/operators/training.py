@@ -22,10 +22,11 @@ from riskloom.operators.sampling import ClassSizes, by_class
 from riskloom.operators.trees import Node, Tree, TreeModel
 from riskloom.schema import ID, LABEL
 from riskloom.session import in_parallel
-from riskloom.sources.folders import Folder, output_folder
+from riskloom.sources.folders import Folder, scratch_folder
 
 # Every tree level is a Spark job, so tasks should be neither so small that scheduling dominates nor so large
-# that their cached rows crowd an executor.
+# that their cached rows crowd an executor. Between the two, the rows go to this many tasks on any cluster.
+USUAL_TASKS = 8
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 250_000
 
@@ -40,18 +41,14 @@ class TrainingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     bins: int = 128
-    patience: int = 30
     forest_trees: int = 100
     forest_depth: int = 8
     seed: int = SEED
 
-    def for_comparison(self) -> "TrainingSettings":
-        """The lighter settings for fitting several variants only to compare them."""
-        return replace(self, trees=min(self.trees, 200), depth=min(self.depth, 5), rate=0.1)
-
 
 FULL = TrainingSettings()
-QUICK = TrainingSettings(trees=8, depth=4, bins=32, patience=3, forest_trees=20, forest_depth=6)
+# For fitting several variants only to compare them.
+COMPARISON = TrainingSettings(trees=200, depth=5, rate=0.1)
 
 
 class Recipe(NamedTuple):
@@ -91,12 +88,12 @@ class Examples:
     def of(cls, matrix: FeatureMatrix) -> "Examples":
         """Store the labelled rows, so that the many small jobs of a fit do not each carry their wide lineage.
 
-        MLlib samples by position, so the rows are laid out by id: their order in the input does not matter.
+        MLlib samples by partition and position, so the layout follows from the ids and their number alone. Neither
+        the order of the input nor the size of the cluster shapes the model.
         """
         labelled = matrix.rows.where(is_labelled())
         sizes = ClassSizes.of(labelled)
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, sum(sizes) // MIN_ROWS_PER_TASK), math.ceil(sum(sizes) / MAX_ROWS_PER_TASK), 1)
+        tasks = max(min(USUAL_TASKS, sum(sizes) // MIN_ROWS_PER_TASK), math.ceil(sum(sizes) / MAX_ROWS_PER_TASK), 1)
         identity = [name for name in (ID, "synthetic_no") if name in labelled.columns]
         vector = array_to_vector(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(matrix.names)}})
         laid_out = labelled.repartition(tasks, *identity).sortWithinPartitions(*identity).select(LABEL, vector)
@@ -185,7 +182,7 @@ class Fit:
 
 
 def fit(recipe: Recipe, training: Examples, validation: Examples | None, settings: TrainingSettings = FULL) -> Fit:
-    """Fit one model. The ``validation`` rows are needed only to stop early."""
+    """Fit one model. One that stops early ends at the first tree that does not lower the ``validation`` loss."""
     training.require_both_classes()
     started = time.monotonic()
     if recipe.selects_features:
@@ -203,52 +200,28 @@ def fit(recipe: Recipe, training: Examples, validation: Examples | None, setting
         minInstancesPerNode=recipe.min_leaf_rows,
         seed=settings.seed,
     )
+    rows = training.weighted(fraud_weight)
     if recipe.stops_early:
         # The loss is comparable only if frauds carry the same share of the weight as they do in training.
         odds = fraud_weight / training.sizes.fraud_weight
         matching_weight = odds * validation.sizes.fraud_weight if min(validation.sizes) else 1.0
         watched = validation.only(training.names).weighted(matching_weight)
-        boosted, n_trees = _boost_patiently(booster, training.weighted(fraud_weight), watched, settings)
-    else:
-        boosted, n_trees = booster.fit(training.weighted(fraud_weight)), settings.trees
-    trees = export_trees(training.vectors.sparkSession, boosted, training.names)[:n_trees]
+        rows = rows.withColumn("watched", F.lit(False)).unionByName(watched.withColumn("watched", F.lit(True)))
+        booster.setParams(validationIndicatorCol="watched", validationTol=0.0)
+    trees = export_trees(rows.sparkSession, booster.fit(rows), training.names)
     seconds = round(time.monotonic() - started, 1)
     sizes = training.sizes
     return Fit(TreeModel(recipe.name, trees), training.names, sum(sizes), sizes.fraud, fraud_weight, seconds)
 
 
-def best_length(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The number of trees with the lowest loss until ``patience`` trees bring no gain, and whether they did."""
-    best = 0
-    for position, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = position
-        elif position - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def _boost_patiently(
-    booster: GBTClassifier, training: DataFrame, validation: DataFrame, settings: TrainingSettings
-) -> tuple[GBTClassificationModel, int]:
-    """MLlib's own stop gives up at the first tree without gain, so try a short fit before the long one."""
-    budget = min(settings.trees, 3 * settings.patience)
-    while True:
-        boosted = booster.fit(training, {booster.maxIter: budget})
-        n_trees, stalled = best_length(boosted.evaluateEachIteration(validation), settings.patience)
-        if stalled or budget == settings.trees:
-            return boosted, n_trees
-        budget = min(settings.trees, 4 * budget)
-
-
 def export_trees(spark: SparkSession, boosted: GBTClassificationModel, names: Sequence[str]) -> list[Tree]:
     """An MLlib model's trees, read from its saved form since the Python API does not expose them."""
-    folder = output_folder(spark, None, "mllib-model")
-    boosted.save(folder.path)
+    with scratch_folder(spark, "mllib-model") as folder:
+        boosted.save(folder.path)
+        saved = spark.read.parquet((folder / "data").path).collect()
     trees = [[] for _ in boosted.treeWeights]
     # MLlib's probability is the logistic function of twice the weighted sum of the leaves.
     scales = [2 * weight for weight in boosted.treeWeights]
-    saved = spark.read.parquet((folder / "data").path).collect()
     for tree_no, node in sorted(saved, key=lambda row: (row["treeID"], row["nodeData"]["id"])):
         cover = node["impurityStats"][0]
         if node["leftChild"] < 0:

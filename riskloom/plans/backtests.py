@@ -10,7 +10,7 @@ from riskloom.functions.payments import elapsed
 from riskloom.operators import evaluation
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.sampling import EARLY_SHARE, ClassSizes, in_early_period
-from riskloom.operators.training import BOOST_WEIGHTED, QUICK, Fit, MissingClass, TrainingSettings, fit_and_save
+from riskloom.operators.training import BOOST_WEIGHTED, FULL, Fit, MissingClass, TrainingSettings, fit_and_save
 from riskloom.operators.trees import TreeModel, model_scores
 from riskloom.schema import DAY_SECONDS, TIME, WEEK_SECONDS, numeric_features
 from riskloom.session import in_parallel
@@ -27,7 +27,7 @@ def out_of_time_backtest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = QUICK,
+    settings: TrainingSettings = FULL,
     early_share: float = EARLY_SHARE,
 ) -> DataFrame:
     """Fit weighted trees on the earlier period, and measure them on each week of the later one."""
@@ -50,7 +50,7 @@ def periodic_retraining_backtest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = QUICK,
+    settings: TrainingSettings = FULL,
     replay_days: int = 60,
     refit_days: int = 14,
 ) -> DataFrame:

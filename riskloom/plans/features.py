@@ -13,9 +13,9 @@ from riskloom.operators.categories import CategoryEncoder, category_counts, fill
 from riskloom.operators.entities import EntityStatistics
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.numeric import NumericRules, moments, summarise
-from riskloom.operators.preparation import Engineering, Preparation
+from riskloom.operators.preparation import Engineering, Preparation, prepare_split
 from riskloom.operators.rebalancing import rebalanced
-from riskloom.operators.sampling import VALIDATION_SHARE, held_out, split_name
+from riskloom.operators.sampling import VALIDATION_SHARE, held_out
 from riskloom.schema import ID, LABEL, numeric_features, text_features
 from riskloom.session import in_parallel
 from riskloom.sources.folders import Folder, output_folder
@@ -104,7 +104,7 @@ def categorical_fill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code the test transactions' few-valued text features by the sorted values seen in training."""
     training, test = (read_table(spark, data_dir, f"{dataset}_transaction") for dataset in ("train", "test"))
-    encoder = CategoryEncoder.fit(training, text_features(training))
+    encoder = CategoryEncoder.fit(training, text_features(training), folds=False)
     cells = [
         F.struct(F.lit(name), encoder.code(name), F.lit(len(vocabulary)))
         for name, vocabulary in encoder.vocabularies.items()
@@ -123,7 +123,7 @@ def target_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = output_folder(spark, output_dir, "target-encoding")
     merged = [read_payments(spark, data_dir, dataset).merged() for dataset in ("train", "test")]
     training, test = (rows.withColumns(row_features(rows.columns)) for rows in merged)
-    CategoryEncoder.fit(training.where(is_labelled()), text_features(training)).save(output)
+    CategoryEncoder.fit(training.where(is_labelled()), text_features(training), folds=False).save(output)
     encoder = CategoryEncoder.load(output)
     cells = [F.struct(F.lit(name), f"{name}.n_train", f"{name}.encoded") for name in encoder.rate_bytes]
     encoded = F.array(*cells).cast("array<struct<feature string, n_train bigint, encoded double>>")
@@ -141,20 +141,22 @@ def preprocess_train(
     validation_share: float = VALIDATION_SHARE,
     imbalance: str | None = None,
     seed: int = SEED,
+    out_of_fold: bool = True,
+    neighbour_tolerance: float = 0.0,
 ) -> DataFrame:
     """Split the labelled payments, learn filling, encoding and scaling from the training part, and prepare both.
 
-    Saves the preparation and writes the ``prepared`` matrix. With an ``imbalance`` strategy, such as smote or
-    undersample, it also writes the training part as ``rebalanced`` by it.
+    Training rows get fraud rates learned without their own fold, unless ``out_of_fold`` is off. Saves the preparation
+    and writes the ``prepared`` matrix. With an ``imbalance`` strategy, such as smote or undersample, it also writes
+    the training part as ``rebalanced`` by it; SMOTE's neighbours are exact unless a ``neighbour_tolerance`` is given.
     """
     output = output_folder(spark, output_dir, "preprocessing")
     labelled = labelled_payments(spark, data_dir)
     is_held_out = held_out(labelled.transactions, validation_share, seed)
-    Preparation.fit(labelled.where(~is_held_out)).save(output)
-    prepared = Preparation.load(output).apply(labelled.merged())
-    stored = prepared.with_rows(prepared.rows.select("*", split_name(is_held_out))).save(output / "prepared")
+    stored = prepare_split(labelled, is_held_out, output, out_of_fold)
     if imbalance:
-        rebalanced(stored.where(~is_held_out), imbalance, seed).save(output / "rebalanced")
+        rebalanced(stored.where(~is_held_out), imbalance, seed, neighbour_tolerance).save(output / "rebalanced")
+        output.write_json("rebalancing.json", {"imbalance": imbalance, "neighbour_tolerance": neighbour_tolerance})
     return _with_width(stored, ID, LABEL, "split_name")
 
 
@@ -175,10 +177,9 @@ def engineer_train_features(spark: SparkSession, data_dir: str, output_dir: str
     Saves the feature contract and the statistics, and writes the ``engineered_train`` table.
     """
     output = output_folder(spark, output_dir, "engineering")
-    training = read_payments(spark, data_dir, "train").merged()
-    engineering = Engineering.fit(training)
+    engineering, engineered = Engineering.fit_and_apply(read_payments(spark, data_dir, "train").merged())
     engineering.save(output)
-    Table(output / "engineered_train").replace(engineering.apply_raw(training).unpack(ID, LABEL))
+    Table(output / "engineered_train").replace(engineered.unpack(ID, LABEL))
     contract = engineering.contract
     numbers = {name: place for place, name in enumerate(contract.kept)}
     rows = [

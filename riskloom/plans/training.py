@@ -1,7 +1,6 @@
 """Jobs that train fraud models.
 
-Each takes ``settings``. The default, ``QUICK``, fits a few shallow trees for fast feedback; pass ``FULL`` for
-production sizes, as the command line does. Results always come from the model as reloaded from storage.
+Each takes ``settings``, by default the production sizes. Results always come from the model as reloaded from storage.
 """
 
 from dataclasses import dataclass
@@ -16,7 +15,7 @@ from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.sampling import held_out, split_name
 from riskloom.operators.shapley import with_contributions
-from riskloom.operators.training import QUICK, Fit, Recipe, TrainingSettings, fit_and_save
+from riskloom.operators.training import FULL, Fit, Recipe, TrainingSettings, fit_and_save
 from riskloom.schema import ID, LABEL, numeric_features
 from riskloom.session import in_parallel
 from riskloom.sources.folders import Folder, output_folder
@@ -73,7 +72,7 @@ def _fit_and_score(
 
 
 def train_boosted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Fit and save boosted trees on the numeric features, and score the training and validation rows."""
     scored = _fit_and_score(spark, data_dir, output_dir, training.BOOST_PLAIN, settings)
@@ -81,7 +80,7 @@ def train_boosted(
 
 
 def train_early_stopped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Fit and save boosted trees, keeping only those up to where the validation loss stopped falling."""
     scored = _fit_and_score(spark, data_dir, output_dir, training.EARLY_PLAIN, settings)
@@ -89,21 +88,21 @@ def train_early_stopped(
 
 
 def train_cost_sensitive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Fit and save boosted trees to which the few frauds matter as much as all legitimate payments."""
     return _fit_and_score(spark, data_dir, output_dir, training.BOOST_WEIGHTED, settings).drop("n_selected")
 
 
 def train_hybrid(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Let a random forest choose the features, fit weighted boosted trees on them, and save both as one model."""
     return _fit_and_score(spark, data_dir, output_dir, training.HYBRID, settings).drop("n_trees")
 
 
 def forest_select(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Rank the numeric features with a class-balanced random forest, and save the more important half."""
     labelled = labelled_payments(spark, data_dir).merged()
@@ -130,7 +129,7 @@ def fit_suite(
 
 
 def train_model_suite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Fit and save the five candidate models on one split, and report each with its validation AUC-ROC."""
     payments = SplitPayments.read(spark, data_dir, settings.seed)
@@ -147,7 +146,7 @@ def train_model_suite(
 
 
 def explain_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Fit the hybrid model and give every labelled payment its strongest reason. Writes all ``attributions``."""
     output = output_folder(spark, output_dir, "explained-model")
@@ -178,7 +177,7 @@ def fit_scorer(labelled: Payments, settings: TrainingSettings, output: Folder, e
 
 
 def predict_test_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = FULL
 ) -> DataFrame:
     """Train on all labelled payments and predict every test payment.
 

@@ -10,7 +10,7 @@ from riskloom.functions.wide import name_array
 from riskloom.operators import drift
 from riskloom.operators.deployment import ACTIVE, Scorer
 from riskloom.operators.distributions import value_counts, with_bin_no
-from riskloom.operators.training import QUICK, TrainingSettings
+from riskloom.operators.training import FULL, TrainingSettings
 from riskloom.operators.trees import stored_model, with_score
 from riskloom.plans.scoring import SERVED_MODEL
 from riskloom.plans.training import fit_scorer
@@ -26,6 +26,8 @@ from riskloom.streaming.runner import StreamOptions, events, reading_once, run_s
 
 # Hundreds of feature expressions over one narrow row would be fused into a single method too large for the JVM.
 _UNFUSED = {"spark.sql.codegen.wholeStage": "false"}
+_ORIGIN = ("model_name", "release", "threshold")
+_PINNED_RELEASE = "served_release.json"
 
 
 def stream_validate_requests(
@@ -47,31 +49,51 @@ def stream_validate_requests(
     return good.unionByName(quarantine.read().select("request_id", "verdict"), allowMissingColumns=True)
 
 
+def answered(scorer: Scorer, accepted: DataFrame, *keep: str) -> DataFrame:
+    """The answer to each accepted request, with the model, release and threshold that gave it."""
+    score, model = F.col("score"), scorer.model
+    return with_score(scorer.prepare(accepted, "requested_at", *keep, row_id="request_id"), model).select(
+        "request_id",
+        "requested_at",
+        *keep,
+        F.round(score, 4).alias("fraud_probability"),
+        (score >= model.threshold).alias("is_fraud"),
+        confidence(score).alias("confidence"),
+        F.lit(model.name).alias("model_name"),
+        F.lit(scorer.release).cast("string").alias("release"),
+        F.lit(model.threshold).alias("threshold"),
+    )
+
+
+def answer_log(output: Folder) -> Log:
+    """Where ``serve`` keeps its answers."""
+    return Log(output / "predictions")
+
+
 def serve(scorer: Scorer, data_dir: str, output: Folder, options: StreamOptions) -> DataFrame:
     """Score the requests not yet seen into the ``predictions`` log, set aside the bad ones, and return the log."""
-    log, quarantine = Log(output / "predictions"), Log(output / "quarantine")
+    log, quarantine = answer_log(output), Log(output / "quarantine")
     reader = RequestReader(*scorer.inputs)
-    score = F.col("score")
 
     def store(requests: DataFrame, batch_no: int) -> None:
         with temporary_settings(requests.sparkSession, _UNFUSED), cached(reader.check(requests)) as checked:
             quarantine.append(rejected_requests(checked), batch_no)
-            prepared = scorer.prepare(reader.accepted(checked), "requested_at", AMOUNT, row_id="request_id")
-            answers = with_score(prepared, scorer.model).select(
-                "request_id",
-                "requested_at",
-                AMOUNT,
-                F.round(score, 4).alias("fraud_probability"),
-                (score >= scorer.model.threshold).alias("is_fraud"),
-                confidence(score).alias("confidence"),
-                F.lit(scorer.model.name).alias("model_name"),
-            )
-            log.append(answers, batch_no)
+            log.append(answered(scorer, reader.accepted(checked), AMOUNT), batch_no)
 
     run_stream(events(output.spark, data_dir, REQUESTS, options, "payload"), store, output, options)
     return log.read()
 
 
+def pinned_stored_model(data_dir: str, output: Folder, model_name: str) -> Scorer:
+    """A stored model, copied to the job's own ``serving`` folder at its first start so that restarts keep it."""
+    serving = output / "serving"
+    output.pin(model_name=model_name)
+    if not serving.has(ACTIVE):
+        model = stored_model(read_table(output.spark, data_dir, "model_trees"), model_name)
+        Scorer(model).publish(serving, {"source": "stored"})
+    return Scorer.load(serving)
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -80,8 +102,8 @@ def stream_score_requests(
     model_name: str = SERVED_MODEL,
 ) -> DataFrame:
     """Answer every valid request with a stored model: its probability, its flag and how sure that is."""
-    scorer = Scorer(stored_model(read_table(spark, data_dir, "model_trees"), model_name))
-    return serve(scorer, data_dir, output_folder(spark, output_dir, "request-scoring"), options).drop("model_name")
+    output = output_folder(spark, output_dir, "request-scoring")
+    return serve(pinned_stored_model(data_dir, output, model_name), data_dir, output, options).drop(*_ORIGIN)
 
 
 def stream_score_trained_model(
@@ -90,17 +112,22 @@ def stream_score_trained_model(
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
     serving_dir: str | None = None,
-    settings: TrainingSettings = QUICK,
+    settings: TrainingSettings = FULL,
+    switch_release: bool = False,
 ) -> DataFrame:
     """Answer every valid request with the model and preparation that are active in the serving folder.
 
-    If that folder is still empty, a weighted model is first trained on the labelled payments and put there.
+    If that folder is still empty, a weighted model is first trained on the labelled payments and put there. A
+    resumed stream keeps the release that it started with, unless ``switch_release`` asks for the one now active.
     """
     output = output_folder(spark, output_dir, "request-scoring")
     serving = output / "serving" if serving_dir is None else Folder(spark, str(serving_dir))
     if not serving.has(ACTIVE):
         fit_scorer(labelled_payments(spark, data_dir), settings, output, engineered=False).publish(serving)
-    return serve(Scorer.load(serving), data_dir, output, options).drop("requested_at", "model_name")
+    if switch_release or not output.has(_PINNED_RELEASE):
+        output.write_json(_PINNED_RELEASE, serving.read_json(ACTIVE))
+    scorer = Scorer.load(serving, output.read_json(_PINNED_RELEASE))
+    return serve(scorer, data_dir, output, options).drop("requested_at", *_ORIGIN)
 
 
 def stream_request_drift(

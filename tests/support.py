@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from riskloom.frames import summary_table
 from riskloom.operators.training import TrainingSettings
 
-SMALL_MODEL = TrainingSettings(trees=3, depth=3, bins=32, patience=2, forest_trees=8, forest_depth=4)
+SMALL_MODEL = TrainingSettings(trees=3, depth=3, bins=32, forest_trees=8, forest_depth=4)
 NAN = float("nan")
 START = datetime(2025, 3, 1, tzinfo=UTC)
 

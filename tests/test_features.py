@@ -142,7 +142,7 @@ def assert_features(result: pd.DataFrame, expected: pd.DataFrame):
 
 
 def test_preparation_is_learned_from_the_training_part_alone(spark, data_dir, tmp_path):
-    result = to_pandas(features.preprocess_train(spark, data_dir, str(tmp_path)))
+    result = to_pandas(features.preprocess_train(spark, data_dir, str(tmp_path), out_of_fold=False))
     labelled = read_merged(data_dir, "train").query("isfraud in (0, 1)")
     expected = prepared_by_pandas(labelled.loc[result.query("split_name == 'train'")["transactionid"]], labelled)
     names = json.loads((tmp_path / "prepared/_feature_names.json").read_text())

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from riskloom.operators import explanations, sampling
+from riskloom.operators import entities, explanations, lookup, sampling
+from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.shapley import with_contributions
 from riskloom.operators.trees import Node, TreeModel, model_scores
 from riskloom.plans.evaluation import threshold_sweep
 from riskloom.plans.features import entity_amount_features
-from riskloom.sources.tables import Payments, read_table
+from riskloom.session import temporary_settings
+from riskloom.sources.tables import Payments, labelled_payments, read_table
 
 STUMP = TreeModel("stump", [[Node("c1", 1.0, 1, 2, 1, cover=2.0), Node(leaf_value=-1.0), Node(leaf_value=1.0)]])
 
@@ -56,3 +58,19 @@ def test_identity_statistics_read_only_the_ids_of_the_wide_table(spark, tiny_dat
 @pytest.mark.parametrize("job", [entity_amount_features, threshold_sweep], ids=lambda job: job.__name__)
 def test_grouped_statistics_use_neither_windows_nor_cross_joins(spark, tiny_data_dir, plan_of, job):
     assert not re.search("Window|Cartesian|NestedLoop|EvalPython", plan_of(job(spark, tiny_data_dir)))
+
+
+def test_wide_rows_are_shuffled_once_even_if_no_lookup_can_be_broadcast(spark, payments_dir, plan_of, monkeypatch):
+    payments = labelled_payments(spark, payments_dir)
+    preparation, engineering = Preparation.fit(payments), Engineering.fit(payments.merged())
+
+    def model_input():
+        return engineering.apply(preparation.apply(payments.merged(), entities.INPUTS)).rows
+
+    expected = sorted(model_input().select("transactionid", "features").collect())
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = model_input()
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(rows))
+        assert sum(bool(re.search(r"\b(v1|features)#", columns)) for columns in shuffled) == 1 < len(shuffled)
+        assert sorted(rows.select("transactionid", "features").collect()) == expected

@@ -12,7 +12,7 @@ from riskloom.operators.sampling import ClassSizes
 from riskloom.plans import sampling as jobs
 from riskloom.sources.folders import Folder
 from riskloom.sources.sinks import Table
-from tests.support import frame, rows_of, to_pandas
+from tests.support import altered_copy, frame, rows_of, to_pandas
 
 
 def labelled(spark, legit, fraud, unknown=0):
@@ -82,10 +82,9 @@ def test_sampling_jobs_draw_exact_sizes_and_store_all_columns(spark, payments_di
     assert sum(validation) == 300 and abs(validation.fraud - fraud / 5) < 1
 
 
-def test_the_fraud_wave_changes_only_what_it_should(spark, payments_dir, training):
+def test_the_fraud_wave_changes_only_what_it_should(spark, payments_dir, training, tmp_path):
     later = training.sort_values(["transactiondt", "transactionid"]).iloc[1050:]
-    rows = spark.read.parquet(f"{payments_dir}/train_transaction.parquet")
-    wave = sampling.with_fraud_wave(rows.where(~sampling.in_early_period(rows)))
+    wave = jobs.stress_cohort(spark, altered_copy(payments_dir, tmp_path, lambda rows: rows.assign(c3=1.0)))
     cohort = to_pandas(wave).set_index("transactionid").loc[later.index]
     was_fraud, spiked = later["isfraud"] == 1, cohort["amount_spiked"]
     assert wave.count() == len(later) and (cohort["original_isfraud"] == later["isfraud"]).all()
