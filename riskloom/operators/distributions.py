@@ -15,7 +15,7 @@ from riskloom.frames import materialised, union_all
 from riskloom.functions.arrow import to_matrix
 from riskloom.functions.wide import array_of, as_double, name_array, scan_groups
 
-DECILES = tuple(range(0, 101, 10))
+DECILES = 10
 
 Tables = DataFrame | Sequence[DataFrame]
 
@@ -106,34 +106,35 @@ def _thinned_cells(tables: Tables, features: Sequence[str], rank_error: float) -
     return materialised(summaries)
 
 
-def percentiles(percents: Iterable[int], up_to: str, total: str) -> Column:
+def percentiles(percents: Iterable[int], up_to: str, total: str, whole: int = 100) -> Column:
     """An aggregate that gives exact, linearly interpolated percentiles of ``value`` as an array.
 
-    ``up_to`` counts the values up to and including each row's, and ``total`` all of them.
+    ``up_to`` counts the values up to and including each row's, and ``total`` all of them. With another ``whole``
+    than 100, ``percents`` are parts of that.
     """
 
     def percentile(percent: int) -> str:
-        hundredths = f"(({total} - 1) * {percent})"
-        low = f"min(IF({total} > 0 AND {up_to} > {hundredths} DIV 100, value, NULL))"
-        high = f"min(IF({total} > 0 AND {up_to} > ({hundredths} + 99) DIV 100, value, NULL))"
-        return f"{low} + ({high} - {low}) * ((max({total}) - 1) * {percent} % 100 / 100D)"
+        parts = f"(({total} - 1) * {percent})"
+        low = f"min(IF({total} > 0 AND {up_to} > {parts} DIV {whole}, value, NULL))"
+        high = f"min(IF({total} > 0 AND {up_to} > ({parts} + {whole - 1}) DIV {whole}, value, NULL))"
+        return f"{low} + ({high} - {low}) * ((max({total}) - 1) * {percent} % {whole} / {whole}D)"
 
     return array_of(map(percentile, percents))
 
 
-def decile_edges(up_to: str, total: str) -> Column:
-    """An aggregate that gives the distinct deciles, rounded so that float noise cannot split tied values."""
-    deciles = F.array_compact(percentiles(DECILES, up_to, total))
-    return F.array_distinct(F.transform(deciles, lambda edge: F.round(edge, 9)))
+def bin_edges(up_to: str, total: str, n_bins: int = DECILES) -> Column:
+    """An aggregate: the distinct edges of equally full bins, rounded so that float noise cannot split tied values."""
+    edges = F.array_compact(percentiles(range(n_bins + 1), up_to, total, whole=n_bins))
+    return F.array_distinct(F.transform(edges, lambda edge: F.round(edge, 9)))
 
 
-def with_bin_no(values: DataFrame) -> DataFrame:
-    """Round ``value`` like the decile ``edges`` beside it, and add the position of its ``[low, high)`` bin.
+def with_bin_no(values: DataFrame, n_bins: int = DECILES) -> DataFrame:
+    """Round ``value`` like the ``edges`` beside it, and add the position of its ``[low, high)`` bin.
 
     The last bin includes its upper edge. Outside the edges ``bin_no`` is null.
     """
     passed = " + ".join(
-        f"IF({place} < size(edges) - 1 AND value >= get(edges, {place}), 1, 0)" for place in range(1, len(DECILES) - 1)
+        f"IF({place} < size(edges) - 1 AND value >= get(edges, {place}), 1, 0)" for place in range(1, n_bins)
     )
-    bin_no = F.expr(f"IF(value >= get(edges, 0) AND value <= try_element_at(edges, -1), {passed}, NULL)")
+    bin_no = F.expr(f"IF(value >= get(edges, 0) AND value <= try_element_at(edges, -1), {passed or 0}, NULL)")
     return values.withColumn("value", F.round("value", 9)).withColumn("bin_no", bin_no)

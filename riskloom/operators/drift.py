@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import summary_table, union_all
 from riskloom.functions.wide import array_of
-from riskloom.operators.distributions import DECILES, Tables, decile_edges, percentiles, value_counts, with_bin_no
+from riskloom.operators.distributions import DECILES, Tables, bin_edges, percentiles, value_counts, with_bin_no
 from riskloom.operators.lookup import sized
 from riskloom.operators.ordered import OrderedRows
 
@@ -18,9 +18,9 @@ SIGNIFICANCE = 0.05
 EMPTY_BIN_SHARE = 0.0001
 
 
-def bin_counts(weight: str = "1") -> Column:
+def bin_counts(weight: str = "1", n_bins: int = DECILES) -> Column:
     """An aggregate that gives the summed ``weight`` of each ``bin_no`` as an array."""
-    return array_of((f"sum(IF(bin_no = {place}, {weight}, 0))" for place in range(len(DECILES) - 1)), "BIGINT")
+    return array_of((f"sum(IF(bin_no = {place}, {weight}, 0))" for place in range(n_bins)), "BIGINT")
 
 
 def bins_in_use() -> Column:
@@ -74,13 +74,13 @@ class Comparison:
         self._counts = ordered.rows
         self._ranked = ordered.with_sums({"up_to_a": "a", "up_to_b": "b"}, {"n_a": "a", "n_b": "b"}).rows
 
-    def _outlines(self) -> DataFrame:
+    def _outlines(self, n_bins: int = DECILES) -> DataFrame:
         gap = F.abs(F.try_divide("up_to_a", "n_a") - F.try_divide("up_to_b", "n_b"))
         return self._ranked.groupBy("feature").agg(
             F.sum("a").alias("n_a"),
             F.sum("b").alias("n_b"),
             F.max(gap).alias("ks_stat"),
-            decile_edges("up_to_a", "n_a").alias("edges"),
+            bin_edges("up_to_a", "n_a", n_bins).alias("edges"),
         )
 
     def _for_every_feature(self, results: DataFrame) -> DataFrame:
@@ -90,18 +90,18 @@ class Comparison:
         """Per feature, the value counts ``n_a`` and ``n_b`` and the Kolmogorov-Smirnov distance ``ks_stat``."""
         return self._for_every_feature(self._outlines().drop("edges"))
 
-    def measures(self, open_ends: bool = False) -> DataFrame:
-        """``distances`` with ``n_bins`` and ``psi``.
+    def measures(self, open_ends: bool = False, n_bins: int = DECILES) -> DataFrame:
+        """``distances`` with ``psi`` over ``n_bins`` bins, or fewer where values tie.
 
         With ``open_ends``, current values beyond the baseline's range count in the outer bins.
         """
-        values = self._counts.join(F.broadcast(self._outlines()), "feature")
+        values = self._counts.join(F.broadcast(self._outlines(n_bins)), "feature")
         if open_ends:
             values = values.withColumn("value", _clipped(F.array_min("edges"), F.array_max("edges")))
         binned = (
-            with_bin_no(values)
+            with_bin_no(values, n_bins)
             .groupBy("feature", "n_a", "n_b", "ks_stat", "edges")
-            .agg(bin_counts("a").alias("bins_a"), bin_counts("b").alias("bins_b"))
+            .agg(bin_counts("a", n_bins).alias("bins_a"), bin_counts("b", n_bins).alias("bins_b"))
         )
         return self._for_every_feature(
             binned.select(
@@ -109,11 +109,11 @@ class Comparison:
             )
         )
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, n_bins: int = DECILES) -> DataFrame:
         """The features with enough values on both sides, tested, graded and ranked by PSI."""
         psi, p_value = F.col("psi"), F.col("p_value")
         return (
-            self.measures()
+            self.measures(n_bins=n_bins)
             .where(F.least("n_a", "n_b") >= MIN_VALUES)
             .withColumn("p_value", ks_p_value(F.col("ks_stat"), F.col("n_a"), F.col("n_b")))
             .select(
@@ -192,6 +192,6 @@ def baseline_bins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of ``(keys, value, n)`` counts: the decile ``edges``, their ``bins_a`` and the total ``n_a``."""
     ordered = OrderedRows.of(counts, keys, ["value"])
     ranked = ordered.with_sums({"up_to": "n"}, {"total": "n"}).rows
-    edges = ranked.groupBy(*keys).agg(decile_edges("up_to", "total").alias("edges"))
+    edges = ranked.groupBy(*keys).agg(bin_edges("up_to", "total").alias("edges"))
     binned = with_bin_no(ordered.rows.join(sized(edges), list(keys)))
     return binned.groupBy(*keys, "edges").agg(bin_counts("n").alias("bins_a"), F.sum("n").alias("n_a"))

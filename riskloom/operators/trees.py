@@ -5,16 +5,16 @@ and travels with the tasks; only the columns that it splits on are read.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.frames import Record
+from riskloom.frames import Record, summary_table
 from riskloom.functions.arrow import from_matrix, to_matrix
 from riskloom.functions.payments import DEFAULT_THRESHOLD, logistic
 from riskloom.functions.wide import NULL_NUMBER, array_of, as_double, name_array
@@ -95,6 +95,17 @@ def stored_model(model_trees: DataFrame, name: str) -> TreeModel:
     return found[0]
 
 
+def tree_table(spark: SparkSession, model: TreeModel) -> DataFrame:
+    """The model in the form that ``stored_models`` reads."""
+    rows = [(number, model.name, [node._asdict() for node in tree]) for number, tree in enumerate(model.trees, 1)]
+    return summary_table(
+        spark,
+        rows,
+        "tree_id bigint, model_name string, nodes array<struct<split_feature string, threshold double, yes_node int, "
+        "no_node int, missing_node int, leaf_value double, cover double>>",
+    )
+
+
 def split_features(models: Sequence[TreeModel]) -> list[str]:
     """The features that any of the models splits on."""
     return sorted({name for model in models for name in model.features})
@@ -122,6 +133,33 @@ def _leaf_values(tree: Tree, columns: Mapping[str, np.ndarray], position: int =
     return np.where(node.says_yes(columns[node.split_feature]), *branches)
 
 
+def with_row_covers(model: TreeModel, rows: DataFrame) -> TreeModel:
+    """The model with each node's ``cover`` set to the number of these rows that reach it."""
+    features, width = model.features, max(map(len, model.trees))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        covers = np.zeros((len(model.trees), width), np.int64)
+        for batch in batches:
+            columns = by_feature(batch["inputs"], features)
+            for tree, own in zip(model.trees, covers):
+                open_nodes = [(0, np.ones(len(batch), bool))]
+                while open_nodes:
+                    position, reaching = open_nodes.pop()
+                    own[position] += np.count_nonzero(reaching)
+                    if (node := tree[position]).split_feature:
+                        yes = node.says_yes(columns[node.split_feature])
+                        open_nodes += [(node.yes_node, reaching & yes), (node.no_node, reaching & ~yes)]
+        yield pa.record_batch({"place": np.arange(covers.size), "n": covers.ravel()})
+
+    counts = model_input(rows, features).select("inputs").mapInArrow(count, "place bigint, n bigint")
+    covers = dict(counts.groupBy("place").sum("n").collect())
+    counted = [
+        [node._replace(cover=float(covers[number * width + position])) for position, node in enumerate(tree)]
+        for number, tree in enumerate(model.trees)
+    ]
+    return replace(model, trees=counted)
+
+
 def with_margins(rows: DataFrame | FeatureMatrix, models: Sequence[TreeModel], staged: bool = False) -> DataFrame:
     """Add the ``margins`` array: each model's log-odds or, if ``staged``, its log-odds after every tree.
 

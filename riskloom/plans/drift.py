@@ -1,18 +1,24 @@
 """Jobs that measure how payments and model scores change over time, and what retraining that calls for."""
 
 from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.frames import Record, materialised, records, summary_table
 from riskloom.functions.draws import SEED
 from riskloom.functions.measures import clock_slot
 from riskloom.operators import policies
-from riskloom.operators.drift import Comparison
+from riskloom.operators.distributions import DECILES
+from riskloom.operators.drift import MIN_VALUES, Comparison, drift_level
+from riskloom.operators.explanations import importance
 from riskloom.operators.policies import PolicyLimits
 from riskloom.operators.sampling import EARLY_SHARE, in_early_period, with_fraud_wave
+from riskloom.operators.shapley import with_contributions
+from riskloom.operators.trees import TreeModel, stored_model
+from riskloom.plans.scoring import SERVED_MODEL
 from riskloom.schema import DAY_SECONDS, LABEL, MONITORED_FEATURES, numeric_features
 from riskloom.session import in_parallel
 from riskloom.sources.folders import Folder, output_folder
@@ -35,23 +41,72 @@ def _periods(transactions: DataFrame, early_share: float) -> tuple[DataFrame, Da
     return transactions.where(is_early), transactions.where(~is_early)
 
 
-def _history(spark: SparkSession, data_dir: str, early_share: float) -> Comparison:
-    return Comparison(*_periods(read_table(spark, data_dir, "train_transaction"), early_share), MONITORED_FEATURES)
+def _history(
+    spark: SparkSession, data_dir: str, early_share: float, features: Sequence[str] = MONITORED_FEATURES
+) -> Comparison:
+    return Comparison(*_periods(read_table(spark, data_dir, "train_transaction"), early_share), features)
 
 
 def feature_psi(
-    spark: SparkSession, data_dir: str, early_share: float = EARLY_SHARE, open_ends: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    early_share: float = EARLY_SHARE,
+    open_ends: bool = False,
+    features: Sequence[str] = MONITORED_FEATURES,
+    n_bins: int = DECILES,
 ) -> DataFrame:
     """Give the population stability index of each monitored feature, later payments against earlier ones.
 
     With ``open_ends``, later values beyond the earlier range count in the outer bins and not in none.
     """
-    return _history(spark, data_dir, early_share).measures(open_ends).drop("ks_stat")
+    return _history(spark, data_dir, early_share, features).measures(open_ends, n_bins).drop("ks_stat")
 
 
-def feature_drift(spark: SparkSession, data_dir: str, early_share: float = EARLY_SHARE) -> DataFrame:
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    early_share: float = EARLY_SHARE,
+    features: Sequence[str] = MONITORED_FEATURES,
+    n_bins: int = DECILES,
+) -> DataFrame:
     """Test each monitored feature for drift by PSI and Kolmogorov-Smirnov, and grade and rank the features."""
-    return _history(spark, data_dir, early_share).verdicts()
+    return _history(spark, data_dir, early_share, features).verdicts(n_bins)
+
+
+def drift_and_influence(
+    early: DataFrame, later: DataFrame, model: TreeModel, features: Sequence[str], n_bins: int = DECILES
+) -> DataFrame:
+    """Per feature, its PSI between two periods and its mean absolute contribution to the model in each."""
+    graded = F.when(F.least("n_a", "n_b") >= MIN_VALUES, drift_level(F.col("psi"))).alias("drift_level")
+    report = Comparison(early, later, features).measures(n_bins=n_bins).drop("ks_stat").select("*", graded)
+    for side, rows in zip("ab", (early, later)):
+        influence = importance(with_contributions(rows, [model]), [model])
+        influence = influence.select("feature", F.col("mean_abs_phi").alias(f"importance_{side}"))
+        report = report.join(influence, "feature", "left").fillna({f"importance_{side}": 0.0})
+    orders = {side: Window.orderBy(F.round(f"importance_{side}", 9).desc(), "feature") for side in "ab"}
+    return report.withColumns({f"rank_{side}": F.row_number().over(order) for side, order in orders.items()})
+
+
+def model_feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    features: Sequence[str] = (),
+    n_bins: int = 20,
+    early_share: float = EARLY_SHARE,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Check the features that a stored model splits on, or those named, for drift and for a shift in influence.
+
+    Writes the report as JSON.
+    """
+    model = stored_model(read_table(spark, models_dir or data_dir, "model_trees"), model_name)
+    periods = _periods(read_table(spark, data_dir, "train_transaction"), early_share)
+    report = materialised(drift_and_influence(*periods, model, features or model.features, n_bins))
+    document = {"model_name": model.name, "n_bins": n_bins, "features": records(report.orderBy("rank_b"))}
+    output_folder(spark, output_dir, "model-drift").write_json("model_drift_report.json", document)
+    return report
 
 
 def stress_drift(

@@ -6,19 +6,21 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.frames import Record, summary_table
+from riskloom.frames import Record, materialised, summary_table, union_all
 from riskloom.operators.quality import (
     QualityLimits,
     ValidationFailed,
     contract_violations,
     identity_coverage,
     profile_merged,
+    profile_table,
     validation_report,
 )
 from riskloom.schema import column_role
 from riskloom.session import in_parallel
+from riskloom.sources import uploads
 from riskloom.sources.folders import output_folder, read_document
-from riskloom.sources.tables import read_payments, read_table, table_file
+from riskloom.sources.tables import read_payments, read_table, read_upload_lines, table_file, typed_by_values
 
 DATASETS = ("train", "test")
 
@@ -84,12 +86,13 @@ def validate_merged_tables(
     """Run the quality gate on the training and test payments, and return one row per check.
 
     A JSON report per dataset is written whatever the outcome. With ``raise_on_fail`` an error then stops the
-    caller; warnings never do.
+    caller; warnings never do. The columns of a CSV table have the types that their values allow.
     """
     output = output_folder(spark, output_dir, "validation")
 
     def validate(dataset: str) -> Record:
-        report = validation_report(profile_merged(read_payments(spark, data_dir, dataset)), dataset == "train", limits)
+        profile = profile_merged(read_payments(spark, data_dir, dataset, infer_types=True))
+        report = validation_report(profile, dataset == "train", limits)
         output.write_json(f"{dataset}_validation.json", report)
         return report
 
@@ -106,6 +109,38 @@ def validate_merged_tables(
     return summary_table(spark, rows, schema)
 
 
+def validate_csv_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    transaction_files: str | None = None,
+    identity_files: str | None = None,
+    limits: QualityLimits = QualityLimits(),
+    raise_on_fail: bool = False,
+) -> DataFrame:
+    """Merge the latest delivered records while they are still text, and run the quality gate on what they hold.
+
+    The lines are those of ``upload_lines``, or of the CSV files in the data folder that ``transaction_files`` and
+    ``identity_files`` match. Returns one row per check, with the offending columns. A JSON report is written
+    whatever the outcome, and a value that is no number is a warning, never a crash.
+    """
+    patterns = {"transaction": transaction_files, "identity": identity_files}
+    files = [uploads.read_delivered_files(spark, f"{data_dir}/{own}", kind) for kind, own in patterns.items() if own]
+    checked = materialised(uploads.check_lines(union_all(files) if files else read_upload_lines(spark, data_dir)))
+    winners = uploads.latest_versions(uploads.versions(checked.where("verdict IN ('ok', 'bad_number')")))
+    report = validation_report(profile_table(typed_by_values(uploads.merged_texts(winners))), True, limits)
+    output_folder(spark, output_dir, "delivery-validation").write_json("delivery_validation.json", report)
+    if report["errors"] and raise_on_fail:
+        raise ValidationFailed(". ".join(report["errors"]))
+    offenders = {"missing_values": report["mostly_missing_columns"], "numeric_types": report["non_numeric_columns"]}
+    rows = [
+        {**check, "offenders": ",".join(offenders.get(check["check_name"], ())), "dataset_status": report["status"]}
+        for check in report["checks"]
+    ]
+    schema = "check_name string, observed double, outcome string, offenders string, dataset_status string"
+    return summary_table(spark, rows, schema)
+
+
 def check_schema_contract(
     spark: SparkSession,
     data_dir: str,
@@ -127,7 +162,7 @@ def check_schema_contract(
         {"table_name": name, "rule": rule, "subject": subject, "violations": count, "passed": count == 0}
         for name, rules in contract.items()
         if name not in absent
-        for rule, subject, count in contract_violations(read_table(spark, data_dir, name), rules)
+        for rule, subject, count in contract_violations(read_table(spark, data_dir, name, infer_types=True), rules)
     ]
     errors = ["{table_name} breaks {rule} for {subject}".format(**row) for row in findings if not row["passed"]]
     status = "FAIL" if errors else "PASS"

@@ -21,6 +21,7 @@ class EventLog(NamedTuple):
 
 UPLOADS = EventLog("upload_lines", "line_id", "delivered_at")
 REQUESTS = EventLog("score_requests", "request_id", "requested_at")
+OUTCOMES = EventLog("request_outcomes", "outcome_id", "confirmed_at")
 PREDICTIONS = EventLog("prediction_log", "prediction_id", "scored_at")
 CALLS = EventLog("access_log", "entry_id", "requested_at")
 SAMPLES = EventLog("metric_samples", None, "sampled_at")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.parsing import whole_number
+from riskloom.functions.parsing import decimal_number, whole_number
 from riskloom.functions.payments import is_labelled
-from riskloom.functions.wide import quoted
+from riskloom.functions.wide import array_of, quoted, text
 from riskloom.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA, canonical_name
 from riskloom.sources.folders import Folder, file_size
 
@@ -25,13 +25,13 @@ def table_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((file for file in (f"{name}.parquet", f"{name}.csv") if folder.has(file)), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with canonical column names."""
+def read_table(spark: SparkSession, data_dir: str, name: str, infer_types: bool = False) -> DataFrame:
+    """One input table, with canonical column names. ``infer_types`` concerns CSV; see ``read_csv``."""
     file = table_file(spark, data_dir, name)
     if file is None:
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
     if file.endswith(".csv"):
-        return read_csv(spark, f"{data_dir}/{file}")
+        return read_csv(spark, f"{data_dir}/{file}", infer_types)
     return with_canonical_names(spark.read.parquet(f"{data_dir}/{file}"))
 
 
@@ -67,11 +67,11 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     """A payment CSV with a header.
 
     Known columns get their declared types, and a value that does not fit fails the read. Other columns are
-    text. ``infer_types`` takes all types from the data instead, at the price of a second pass.
+    text. With ``infer_types`` the values decide instead, at the price of a second pass.
     """
     reader = spark.read.options(header=True, escape='"', nanValue="nan", mode="FAILFAST")
     if infer_types:
-        return with_canonical_names(reader.csv(path, inferSchema=True))
+        return typed_by_values(with_canonical_names(reader.csv(path)))
     names = [canonical_name(name) for name in reader.csv(path).columns]
     types = {name: _DECLARED_TYPES.get(name, T.StringType()) for name in names}
     # Exports often write an integer column with gaps as '12.0', which the CSV reader would reject.
@@ -81,6 +81,22 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     return rows.withColumns({name: _strict_whole_number(name, kind) for name, kind in integers.items()})
 
 
+def typed_by_values(texts: DataFrame) -> DataFrame:
+    """A table of texts with each declared number column as numbers, unless it holds a value that is none."""
+    declared = [name for name in texts.columns if isinstance(_DECLARED_TYPES.get(name), T.NumericType)]
+
+    def place_if_bad(field: Column, place: Column) -> Column:
+        return F.when(~field.isin("", "nan") & decimal_number(field).isNull(), place)
+
+    places = F.array_compact(F.transform(array_of(map(quoted, declared), "STRING"), place_if_bad))
+    numbers = set(declared) - {declared[place] for (place,) in texts.select(F.explode(places)).distinct().collect()}
+
+    def typed(name: str) -> str:
+        return f"try_cast({text(name)} AS {'DECIMAL(38, 0)' if name == ID else 'DOUBLE'}) AS {quoted(name)}"
+
+    return texts.selectExpr(*(typed(name) if name in numbers else quoted(name) for name in texts.columns))
+
+
 def _strict_whole_number(name: str, kind: str) -> Column:
     field = F.col(quoted(name))
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} must hold whole numbers, not "), field))
@@ -122,9 +138,10 @@ class Payments:
         return [self.transactions, matched]
 
 
-def read_payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
+def read_payments(spark: SparkSession, data_dir: str, dataset: str, infer_types: bool = False) -> Payments:
     """The ``train`` or ``test`` transactions with their identities."""
-    return Payments(*(read_table(spark, data_dir, f"{dataset}_{part}") for part in ("transaction", "identity")))
+    parts = (f"{dataset}_transaction", f"{dataset}_identity")
+    return Payments(*(read_table(spark, data_dir, part, infer_types) for part in parts))
 
 
 def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:

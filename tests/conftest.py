@@ -37,15 +37,21 @@ def spark():
     session.stop()
 
 
+def _tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
-    root = Path(os.environ["TEST_DATA_DIR"])
+    root = _tables_root()
     return str(root / (request.config.getoption("--tables") or ("odd" if (root / "odd").exists() else "sf0.01")))
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_tables_root() / "sf0.001")
 
 
 def _made_up_payments(n_rows: int, first_id: int, seed: int) -> tuple[pd.DataFrame, pd.DataFrame]:

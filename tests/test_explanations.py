@@ -12,6 +12,7 @@ from riskloom.operators import explanations
 from riskloom.operators.shapley import base_value, with_contributions
 from riskloom.operators.trees import Node, TreeModel, stored_model, with_score
 from riskloom.plans import explanations as jobs
+from riskloom.plans.drift import model_feature_drift
 from riskloom.plans.scoring import batch_score_stored_model
 from riskloom.sources.folders import Folder
 from riskloom.sources.sinks import Table
@@ -169,3 +170,31 @@ def test_the_report_uses_the_glossary_and_writes_its_files(spark, tiny_data_dir,
     assert sorted(example["isfraud"] for example in examples) == [0, 0, 1, 1]
     output = Folder(spark, str(tmp_path))
     assert [Table(output / name, "csv").read().count() for name in ("feature_importance", "waterfalls")] == [30, 4 * 15]
+
+
+def test_every_test_payment_gets_a_waterfall_that_ends_at_its_margin(spark, tiny_data_dir):
+    model = stored_model(read_table(spark, tiny_data_dir, "model_trees"), "boost_weighted")
+    payments = pd.read_parquet(f"{tiny_data_dir}/test_transaction.parquet").sort_values("transactionid")
+    margins = [sum(coalition_value(tree, row, row) for tree in model.trees) for row in payments.to_dict("records")]
+    lines = to_pandas(jobs.local_explanations(spark, tiny_data_dir)).sort_values(["transactionid", "line_no"])
+    assert lines["line_no"].tolist() == list(range(1, 16)) * len(payments)
+    np.testing.assert_allclose(lines.query("feature == '(other)'")["running_margin"], margins, atol=1e-9)
+    assert (np.diff(lines["phi"].abs().to_numpy().reshape(-1, 15)[:, :14]) < 1e-9).all()
+
+
+def test_drift_and_influence_of_a_model_s_features(spark, tiny_data_dir):
+    model = stored_model(read_table(spark, tiny_data_dir, "model_trees"), "boost_weighted")
+    explained = with_contributions(read_table(spark, tiny_data_dir, "train_transaction"), [model])
+    history = to_pandas(explained.orderBy("transactiondt", "transactionid").select(*model.features, "phis"))
+    early, later = history[: int(0.7 * len(history))], history[int(0.7 * len(history)) :]
+    report = to_pandas(model_feature_drift(spark, tiny_data_dir)).set_index("feature").loc[model.features]
+    for side, rows in zip("ab", (early, later)):
+        np.testing.assert_allclose(report[f"importance_{side}"], np.abs(np.stack(rows["phis"])).mean(axis=0))
+        assert report.sort_values(f"rank_{side}")[f"importance_{side}"].round(9).is_monotonic_decreasing
+    for name in report.query("n_bins > 0").index:
+        sides = [rows[name].dropna().astype(float) for rows in (early, later)]
+        edges = np.unique(np.percentile(sides[0], range(0, 101, 5)).round(9))
+        before, after = (np.histogram(values.round(9), edges)[0] / len(values) for values in sides)
+        before, after = (np.where(shares == 0, 0.0001, shares) for shares in (before, after))
+        assert report["psi"][name] == pytest.approx(((after - before) * np.log(after / before)).sum())
+    assert report["n_bins"].max() == 20

@@ -1,13 +1,15 @@
 """The quality gate, the schema contract and the command line that enforces them."""
 
 import json
+import os
 
 import pytest
 
 from riskloom import cli
 from riskloom.operators.quality import QualityLimits, profile_table, validation_report
 from riskloom.operators.training import FULL
-from riskloom.plans.quality import check_schema_contract
+from riskloom.plans.quality import check_schema_contract, validate_csv_deliveries, validate_merged_tables
+from riskloom.schema import IDENTITY_SCHEMA, TRANSACTION_SCHEMA
 from tests.support import NAN, frame, rows_of
 
 
@@ -39,6 +41,45 @@ def test_a_custom_contract_applies_and_an_absent_table_only_warns(spark, payment
     assert json.loads((tmp_path / "schema_report.json").read_text())["warnings"] == ["Table refunds is absent"]
 
 
+def test_a_word_in_a_csv_number_column_is_reported_and_stops_nothing(spark, tmp_path):
+    for dataset in ("train", "test"):
+        (tmp_path / f"{dataset}_transaction.csv").write_text(
+            "TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,dist1,dist2\n"
+            "1,0,5,-2,W,far,nan\n2,1,6,3,W,7,\n"
+        )
+        (tmp_path / f"{dataset}_identity.csv").write_text("TransactionID,id-01\n1,-5\nnone,0\n")
+    checks = validate_merged_tables(spark, str(tmp_path), str(tmp_path / "out"), QualityLimits(min_rows=2), True)
+    warnings = checks.where("dataset = 'train' AND outcome != 'PASS'")
+    expected = [("missing_values", 1), ("negative_amount", 1), ("numeric_types", 1)]
+    assert rows_of(warnings, "check_name", "observed") == expected
+    assert json.loads((tmp_path / "out/train_validation.json").read_text())["non_numeric_columns"] == ["dist1"]
+    rules = check_schema_contract(spark, str(tmp_path)).where("rule = 'numeric' AND subject LIKE 'dist_'")
+    assert rows_of(rules, "subject", "passed") == [("dist1", False), ("dist2", True)]
+
+
+def test_deliveries_are_judged_by_the_values_of_their_latest_records(spark, tmp_path):
+    def deliver_file(name: str, schema, day: int, *records: dict) -> None:
+        lines = [schema.names, *([str(record.get(field, 1)) for field in schema.names] for record in records)]
+        (tmp_path / name).write_text("".join(",".join(line) + "\n" for line in lines))
+        os.utime(tmp_path / name, (86_400 * day,) * 2)
+
+    first = [{"transactionid": 1, "c1": "many"}, {"transactionid": 2, "isfraud": "yes", "d2": '"12,50"', "v9": "x"}]
+    second = [{"transactionid": 1, "c2": "?"}, {"transactionid": 1, "isfraud": "1.0", "transactionamt": " -3e0 "}]
+    deliver_file("t2.csv", TRANSACTION_SCHEMA, 1, *first, {"transactionid": "x", "c3": "?"})
+    deliver_file("t1.csv", TRANSACTION_SCHEMA, 2, *second, {"transactionid": 3, "isfraud": 0, "transactionamt": "-inf"})
+    deliver_file("i1.csv", IDENTITY_SCHEMA, 1, {"transactionid": 3, "id_02": "nan", "id_12": ""}, {"transactionid": 9})
+    result = validate_csv_deliveries(spark, str(tmp_path), None, "t*.csv", "i*.csv")
+    assert {row[0]: row[1:4] for row in rows_of(result.where("dataset_status = 'FAIL'"))} == {
+        "min_rows": (3, "ERROR", ""),
+        "required_columns": (0, "PASS", ""),
+        "missing_values": (2, "WARNING", "id_02,id_12"),
+        "numeric_types": (2, "WARNING", "transactionamt,d2"),
+        "negative_amount": (1, "WARNING", ""),
+        "label_binary": (1, "ERROR", ""),
+        "fraud_rate": (0.5, "PASS", ""),
+    }
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_fails_on_errors_but_still_writes_the_report(payments_dir, tmp_path, capsys):
     assert cli.main(["validate_merged_tables", payments_dir, "--output-dir", str(tmp_path)]) == 1

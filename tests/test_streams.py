@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.schema import TRANSACTION_SCHEMA
-from riskloom.sources.sinks import Log
-from riskloom.streaming import alerts, predictions, requests, service, uploads
+from riskloom.sources.folders import Folder
+from riskloom.sources.sinks import Log, Upserts
+from riskloom.streaming import alerts, outcomes, predictions, requests, service, uploads
 from riskloom.streaming.runner import StreamOptions
-from tests.support import assert_matches_sql, at, deliver, frame, rows_of
+from tests.support import assert_matches_sql, at, deliver, frame, rows_of, to_pandas
 from tests.test_jobs_match_sql import STATEMENTS
 
 # Per stream: the log that it reads, and the table that it writes last in each micro-batch.
@@ -64,6 +65,35 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, data_dir, tmp_path,
     assert_matches_sql(run(), STATEMENTS[job], data_dir)
 
 
+def test_findings_count_before_or_after_their_request_and_across_a_crash(spark, data_dir, tmp_path, monkeypatch):
+    shutil.copy(f"{data_dir}/model_trees.parquet", tmp_path)
+    logs = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in ("score_requests", "request_outcomes")}
+    output = Folder(spark, str(tmp_path / "output"))
+
+    def deliver_share(low: float, high: float) -> None:
+        for seed, (name, log) in enumerate(logs.items()):
+            luck = np.random.default_rng(seed).random(len(log))
+            deliver(tmp_path, name, log.filter((luck >= low) & (luck < high)))
+
+    def crash(_):
+        raise OSError("made-up crash")
+
+    deliver_share(0, 0.5)
+    outcomes.stream_match_outcomes(spark, str(tmp_path), output.path)
+    deliver_share(0.4, 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(outcomes, "with_measures", crash)
+        outcomes.stream_match_outcomes(spark, str(tmp_path), output.path)
+    matches = outcomes.stream_match_outcomes(spark, str(tmp_path), output.path)
+    assert_matches_sql(matches, STATEMENTS[outcomes.stream_match_outcomes], data_dir)
+
+    tp, fp, fn, tn = to_pandas(matches)["verdict"].value_counts()[["tp", "fp", "fn", "tn"]]
+    health = Upserts(output / "health", ["model_name"]).read()
+    assert rows_of(health, "recall", "false_positive_rate") == [(tp / (tp + fn), fp / (fp + tn))]
+    labels = rows_of(matches.where("verdict != 'open'"), "request_id", "confirmed_label")
+    assert rows_of(Upserts(output / "confirmed", ["request_id"]).read(), "request_id", "isfraud") == labels
+
+
 CALLS = "entry_id bigint, requested_at timestamp, latency_s double"
 
 
