@@ -94,13 +94,16 @@ class Log(_Files):
         return next(batch for batch in count() if not self._partition(batch).exists())
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows as that batch, all at once or not at all. A batch that is already there stays as it is."""
-        if self._partition(batch).exists():
-            return
+        """Add the rows as that batch, all at once or not at all.
+
+        A batch that is already there stays as it is. Its rows are computed all the same, since a stream that repeats
+        a micro-batch saves its state only by running it.
+        """
         if batch == 0:
             self.folder.write_json(_SCHEMA, rows.schema.jsonValue())
         with self._drafted(rows) as draft:
-            draft.move_to(self._partition(batch))
+            if not self._partition(batch).exists():
+                draft.move_to(self._partition(batch))
 
     def numbered(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ahead of ``before``, each with its ``batch``."""
