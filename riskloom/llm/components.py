@@ -1,15 +1,12 @@
 """Connected components by repeated linking and shortcutting (Liu and Tarjan, 2019)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import materialised
-from riskloom.sources.folders import scratch_folder
+from riskloom.llm.scratch import Store
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     """``(id, component)`` for each id from which a smaller one can be reached: the smallest of them.
 
     ``links`` has two integer columns. In each pass a node keeps only the link to its smallest neighbour, moved up to
@@ -17,24 +14,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     halves, and no step gathers a component: a hub appears only in partial aggregates and in joins of stored tables,
     which Spark splits when they are skewed.
     """
-    spark, ends = links.sparkSession, links.columns
-    edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("parent"))
-    edges = materialised(edges.where("id > parent"))
-    with scratch_folder(spark, "components") as scratch:
-        for number in count():
-            # A written table has a measured size. Estimates would multiply from one checkpoint to the next.
-            path = (scratch / str(number)).path
-            forked = (F.min("parent") < F.max("parent")).alias("forked")
-            edges.groupBy("id").agg(F.min("parent").alias("best"), forked).write.parquet(path)
-            nodes = spark.read.schema("id bigint, best bigint, forked boolean").parquet(path)
-            above = nodes.select(F.col("id").alias("parent"), F.col("best").alias("above"))
-
-            deep = nodes.withColumnRenamed("best", "parent").join(above, "parent", "left_semi")
-            if nodes.where("forked").isEmpty() and deep.isEmpty():
-                return materialised(nodes.select("id", F.col("best").alias("component")))
-
-            one = F.when(F.col("parent") == F.col("best"), F.col("id")).otherwise(F.col("best"))
-            other = F.coalesce("above", "parent")
-            moved = edges.join(nodes, "id").join(above, "parent", "left")
-            moved = moved.select(F.greatest(one, other).alias("id"), F.least(one, other).alias("parent"))
-            edges = materialised(moved.where("id > parent"))
+    edges = store(_downwards(links, *links.columns))
+    while True:
+        forked = (F.min("parent") < F.max("parent")).alias("forked")
+        nodes = store(edges.groupBy("id").agg(F.min("parent").alias("best"), forked))
+        above = nodes.select(F.col("id").alias("parent"), F.col("best").alias("above"))
+        deep = nodes.withColumnRenamed("best", "parent").join(above, "parent", "left_semi")
+        if nodes.where("forked").isEmpty() and deep.isEmpty():
+            return nodes.select("id", F.col("best").alias("component"))
+
+        start = F.when(F.col("parent") == F.col("best"), F.col("id")).otherwise(F.col("best"))
+        moved = edges.join(nodes, "id").join(above, "parent", "left")
+        edges = store(_downwards(moved, start, F.coalesce("above", "parent")))
+
+
+def _downwards(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    """Links as ``(id, parent)``, from the larger end to the smaller, without loops."""
+    return rows.select(F.greatest(one, other).alias("id"), F.least(one, other).alias("parent")).where("id > parent")

@@ -11,6 +11,8 @@ long notice. Buckets are therefore never expanded into all their pairs, and neve
 So no link is lost that comparing all pairs of every bucket would find.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from riskloom.frames import materialised
 from riskloom.llm.columns import restored, set_aside, utf8
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.minhash import MinHash
+from riskloom.llm.scratch import Store, scratch_tables
 from riskloom.operators.lookup import sized
 
 DEFAULT_MINHASH = MinHash()
@@ -34,22 +37,8 @@ def near_duplicate_groups(
     count whole, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), utf8(text_col).alias("body"))
-    profiles = materialised(texts.select("id", minhash.profile("body").alias("set")).select("id", "set.*"))
-    linkable = profiles.where("id IS NOT NULL AND size > 0")
-    repeated = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    repeated = materialised(repeated.where("original < last").drop("last"))
-    linkable = linkable.join(repeated, "digest", "left")
-    is_copy = F.coalesce(F.col("id") > F.col("original"), F.lit(False))
-
-    members = _bucket_members(linkable.where(~is_copy))
-    candidates = texts.join(sized(members.select("id").distinct()), "id", "left_semi")
-    candidates = materialised(candidates.distinct())
-    links = _confirmed(members.where("id != leader").select("id", "leader"), candidates, minhash)
-    groups = smallest_reachable(links.union(linkable.where(is_copy).select("id", "original")))
-
-    unsettled = _pairs_across_groups(candidates.join(_in_open_buckets(members, groups), "id"), minhash)
-    merges = smallest_reachable(_confirmed(unsettled, candidates, minhash).select("group", "other_group"))
-    rows = _with_group(_with_group(profiles.select("id", "size"), "id", groups, "group"), "group", merges, "final")
+    with scratch_tables(docs.sparkSession, "near-duplicates") as store:
+        rows = materialised(_Search(minhash, store).groups(texts))
     return rows.select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
@@ -70,68 +59,97 @@ def drop_near_duplicates(
     return restored(rows.join(special, "id", "left_anti").unionByName(once), docs, {})
 
 
-def _bucket_members(profiles: DataFrame) -> DataFrame:
-    """``(band, id, leader)`` for the buckets of two or more.
+@dataclass(frozen=True)
+class _Search:
+    """The steps from texts to groups.
 
-    The leader is the member with the most bucket mates over all its bands. Among variants of one text that is the
-    one closest to the original, and it leads in most bands, so each variant has few distinct leaders to meet.
+    Aggregates are stored before they are joined back, because only then does Spark split a hot key of the join.
     """
-    members = profiles.select("id", F.explode("bands").alias("band"))
-    shared = materialised(members.groupBy("band").count().where("count > 1"))
-    members = members.join(shared, "band").withColumn("mates", F.sum("count").over(Window.partitionBy("id")))
-    members = materialised(members.drop("count").distinct())
-    leader = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("leader")
-    return materialised(members.join(materialised(members.groupBy("band").agg(leader)), "band").drop("mates"))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct rows of ``pairs`` whose first two columns name near copies.
 
-    The second may be a hub. It is joined last, when the rows carry a text, so Spark sees their weight and splits them.
-    """
-    one, other = pairs.columns[:2]
-    both = pairs.distinct().join(texts.toDF(one, "one_text"), one).join(texts.toDF(other, "other_text"), other)
-    return both.where(minhash.are_near_copies("one_text", "other_text")).select(pairs.columns)
+    minhash: MinHash
+    store: Store
+
+    def groups(self, texts: DataFrame) -> DataFrame:
+        """``(id, size, final)`` for each row of ``(id, body)``: the size of its set, and its group."""
+        store = self.store
+        profiles = store(texts.select("id", self.minhash.profile("body").alias("set")).select("id", "set.*"))
+        linkable = profiles.where("id IS NOT NULL AND size > 0")
+        repeated = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+        linkable = linkable.join(store(repeated.where("original < last").drop("last")), "digest", "left")
+        is_copy = F.coalesce(F.col("id") > F.col("original"), F.lit(False))
+
+        members = self._bucket_members(linkable.where(~is_copy))
+        candidates = store(texts.join(sized(members.select("id").distinct()), "id", "left_semi").distinct())
+        links = self._confirmed(members.where("id != leader").select("id", "leader"), candidates)
+        groups = smallest_reachable(links.union(linkable.where(is_copy).select("id", "original")), store)
+
+        unsettled = self._pairs_across_groups(candidates.join(self._in_open_buckets(members, groups), "id"))
+        merges = smallest_reachable(self._confirmed(unsettled, candidates).select("group", "other_group"), store)
+        rows = _with_group(profiles.select("id", "size"), "id", groups, "group")
+        return _with_group(rows, "group", merges, "final").drop("group")
+
+    def _bucket_members(self, profiles: DataFrame) -> DataFrame:
+        """``(band, id, leader)`` for the buckets of two or more.
+
+        The leader is the member with the most bucket mates over all its bands. Among variants of one text that is the
+        one closest to the original, and it leads in most bands, so each variant has few distinct leaders to meet.
+        """
+        members = profiles.select("id", F.explode("bands").alias("band"))
+        shared = self.store(members.groupBy("band").count().where("count > 1"))
+        members = members.join(shared, "band").distinct()
+        members = self.store(members.select("band", "id", F.sum("count").over(Window.partitionBy("id")).alias("mates")))
+        leader = F.min_by("id", F.struct(-F.col("mates"), "id")).alias("leader")
+        return self.store(members.join(self.store(members.groupBy("band").agg(leader)), "band").drop("mates"))
+
+    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The distinct rows of ``pairs`` whose first two columns name near copies.
+
+        The second may be a hub. It is joined last, when the rows carry a text, so that Spark sees their weight.
+        """
+        one, other = pairs.columns[:2]
+        both = pairs.distinct().join(texts.toDF(one, "one_text"), one).join(texts.toDF(other, "other_text"), other)
+        return both.where(self.minhash.are_near_copies("one_text", "other_text")).select(pairs.columns)
+
+    def _in_open_buckets(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """``(id, group)`` for the documents that share a bucket with one of another group and have not met it."""
+        followers = self.store(_with_group(members.where("id != leader").drop("leader"), "id", groups, "group"))
+        open_buckets = self._in_several_groups(followers, "band")
+        return followers.join(open_buckets, "band", "left_semi").select("id", "group").distinct()
+
+    def _in_several_groups(self, rows: DataFrame, key: str) -> DataFrame:
+        """The values of ``key`` that occur in more than one group, with their ``count`` of rows."""
+        counted = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("several"))
+        return self.store(counted.where("several").drop("several"))
+
+    def _pairs_across_groups(self, texts: DataFrame) -> DataFrame:
+        """``(other, id, group, other_group)`` for all texts of different groups that may be near copies."""
+        rare, could_be_near = self._rare_shingles(texts), self.minhash.could_be_near
+        holders = rare.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        largest = F.max_by("group", F.struct("count", "group")).alias("largest")
+        shingles = self.store(holders.groupBy("shingle").agg(largest, F.min("size").alias("smallest")))
+
+        # Only holders outside a shingle's largest group look for partners, so that group never meets itself.
+        hopeful = could_be_near(F.col("most"), F.col("size") + F.col("smallest"))
+        seekers = self.store(rare.join(shingles, "shingle").where((F.col("group") != F.col("largest")) & hopeful))
+        partners = rare.toDF("shingle", "other", "other_group", "other_size", "other_most")
+        able = could_be_near(F.least("most", "other_most"), F.col("size") + F.col("other_size"))
+        pairs = seekers.join(partners, "shingle").where((F.col("group") != F.col("other_group")) & able)
+        return pairs.select("other", "id", "group", "other_group")
+
+    def _rare_shingles(self, texts: DataFrame) -> DataFrame:
+        """``(shingle, id, group, size, most)`` wherever it can be the rarest shingle that a text shares with a partner.
+
+        The two then share at ``most`` this shingle and the text's more frequent ones. That is too few for nearly every
+        shingle of nearly every text.
+        """
+        version, members = F.xxhash64("body").alias("version"), self.minhash.shingles("body").alias("members")
+        sets = self.store(texts.select("id", "group", version, members).withColumn("size", F.size("members")))
+        held = sets.withColumn("shingle", F.explode("members")).drop("members")
+        most = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle"))
+        held = held.join(self._in_several_groups(held, "shingle"), "shingle").withColumn("most", most.cast("bigint"))
+        rare = held.where(self.minhash.could_be_near(F.col("most"), F.col("size") + F.col("most")))
+        return self.store(rare.select("shingle", "id", "group", "size", "most"))
 
 
 def _with_group(rows: DataFrame, id_col: str, groups: DataFrame, name: str) -> DataFrame:
     return rows.join(groups.toDF(id_col, name), id_col, "left").withColumn(name, F.coalesce(name, id_col))
-
-
-def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(id, group)`` for the documents that share a bucket with one of another group and have not met it."""
-    followers = materialised(_with_group(members.where("id != leader").drop("leader"), "id", groups, "group"))
-    return followers.join(_in_several_groups(followers, "band"), "band", "left_semi").select("id", "group").distinct()
-
-
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one group, with their ``count`` of rows."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("several"))
-    return materialised(counted.where("several").drop("several"))
-
-
-def _pairs_across_groups(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(other, id, group, other_group)`` for all texts of different groups that may be near copies.
-
-    A pair meets under the rarest shingle that it has in common. Each text can then share at ``most`` that shingle
-    and its more frequent ones. For nearly every shingle of nearly every text this is too few.
-    """
-    version, members = F.xxhash64("body").alias("version"), minhash.shingles("body").alias("members")
-    sets = materialised(texts.select("id", "group", version, members))
-    held = sets.select("id", "group", "version", F.size("members").alias("size"), F.explode("members").alias("shingle"))
-    most = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle")).cast("bigint")
-    held = held.join(_in_several_groups(held, "shingle"), "shingle").withColumn("most", most)
-    rare = held.where(minhash.could_be_near(F.col("most"), F.col("size") + F.col("most")))
-    rare = materialised(rare.select("shingle", "id", "group", "size", "most"))
-
-    # Only holders outside a shingle's largest group look for partners, so that group never meets itself.
-    holders = rare.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    largest, smallest = F.max_by("group", F.struct("count", "group")).alias("largest"), F.min("size").alias("smallest")
-    seekers = rare.join(materialised(holders.groupBy("shingle").agg(largest, smallest)), "shingle")
-    hopeful = minhash.could_be_near(F.col("most"), F.col("size") + F.col("smallest"))
-    seekers = materialised(seekers.where((F.col("group") != F.col("largest")) & hopeful))
-
-    partners = rare.toDF("shingle", "other", "other_group", "other_size", "other_most")
-    able = minhash.could_be_near(F.least("most", "other_most"), F.col("size") + F.col("other_size"))
-    pairs = seekers.join(partners, "shingle").where((F.col("group") != F.col("other_group")) & able)
-    return pairs.select("other", "id", "group", "other_group")

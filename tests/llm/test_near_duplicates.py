@@ -10,6 +10,7 @@ from riskloom.llm import jobs, jobs_sql
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.minhash import MinHash
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from riskloom.llm.scratch import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, words_of
 from tests.support import assert_matches_sql, frame, rows_of
 
@@ -60,7 +61,8 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 260)), (300, 300), (401, 400), (400, 401)]
     labels = components({node for link in links for node in link}, links)
     expected = sorted((node, label) for node, label in labels.items() if label < node)
-    assert rows_of(smallest_reachable(frame(spark, "a bigint, b bigint", links))) == expected
+    with scratch_tables(spark, "components") as store:
+        assert rows_of(smallest_reachable(frame(spark, "a bigint, b bigint", links), store)) == expected
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
