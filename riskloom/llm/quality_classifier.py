@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.boosting import sigmoid
 from riskloom.llm.columns import restored, set_aside
-from riskloom.llm.statistics import FEATURES, feature_sample, features, text_counts
+from riskloom.llm.statistics import FEATURES, bounded_sample, example_matrix, features, text_counts
 
 _STEPS = 300
 _STEP_SIZE = 0.1
@@ -46,13 +46,16 @@ class QualityClassifier:
 
 
 def fit_quality_classifier(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 50_000) -> QualityClassifier:
-    """Minimise the non-negative risk on two tables with a ``features`` array. Each is read twice, so store them.
+    """Minimise the non-negative risk on two stored tables of ``id`` and ``features`` array.
 
     The weights are fitted on at most ``max_rows`` of each table, drawn by hash. The prior is estimated from all
     their rows. If either table is empty nothing can be learnt, and every text scores 0.5.
     """
-    trusted, unlabelled = (rows.select("features").dropna() for rows in (trusted, unlabelled))
-    good, mixed = (feature_sample(rows, max_rows, seed) for seed, rows in enumerate((trusted, unlabelled)))
+    trusted, unlabelled = (rows.select("id", "features").dropna(subset="features") for rows in (trusted, unlabelled))
+    good, mixed = (
+        example_matrix(bounded_sample(rows, max_rows, purpose).select("features"), len(FEATURES))
+        for purpose, rows in (("trusted", trusted), ("unlabelled", unlabelled))
+    )
     if not len(good) or not len(mixed):
         return QualityClassifier((0.0,) * len(FEATURES), 0.0, 0.5)
 

@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.frames import materialised
 from riskloom.functions.arrow import to_matrix
 from riskloom.llm.boosting import FlatTrees, fit_monotonic_trees
 from riskloom.llm.columns import restored, set_aside
-from riskloom.llm.statistics import COUNTS, FEATURES, feature_sample, features, text_counts
+from riskloom.llm.statistics import COUNTS, FEATURES, bounded_sample, example_matrix, features, text_counts
+from riskloom.operators.lookup import sized
 
 # More of these can never count in a text's favour (-1), or never against it (1).
 DIRECTIONS = {"symbols": -1, "capitals": -1, "exclamations": -1, "repeat_words": -1, "dup_lines": -1, "stop_words": 1}
@@ -70,8 +72,11 @@ def fit_quality_rules(
     """
     valid = labels.where(F.col(label_col).isin(0, 1))
     valid = valid.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
-    described = docs.select(F.col(id_col).alias("id"), text_counts(text_col).alias("counts"))
-    examples = described.join(valid, "id").select(F.array_append(features(F.col("counts")), F.col("label")).alias("x"))
-    sample = feature_sample(examples, max_rows).reshape(-1, len(FEATURES) + 1)
+    texts = docs.select(id_col, text_col).toDF("id", "text")
+    drawn = sized(bounded_sample(materialised(valid.join(texts, "id", "left_semi")), max_rows, "quality rules"))
+    described = texts.join(drawn, "id").select("id", "label", text_counts("text").alias("counts")).distinct()
+    examples = bounded_sample(materialised(described), max_rows, "repeated ids")
+    labelled_features = F.array_append(features(F.col("counts")), F.col("label"))
+    sample = example_matrix(examples.select(labelled_features), len(FEATURES) + 1)
     constraints = [int(np.sign(directions.get(name, 0))) for name in FEATURES]
     return QualityRules(fit_monotonic_trees(sample[:, :-1], sample[:, -1], constraints, n_trees, depth, rate))

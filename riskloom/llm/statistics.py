@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrow import to_matrix
-from riskloom.functions.draws import SEED
+from riskloom.functions.draws import random_rank, uniform
 from riskloom.llm.columns import per_text
 from riskloom.llm.ragged import coded, flat_bytes, offsets_of, owners, row_sums, split_words, struct_array
 from riskloom.llm.stop_words import STOP_WORDS
@@ -58,13 +58,19 @@ def features(counts: Column) -> Column:
     return F.array(F.log1p(counts["n_words"]), *shares)
 
 
-def feature_sample(rows: DataFrame, max_rows: int, seed: int = SEED) -> np.ndarray:
-    """At most ``max_rows`` of a table whose one column holds arrays of numbers, as a matrix for fitting a model.
+def bounded_sample(rows: DataFrame, max_rows: int, purpose: str) -> DataFrame:
+    """At most ``max_rows`` of a stored table, to fit a model on. A hash of ``id`` draws them, alike on any cluster.
 
-    Rows are drawn and ordered by a hash of their values, so the sample is the same on any cluster.
+    A first cut leaves about twice that many, so what the tasks hand on does not grow with their number.
     """
-    (column,) = rows.columns
-    return to_matrix(rows.orderBy(F.xxhash64(F.lit(seed), column), column).limit(max_rows).toArrow()[column])
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(uniform("id", purpose) < share).orderBy(random_rank("id", purpose), *rows.columns).limit(max_rows)
+
+
+def example_matrix(examples: DataFrame, width: int) -> np.ndarray:
+    """The one array column of a bounded sample as a matrix, sorted so that a fit does not depend on row order."""
+    matrix = to_matrix(examples.toArrow().column(0)).reshape(-1, width)
+    return matrix[np.lexsort(matrix.T)]
 
 
 def _count(texts: pa.Array, stop_words: pa.Array) -> pa.Array:
