@@ -22,7 +22,11 @@ def sized(summary: DataFrame) -> DataFrame:
     It is broadcast if its rows measure at most ``SUMMARY_BYTES``. Otherwise it joins as a plain scan, which lets
     Spark split a skewed partition of the other side; straight out of an aggregate it could not.
     """
-    stored = materialised(summary)
+    return broadcast_if_small(materialised(summary))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """``sized`` for a table that is stored already."""
     return F.broadcast(stored) if measured_bytes(stored) <= SUMMARY_BYTES else stored
 
 
