@@ -15,6 +15,7 @@ Hashes only route bytes. What is removed is decided by comparing the bytes thems
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,8 @@ CROWDED_RUNS = 4096
 _ROW_BYTES = 64
 _WINDOWS_AT_ONCE = 64 * 1024
 _RUN_BYTES_AT_ONCE = 4 * 1024 * 1024
+# Runs are short scraps of text. Spark's shuffle codec finds few repeats in them, but entropy coding shrinks them.
+_CODEC = "zstd"
 _LAST_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "to int, sender int, fingerprint array<int>, n_runs array<int>"
@@ -167,7 +170,8 @@ class _Search:
         notes = parcels.filter(parcels["copy_of"].is_valid()).drop_columns(["fingerprint", "doc", "content"])
         runs = parcels.filter(parcels["copy_of"].is_null())
         senders, starts, counts, fingerprints, docs = _unpacked(runs, "start", "n_windows", "fingerprint", "doc")
-        contents = binary_array(flat_bytes(runs["content"])[0], offsets_of(counts + self.length - 1))
+        packed = pa.CompressedInputStream(pa.BufferReader(flat_bytes(runs["content"])[0]), _CODEC)
+        contents = binary_array(np.frombuffer(packed.read(), np.uint8), offsets_of(counts + self.length - 1))
 
         order = np.argsort(fingerprints)
         groups = np.append(np.flatnonzero(changes(fingerprints[order])), len(order))
@@ -293,7 +297,8 @@ def _packed(sender: int, receivers: np.ndarray, content: pa.Array | None = None,
     columns |= {name: list_array(values.astype(kinds.get(name, np.int32)), offsets) for name, values in items.items()}
     if content is not None:
         data, byte_offsets = flat_bytes(content)
-        columns["content"] = binary_array(data, byte_offsets[offsets])
+        codec, parts = pa.Codec(_CODEC), pairwise(byte_offsets[offsets])
+        columns["content"] = pa.array([codec.compress(data[a:b], asbytes=True) for a, b in parts], pa.binary())
     return pa.table(columns)
 
 
