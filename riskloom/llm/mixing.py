@@ -6,7 +6,7 @@ among the output shards, at each node by a multivariate hypergeometric draw, jus
 (Gustedt, 2008). Each shard takes its own range of every source's permuted blocks and shuffles what it got.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import materialised
 from riskloom.functions.draws import SEED
-from riskloom.llm.columns import quotient, restored, set_aside
+from riskloom.llm.columns import quotient, restored, set_aside, shuffle_partitions
 from riskloom.llm.permutation import permuted, with_slice, with_totals_before
 from riskloom.operators.lookup import sized
 
 # Beyond this many standard deviations a hypergeometric tail is less likely than a double can tell.
 _TAIL_DEVIATIONS = 9
-_LEVELS_PER_TASK = 8
+_LEVELS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -137,21 +137,23 @@ def deal_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     whole = F.struct("source", "quota", F.lit(0).cast("bigint").alias("first"), F.col("quota").alias("count"))
     nodes = sources.agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
     nodes = nodes.select(F.lit(0).cast("bigint").alias("shard"), F.lit(n_shards).cast("bigint").alias("width"), "*")
+    split = _splitter(recipe.seed)
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = _children(nodes, recipe.seed)
+        nodes = split(nodes)
         if level % _LEVELS_PER_TASK == 0:
-            nodes = nodes.repartition("shard")
+            # Nodes are small but much work lies below them, so their tasks are counted rather than sized by bytes.
+            nodes = nodes.repartition(min(2**level, shuffle_partitions(nodes)), "shard")
     draws = nodes.select("shard", F.inline("ranges"))
     draws = draws.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(recipe.seed), "source"))
     return draws.select("source", block.alias("block"), F.col("shard").cast("int"))
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    """Split each node in two. Source by source, the left half draws from what it still needs and what is left."""
+def _splitter(seed: int) -> Callable[[DataFrame], DataFrame]:
+    """The step from nodes to their halves. Source by source, the left half draws what it needs from what is left."""
     total = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda so_far, part: so_far + part["count"])
-    nodes = nodes.withColumns({"total": total, "half": quotient(F.col("width"), 2)})
-    total, half, width = F.col("total"), F.col("half"), F.col("width")
+    width = F.col("width")
+    half = quotient(width, 2)
 
     def state(pool: Column, needed: Column, taken: Column) -> Column:
         return F.struct(pool.alias("pool"), needed.alias("needed"), taken.alias("taken"))
@@ -171,12 +173,12 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     needed = quotient(total, width) * half + F.least(total % width, half)
     start = state(total, needed, F.array().cast("array<bigint>"))
-    nodes = nodes.withColumn("left", F.aggregate("ranges", start, draw_source)["taken"])
+    taken = F.aggregate("ranges", start, draw_source)["taken"]
     left = child(F.col("shard"), half, lambda part, n: part["first"], lambda part, n: n)
     right = child(
         F.col("shard") + half, width - half, lambda part, n: part["first"] + n, lambda part, n: part["count"] - n
     )
-    return nodes.select(F.inline(F.array(left, right))).where("width > 0")
+    return lambda nodes: nodes.withColumn("left", taken).select(F.inline(F.array(left, right))).where("width > 0")
 
 
 def hypergeometric(pool: Column, marked: Column, draws: Column, key: Column) -> Column:
