@@ -9,6 +9,7 @@ import pkgutil
 import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,20 +21,30 @@ from riskloom.operators.training import MissingClass
 from riskloom.plans.workflow import StepFailed
 from riskloom.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # From a scheduler, a failed check ends a job with an error.
 UNATTENDED_DEFAULTS = {"raise_on_fail": True}
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that need nothing but ``(spark, data_dir)``."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that need nothing but ``(spark, data_dir)`` and return a DataFrame."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [own.name for own in signature.parameters.values() if own.default is own.empty]
+        is_job = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+        if is_job and function.__module__ == module.__name__ and name[0] != "_":
+            jobs[name] = function
+    return jobs
+
+
+def available_jobs() -> Jobs:
+    """The batch and streaming jobs by name."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if function.__module__ == entry.name and name[0] != "_" and required == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
 
 
@@ -53,13 +64,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job. A parameter that is a group of settings gives one option for each of them."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Run a card-fraud job on Spark.")
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in (jobs or available_jobs()).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n\n")[0], description=description)
+        headline = description.partition("\n\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="a new folder for the result as Parquet; by default it is shown")
@@ -83,9 +95,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {name: value(name, default) for name, default in _defaults(options.job).items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run one job and return the exit code."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     try:
         result = options.job(build_session(), options.data_dir, **job_arguments(options))
     except (ValidationFailed, StepFailed, MissingClass, NoRelease, FileNotFoundError) as error:
