@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.scratch import Store
+from riskloom.operators.lookup import broadcast_if_small
 
 
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
@@ -12,12 +13,12 @@ def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     ``links`` has two integer columns. In each pass a node keeps only the link to its smallest neighbour, moved up to
     that neighbour's own smallest, and hands its other links up as well. The links never grow in number, a chain
     halves, and no step gathers a component: a hub appears only in partial aggregates and in joins of stored tables,
-    which Spark splits when they are skewed.
+    which are broadcast if they measure small and which Spark otherwise splits when they are skewed.
     """
     edges = store(_downwards(links, *links.columns))
     while True:
         forked = (F.min("parent") < F.max("parent")).alias("forked")
-        nodes = store(edges.groupBy("id").agg(F.min("parent").alias("best"), forked))
+        nodes = broadcast_if_small(store(edges.groupBy("id").agg(F.min("parent").alias("best"), forked)))
         above = nodes.select(F.col("id").alias("parent"), F.col("best").alias("above"))
         deep = nodes.withColumnRenamed("best", "parent").join(above, "parent", "left_semi")
         if nodes.where("forked").isEmpty() and deep.isEmpty():

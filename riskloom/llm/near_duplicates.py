@@ -21,7 +21,7 @@ from riskloom.llm.columns import restored, set_aside, utf8
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.minhash import MinHash
 from riskloom.llm.scratch import Store, scratch_tables
-from riskloom.operators.lookup import sized
+from riskloom.operators.lookup import broadcast_if_small, sized
 
 DEFAULT_MINHASH = MinHash()
 
@@ -75,11 +75,11 @@ class _Search:
         profiles = store(texts.select("id", self.minhash.profile("body").alias("set")).select("id", "set.*"))
         linkable = profiles.where("id IS NOT NULL AND size > 0")
         repeated = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-        linkable = linkable.join(store(repeated.where("original < last").drop("last")), "digest", "left")
+        linkable = linkable.join(self._summary(repeated.where("original < last").drop("last")), "digest", "left")
         is_copy = F.coalesce(F.col("id") > F.col("original"), F.lit(False))
 
         members = self._bucket_members(linkable.where(~is_copy))
-        candidates = store(texts.join(sized(members.select("id").distinct()), "id", "left_semi").distinct())
+        candidates = store(texts.join(self._summary(members.select("id").distinct()), "id", "left_semi").distinct())
         links = self._confirmed(members.where("id != leader").select("id", "leader"), candidates)
         groups = smallest_reachable(links.union(linkable.where(is_copy).select("id", "original")), store)
 
@@ -88,6 +88,10 @@ class _Search:
         rows = _with_group(profiles.select("id", "size"), "id", groups, "group")
         return _with_group(rows, "group", merges, "final").drop("group")
 
+    def _summary(self, rows: DataFrame) -> DataFrame:
+        """Rows that are mostly far fewer than the documents, stored and ready to be joined."""
+        return broadcast_if_small(self.store(rows))
+
     def _bucket_members(self, profiles: DataFrame) -> DataFrame:
         """``(band, id, leader)`` for the buckets of two or more.
 
@@ -113,8 +117,8 @@ class _Search:
     def _in_open_buckets(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """``(id, group)`` for the documents that share a bucket with one of another group and have not met it."""
         followers = self.store(_with_group(members.where("id != leader").drop("leader"), "id", groups, "group"))
-        open_buckets = self._in_several_groups(followers, "band")
-        return followers.join(open_buckets, "band", "left_semi").select("id", "group").distinct()
+        open_buckets = broadcast_if_small(self._in_several_groups(followers, "band"))
+        return self._summary(followers.join(open_buckets, "band", "left_semi").select("id", "group").distinct())
 
     def _in_several_groups(self, rows: DataFrame, key: str) -> DataFrame:
         """The values of ``key`` that occur in more than one group, with their ``count`` of rows."""
@@ -126,7 +130,7 @@ class _Search:
         rare, could_be_near = self._rare_shingles(texts), self.minhash.could_be_near
         holders = rare.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
         largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-        shingles = self.store(holders.groupBy("shingle").agg(largest, F.min("size").alias("smallest")))
+        shingles = self._summary(holders.groupBy("shingle").agg(largest, F.min("size").alias("smallest")))
 
         # Only holders outside a shingle's largest group look for partners, so that group never meets itself.
         hopeful = could_be_near(F.col("most"), F.col("size") + F.col("smallest"))
