@@ -3,135 +3,183 @@
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import cache
+from itertools import count, pairwise
 
 import numpy as np
 
-from riskloom.llm.ragged import offsets_of, owners
+from riskloom.llm.ragged import offsets_of, ranges
 
-UNREACHABLE = 2**60
+_UNREACHABLE = 2**53
+# A cost carries the size of its last piece in its low bits, so that one minimum finds both.
+_SIZE_BITS = 8
+_FEW_WORDS = 8
 
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """The pieces of a vocabulary by their bytes.
+    """The prefixes of a vocabulary's pieces, shortest first, with the empty one as node 0.
 
-    ``steps`` holds the sorted keys ``256 * node + byte``, and the step at place ``i`` leads to node ``i + 1``.
-    ``piece_at[node]`` is the piece that ends there, or -1. ``byte_pieces`` spell characters that are no piece.
-    ``costs`` are the pieces' negated log-probabilities as integers, so that sums and ties are exact.
+    A node has a ``parent``, a last ``byte``, a ``depth``, and the ``piece`` that it spells or -1. ``byte_pieces`` spell
+    characters that are no piece. ``costs`` are negated log-probabilities as integers, so sums and ties are exact.
     """
 
-    steps: np.ndarray
-    piece_at: np.ndarray
-    byte_pieces: np.ndarray
+    parent: np.ndarray
+    byte: np.ndarray
+    depth: np.ndarray
+    piece: np.ndarray
+    byte_pieces: Sequence[int]
     costs: np.ndarray
 
     @classmethod
     def build(cls, pieces: dict[bytes, int], byte_pieces: Sequence[int], costs: np.ndarray) -> "PieceTrie":
-        prefixes = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
-        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda text: (len(text), text)))}
-        steps = [256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]
-        piece_at = [pieces.get(prefix, -1) for prefix in nodes]
-        return cls(np.array(steps), np.array(piece_at, np.int32), np.array(byte_pieces), np.append(costs, UNREACHABLE))
-
-    def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For sizes 1, 2 and so on: where pieces of that size start without passing ``limits``, and which."""
-        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
-        for size in count(1):
-            keys = 256 * nodes + data[starts + size - 1]
-            found = np.searchsorted(self.steps, keys)
-            known = self.steps.take(found, mode="clip") == keys
-            starts, nodes = starts[known], found[known] + 1
-            pieces = self.piece_at[nodes]
-            yield starts[pieces >= 0], pieces[pieces >= 0]
-            goes_on = starts + size < limits[starts]
-            if not goes_on.any():
-                return
-            starts, nodes = starts[goes_on], nodes[goes_on]
+        """The trie of a mapping from spellings to piece ids."""
+        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)}, key=len)
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+        facts = [(nodes[text[:-1]], text[-1] if text else 0, len(text), pieces.get(text, -1)) for text in prefixes]
+        return cls(*np.array(facts, np.int32).T, byte_pieces, costs)
+
+
+class PieceMatcher:
+    """The Aho-Corasick automaton of a trie: after each byte, its state tells all the pieces that end there.
+
+    ``ending[size - 1, state]`` is such a piece or -1. From ``first_byte_state`` on, 256 further states each stand for
+    one byte piece.
+    """
+
+    def __init__(self, trie: PieceTrie):
+        n_nodes, n_sizes = len(trie.depth), max(int(trie.depth[-1]), 4)
+        self.first_byte_state = n_nodes
+        self.following = np.zeros((n_nodes, 256), np.min_scalar_type(n_nodes))
+        self.ending = np.full((n_sizes, n_nodes + 256), -1, np.int32)
+        self.ending[0, n_nodes:] = trie.byte_pieces
+        suffix = np.zeros(n_nodes, np.int64)
+        for depth, bounds in enumerate(pairwise(offsets_of(np.bincount(trie.depth))[1:]), 1):
+            nodes = np.arange(*bounds)
+            suffix[nodes] = self.following[suffix[trie.parent[nodes]], trie.byte[nodes]]
+            self.following[trie.parent[nodes], trie.byte[nodes]] = nodes
+            self.following[nodes], self.ending[:, nodes] = self.following[suffix[nodes]], self.ending[:, suffix[nodes]]
+            self.ending[depth - 1, nodes] = trie.piece[nodes]
+
+        sizes = np.arange(1, n_sizes + 1)[:, None]
+        self.sized_costs = np.append(trie.costs, _UNREACHABLE)[self.ending] << _SIZE_BITS | sizes
+        self.longest = np.where(self.ending >= 0, sizes, 1).max(axis=0)
+        self.edges = cache(self._edges)
+
+        inner = trie.depth > 1
+        self._inseparable = np.tile(np.arange(256) >> 6 == 2, 256)
+        self._inseparable[256 * trie.byte[trie.parent[inner]] + trie.byte[inner]] = True
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a piece must end before each byte: it starts a character and follows its neighbour in no piece."""
+        return ~self._inseparable[np.roll(data, 1).astype(np.uint16) << 8 | data]
+
+    def _edges(self, state: int) -> list[tuple[int, int, int]]:
+        """The size, id and cost of the pieces that end in a state, longest first."""
+        sizes = np.flatnonzero(self.ending[:, state] >= 0)[::-1]
+        facts = sizes + 1, self.ending[sizes, state], self.sized_costs[sizes, state] >> _SIZE_BITS
+        return list(zip(*(column.tolist() for column in facts), strict=True))
 
 
 class Lattice:
-    """All ways to spell some words with pieces. A word of ``n`` bytes has ``n + 1`` nodes, from ``first`` to ``last``.
+    """All ways to spell some words with pieces. The words must come longest first.
 
-    ``arriving[size - 1, node]`` is the piece of that size that ends at the node, or -1. ``best[node]`` is the cost of
-    the cheapest path from the word's first node, and ``stride[node]`` the size of that path's last piece.
+    The node after ``depth`` bytes of a word is ``levels[depth] + word``, so the nodes of one depth lie side by side.
+    ``best[node]`` is the cost of the cheapest path from the word's start.
     """
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, offsets: np.ndarray):
-        sizes = np.diff(offsets)
-        self.costs = trie.costs
-        self.first = offsets[:-1] + np.arange(len(sizes))
-        self.last = self.first + sizes
-        self.arriving = self._edges(trie, data, offsets)
-        self.best, self.stride, self._detour = np.zeros((3, len(data) + len(sizes)), np.int64)
-        self._forward(sizes)
+    def __init__(self, matcher: PieceMatcher, data: np.ndarray, offsets: np.ndarray):
+        self.matcher, self.sizes = matcher, np.diff(offsets)
+        self.levels = offsets_of(len(self.sizes) - offsets_of(np.bincount(self.sizes))[:-1])
+        self.states, self.best, self._stride, self._detour = np.zeros((4, self.levels[-1]), np.int64)
+        self._match(data, offsets)
+        self._forward()
 
-    def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pieces of each word's cheapest path, their offsets, and how much more its second cheapest costs.
+    def best_paths(self) -> tuple[np.ndarray, ...]:
+        """The pieces of each word's cheapest path, their offsets, its cost, and how much more the second costs.
 
         With an exact heuristic, the first path of a backward A* search takes the best edge into every node. That
         needs no queue, so all words walk back together.
         """
-        on_path, regret = np.zeros(len(self.best), bool), np.full(len(self.last), UNREACHABLE)
-        words, nodes = np.arange(len(self.last)), self.last
+        words, depths, starts = np.arange(len(self.sizes)), self.sizes, offsets_of(self.sizes)
+        costs, regret = self.best[self.levels[depths] + words], np.full(len(words), _UNREACHABLE)
+        by_last_byte = np.full(starts[-1], -1, np.int32)
         while len(words):
-            on_path[nodes] = True
+            nodes = self.levels[depths] + words
+            strides = self._stride[nodes]
+            by_last_byte[starts[words] + depths - 1] = self.matcher.ending[strides - 1, self.states[nodes]]
             regret[words] = np.minimum(regret[words], self._detour[nodes])
-            nodes = nodes - self.stride[nodes]
-            inside = nodes > self.first[words]
-            words, nodes = words[inside], nodes[inside]
-        nodes = np.flatnonzero(on_path)
-        offsets = np.append(np.searchsorted(nodes, self.first), len(nodes))
-        return self.arriving[self.stride[nodes] - 1, nodes], offsets, regret
+            words, depths = words[depths > strides], (depths - strides)[depths > strides]
+        ends = np.flatnonzero(by_last_byte >= 0)
+        return by_last_byte[ends], np.searchsorted(ends, starts), costs, regret
 
-    def ranked_paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All spellings of the words in a row, cheapest first: the cost above the best one, and each word's pieces.
+    def ranked_paths(self, words: Sequence[int], n_best: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """The cheapest spellings of the words in a row, in order: the cost above the first, and each word's pieces.
 
         A* grows paths from the end. The forward cost of a path's first node is exactly what completing it costs at
-        best (Soong and Huang, 1991), so complete paths leave the queue in order. Among equals the longest goes first.
+        best (Soong and Huang, 1991), so complete paths leave the queue in order, and only its ``n_best`` first entries
+        can matter. Among equals the newest goes first.
         """
-        tick = count(0, -1)
-        queue = [(0, 0, len(words) - 1, int(self.last[words[-1]]), None)]
-        while queue:
-            excess, _, place, node, tail = heapq.heappop(queue)
-            if node == self.first[words[place]]:
-                if place == 0:
-                    spelling = [[] for _ in words]
-                    while tail:
-                        place, piece, tail = tail
-                        spelling[place].append(piece)
-                    yield excess, spelling
-                    continue
-                place, node = place - 1, int(self.last[words[place - 1]])
-            arriving, before = self.arriving[:, node].tolist(), excess - self.best.item(node)
-            for size in range(len(arriving), 0, -1):
-                if (piece := arriving[size - 1]) >= 0:
-                    estimate = before + self.costs.item(piece) + self.best.item(node - size)
-                    heapq.heappush(queue, (estimate, next(tick), place, node - size, (place, piece, tail)))
-
-    @staticmethod
-    def _edges(trie: PieceTrie, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        word = owners(np.diff(offsets))
-        node_before = np.arange(len(data)) + word
-        matches = list(trie.matches(data, offsets[word + 1]))
-        arriving = np.full((len(matches), len(data) + len(offsets) - 1), -1, np.int32)
-        for size, (starts, pieces) in enumerate(matches, 1):
-            arriving[size - 1, node_before[starts] + size] = pieces
-
+        best, level, newest_first = self.best.item, self.levels.item, count(0, -1)
+        queue = [(0, 0, len(words), 0, None)]
+        while queue and n_best:
+            if len(queue) > 16 * n_best:
+                queue = sorted(queue)[:n_best]
+            excess, _, place, depth, tail = heapq.heappop(queue)
+            if (place, depth) == (0, 0):
+                spelling = [[] for _ in words]
+                while tail:
+                    place, piece, tail = tail
+                    spelling[place].append(piece)
+                yield excess, spelling
+                n_best -= 1
+                continue
+            if depth == 0:
+                place, depth = place - 1, self.sizes.item(words[place - 1])
+            word = words[place]
+            node = level(depth) + word
+            before = excess - best(node)
+            for size, piece, cost in self.matcher.edges(self.states.item(node)):
+                estimate = before + cost + best(level(depth - size) + word)
+                heapq.heappush(queue, (estimate, next(newest_first), place, depth - size, (place, piece, tail)))
+
+    def _match(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        """Run the automaton along all words, then give the bytes of characters that are no piece their own states."""
+        following, states = self.matcher.following.ravel(), self.states[: len(self.sizes)]
+        for read, (first, end) in enumerate(pairwise(self.levels[1:].tolist())):
+            self.states[first:end] = following[256 * states[: end - first] + data[offsets[: end - first] + read]]
+            states = self.states[first:end]
+
+        nodes = self.levels[ranges(1, self.sizes)] + np.repeat(np.arange(len(self.sizes)), self.sizes)
         characters = np.flatnonzero(data >> 6 != 2)
         widths = np.diff(characters, append=len(data))
-        is_piece = arriving[np.minimum(widths, len(matches)) - 1, node_before[characters] + widths] >= 0
-        loose = np.flatnonzero(np.repeat(~is_piece | (widths > len(matches)), widths))
-        arriving[0, node_before[loose] + 1] = trie.byte_pieces[data[loose]]
-        return arriving
+        as_piece = self.matcher.ending[np.minimum(widths, 4) - 1, self.states[nodes[characters + widths - 1]]]
+        unknown = (as_piece < 0) | (widths > 4)
+        loose = ranges(characters[unknown], widths[unknown])
+        self.states[nodes[loose]] = self.matcher.first_byte_state + data[loose].astype(np.int64)
 
-    def _forward(self, sizes: np.ndarray) -> None:
+    def _forward(self) -> None:
         """Viterbi, one byte further into every word at each step. A node's detour is its second best edge's excess."""
-        first = self.first[np.argsort(sizes, kind="stable")]
-        for depth, n_shorter in enumerate(offsets_of(np.bincount(sizes))[1:-1], 1):
-            nodes, reach = first[n_shorter:] + depth, min(depth, len(self.arriving))
-            totals = self.best[nodes - np.arange(1, reach + 1)[:, None]] + self.costs[self.arriving[:reach, nodes]]
-            winner = (totals.argmin(axis=0), np.arange(len(nodes)))
-            self.best[nodes], self.stride[nodes] = np.minimum(totals[winner], UNREACHABLE), winner[0] + 1
-            totals[winner] = 2 * UNREACHABLE
-            self._detour[nodes] = totals.min(axis=0) - self.best[nodes]
+        levels = self.levels.tolist()
+        for depth, (first, end) in enumerate(pairwise(levels[1:]), 1):
+            if end - first <= _FEW_WORDS:
+                for word in range(end - first):
+                    self._step_alone(word, depth, levels)
+                continue
+            states = self.states[first:end]
+            lowest, second = np.full((2, end - first), _UNREACHABLE << _SIZE_BITS)
+            for size in range(1, self.matcher.longest[states].max() + 1):
+                earlier = self.best[levels[depth - size] :][: end - first]
+                totals = (earlier << _SIZE_BITS) + self.matcher.sized_costs[size - 1].take(states)
+                np.minimum(second, np.maximum(lowest, totals), out=second)
+                np.minimum(lowest, totals, out=lowest)
+            self.best[first:end], self._stride[first:end] = lowest >> _SIZE_BITS, lowest % 2**_SIZE_BITS
+            self._detour[first:end] = (second >> _SIZE_BITS) - self.best[first:end]
+
+    def _step_alone(self, word: int, depth: int, levels: list[int]) -> None:
+        """The same step for one node, far into a long word, where arrays would cost more than they save."""
+        node = levels[depth] + word
+        edges = self.matcher.edges(self.states.item(node))
+        totals = [(self.best.item(levels[depth - size] + word) + cost, size) for size, _, cost in edges]
+        (lowest, stride), (second, _), *_ = sorted(totals + [(_UNREACHABLE, 0)] * 2)
+        self.best[node], self._stride[node], self._detour[node] = lowest, stride, second - lowest

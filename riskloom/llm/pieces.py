@@ -1,28 +1,20 @@
 """SentencePiece encoding into the N likeliest segmentations of each text, and decoding back."""
 
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.columns import per_text, restored, set_aside
-from riskloom.llm.lattice import Lattice, PieceTrie
-from riskloom.llm.ragged import (
-    binary_array,
-    changes,
-    coded,
-    flat_bytes,
-    list_array,
-    offsets_of,
-    ranges,
-    row_sums,
-    struct_array,
-)
+from riskloom.llm.lattice import Lattice, PieceMatcher, PieceTrie
+from riskloom.llm.ragged import binary_array, coded, flat_bytes, list_array, offsets_of, ranges, row_sums, struct_array
 
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -40,7 +32,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
-        """Read a lossless model: one with byte fallback, which only puts a space before a text and splits at spaces.
+        """Read a lossless model: one with byte fallback, which changes a text only by putting a space before it.
 
         A unigram model's scores are log-probabilities. A BPE model stores merge ranks in their place, and Zipf's law
         turns those into probabilities. Its likeliest segmentation is then often, not always, its greedy one.
@@ -54,8 +46,8 @@ class PieceModel:
         probe = " \N{LATIN SMALL LIGATURE FI}  A\n"
         lossless = all(map(model.is_byte, byte_pieces)) and model.decode(model.encode(probe)) == probe
         prefixed = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
-        if not (lossless and prefixed) or any(b" " in text.lstrip(b" ") for text in ordinary):
-            raise ValueError(f"{path} is not a lossless model that splits at spaces")
+        if not (lossless and prefixed):
+            raise ValueError(f"{path} is not a lossless model that puts a space before each text")
 
         pieces = np.array(list(ordinary.values()))
         scores, costs = np.array([model.get_score(piece) for piece in ordinary.values()]), np.zeros(len(model))
@@ -77,7 +69,7 @@ class PieceModel:
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         trie = self.trie
-        return per_text(text, lambda: lambda texts: _segment(trie, texts, n_best), _SEGMENTATIONS, _CHUNK_BYTES)
+        return per_text(text, lambda: partial(_segment, PieceMatcher(trie), n_best), _SEGMENTATIONS, _CHUNK_BYTES)
 
     def decoded(self, ids: str | Column) -> Column:
         """The text of an array of ids; null for null.
@@ -98,34 +90,37 @@ def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = 1, text_col:
     return restored(rows, docs, {"segmentations": F.col("segmentations")})
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, each after one added space, cut before every run of spaces; and the offsets of each text's words."""
+def _words(matcher: PieceMatcher, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts, each after one added space, cut where no piece can cross; and the offsets of each text's words."""
     data, offsets = flat_bytes(texts)
     filled = np.diff(offsets) > 0
     data, offsets = np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-    opens = (data == _SPACE) & changes(data)
+    opens = matcher.cuts(data)
     opens[offsets[:-1][filled]] = True
     starts = np.flatnonzero(opens)
     return binary_array(data, np.append(starts, len(data))), np.searchsorted(starts, offsets)
 
 
-def _segment(trie: PieceTrie, texts: pa.Array, n_best: int) -> pa.Array:
+def _segment(matcher: PieceMatcher, n_best: int, texts: pa.Array) -> pa.Array:
     """No piece crosses words, so a text's lattice is its words' lattices in a row, and each is built only once.
 
     The N best paths can leave the best one only in the N - 1 words where that costs least. Only those are searched.
     """
-    words, word_offsets = _spaced_words(texts)
+    words, word_offsets = _words(matcher, texts)
     codes, distinct = coded(words)
-    lattice = Lattice(trie, *flat_bytes(distinct))
-    pieces, piece_offsets, regret = lattice.best_paths()
+    longest_first = pc.array_sort_indices(pc.binary_length(distinct), order="descending").to_numpy()
+    places = np.empty(len(distinct), np.int64)
+    places[longest_first] = np.arange(len(distinct))
+    codes, lattice = places[codes], Lattice(matcher, *flat_bytes(distinct.take(longest_first)))
+    pieces, piece_offsets, word_costs, regret = lattice.best_paths()
     n_pieces = np.diff(piece_offsets)[codes]
     best, cuts = pieces[ranges(piece_offsets[codes], n_pieces)], offsets_of(n_pieces)
-    best_costs = row_sums(lattice.best[lattice.last][codes], word_offsets)
+    best_costs = row_sums(word_costs[codes], word_offsets)
 
     paths, costs, n_paths = [], [], []
     for (first, end), best_cost in zip(pairwise(word_offsets.tolist()), best_costs.tolist(), strict=True):
         doubtful = first + np.sort(np.argsort(regret[codes[first:end]], kind="stable")[: n_best - 1])
-        ranked = list(islice(lattice.ranked_paths(codes[doubtful].tolist()), n_best)) if len(doubtful) else [(0, [])]
+        ranked = list(lattice.ranked_paths(codes[doubtful].tolist(), n_best)) if len(doubtful) else [(0, [])]
         edges = cuts[[first, *(edge for word in doubtful.tolist() for edge in (word, word + 1)), end]].tolist()
         parts = [best[start:stop] for start, stop in pairwise(edges)]
         for excess, spelling in ranked:
