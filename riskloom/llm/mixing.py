@@ -70,6 +70,7 @@ def draw_mix(
 
     Null is a source like any other. A null size is 0, and rows of size 0 are never drawn. Rows with equal or null
     keys are drawn each on its own. Documents are never cut, however long. An empty table gives an empty mix.
+    Sources may be of any size, but one task must be able to hold a few numbers for each of them.
     """
     rows = set_aside(
         docs,
