@@ -4,14 +4,19 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.ragged import bounded_slices
+from riskloom.session import left_open
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1024 * 1024
 
+# Each task holds several copies of a batch outside the heap, in the JVM and in Python. Buffers are rounded up to a
+# power of two, so a batch ends just short of one.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7680k"}
+
 
 def word_count(text: str) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
@@ -42,14 +47,19 @@ def per_text(
     """A column computed from whole texts, on Arrow arrays of their bytes, with null read as empty.
 
     ``prepare`` runs once per task and returns the function to apply. That function gets about ``chunk_bytes`` at a
-    time, or one longer text alone, which bounds its working memory whatever the session's batch size.
+    time, or one longer text alone, which bounds its working memory. Unless the session has chosen a size for the
+    batches that Spark sends to Python, it is given one that suits long rows.
     """
+    spark = SparkSession.active()
+    for name, value in left_open(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
             for part in bounded_slices(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield function(texts[part].cast(pa.binary()))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 

@@ -3,7 +3,6 @@
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -64,7 +63,7 @@ class PieceMatcher:
         sizes = np.arange(1, n_sizes + 1)[:, None]
         self.sized_costs = np.append(trie.costs, _UNREACHABLE)[self.ending] << _SIZE_BITS | sizes
         self.longest = np.where(self.ending >= 0, sizes, 1).max(axis=0)
-        self.edges = cache(self._edges)
+        self._edges: dict[int, list[tuple[int, int, int]]] = {}
 
         inner = trie.depth > 1
         self._inseparable = np.tile(np.arange(256) >> 6 == 2, 256)
@@ -74,11 +73,13 @@ class PieceMatcher:
         """Whether a piece must end before each byte: it starts a character and follows its neighbour in no piece."""
         return ~self._inseparable[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
-    def _edges(self, state: int) -> list[tuple[int, int, int]]:
+    def edges(self, state: int) -> list[tuple[int, int, int]]:
         """The size, id and cost of the pieces that end in a state, longest first."""
-        sizes = np.flatnonzero(self.ending[:, state] >= 0)[::-1]
-        facts = sizes + 1, self.ending[sizes, state], self.sized_costs[sizes, state] >> _SIZE_BITS
-        return list(zip(*(column.tolist() for column in facts), strict=True))
+        if state not in self._edges:
+            sizes = np.flatnonzero(self.ending[:, state] >= 0)[::-1]
+            facts = sizes + 1, self.ending[sizes, state], self.sized_costs[sizes, state] >> _SIZE_BITS
+            self._edges[state] = list(zip(*(column.tolist() for column in facts), strict=True))
+        return self._edges[state]
 
 
 class Lattice:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.boosting import sigmoid
 from riskloom.llm.columns import restored, set_aside
-from riskloom.llm.statistics import FEATURES, bounded_sample, example_matrix, features, text_counts
+from riskloom.llm.statistics import FEATURES, bounded_sample, example_matrix, text_statistics
 
 _STEPS = 300
 _STEP_SIZE = 0.1
@@ -41,8 +41,8 @@ class QualityClassifier:
 
         Only the whole text counts, so equal texts score the same. A null text is scored like an empty one.
         """
-        rows = set_aside(docs, counts=text_counts(text_col))
-        return restored(rows, docs, {"score": self.probability(features(F.col("counts")))})
+        rows = set_aside(docs, features=text_statistics(text_col)["features"])
+        return restored(rows, docs, {"score": self.probability(F.col("features"))})
 
 
 def fit_quality_classifier(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 50_000) -> QualityClassifier:

@@ -4,15 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import materialised
-from riskloom.functions.arrow import to_matrix
 from riskloom.llm.boosting import FlatTrees, fit_monotonic_trees
 from riskloom.llm.columns import restored, set_aside
-from riskloom.llm.statistics import COUNTS, FEATURES, bounded_sample, example_matrix, features, text_counts
+from riskloom.llm.statistics import COUNTS, FEATURES, bounded_sample, example_matrix, text_statistics
 from riskloom.operators.lookup import sized
 
 # More of these can never count in a text's favour (-1), or never against it (1).
@@ -33,7 +31,7 @@ class QualityRules:
 
         Each text is judged whole and on its own, without a shuffle. A null or blank one has no words and fails.
         """
-        results = {name: F.col("counts")[name] for name in COUNTS}
+        results = {name: F.col("found")[name] for name in COUNTS}
         results |= {name: F.col(name) for name in ("base_failed", "score", "kept")}
         return restored(self._judged(docs, text_col), docs, results)
 
@@ -42,15 +40,11 @@ class QualityRules:
         return restored(self._judged(docs, text_col).where("kept"), docs, {})
 
     def _judged(self, docs: DataFrame, text_col: str) -> DataFrame:
-        def score(rows: pa.Array) -> pa.Array:
-            return pa.array(self.trees.probability(to_matrix(rows)))
-
-        # As the product of a generator, the counts are computed once however often a later filter names them.
-        rows = set_aside(docs, counts=F.explode(F.array(text_counts(text_col))))
-        n_words, n_repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-        base_failed = (n_words < self.min_words) | (100 * n_repeats > self.max_repeat_percent * n_words)
-        scored = {"base_failed": base_failed, "score": F.arrow_udf(score, "double")(features(F.col("counts")))}
-        return rows.withColumns(scored).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= self.min_score))
+        # As the product of a generator, the statistics are computed once however often a later filter names them.
+        rows = set_aside(docs, found=F.explode(F.array(text_statistics(text_col, self.trees.probability))))
+        n_words, n_repeats, score = (F.col("found")[name] for name in ("n_words", "n_repeat_words", "score"))
+        failed = (n_words < self.min_words) | (100 * n_repeats > self.max_repeat_percent * n_words)
+        return rows.withColumns({"base_failed": failed, "score": score, "kept": ~failed & (score >= self.min_score)})
 
 
 def fit_quality_rules(
@@ -74,9 +68,8 @@ def fit_quality_rules(
     valid = valid.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("double").alias("label"))
     texts = docs.select(id_col, text_col).toDF("id", "text")
     drawn = sized(bounded_sample(materialised(valid.join(texts, "id", "left_semi")), max_rows, "quality rules"))
-    described = texts.join(drawn, "id").select("id", "label", text_counts("text").alias("counts")).distinct()
-    examples = bounded_sample(materialised(described), max_rows, "repeated ids")
-    labelled_features = F.array_append(features(F.col("counts")), F.col("label"))
-    sample = example_matrix(examples.select(labelled_features), len(FEATURES) + 1)
+    described = texts.join(drawn, "id").select("id", "label", text_statistics("text")["features"].alias("features"))
+    examples = bounded_sample(materialised(described.distinct()), max_rows, "repeated ids")
+    sample = example_matrix(examples.select(F.array_append("features", F.col("label"))), len(FEATURES) + 1)
     constraints = [int(np.sign(directions.get(name, 0))) for name in FEATURES]
     return QualityRules(fit_monotonic_trees(sample[:, :-1], sample[:, -1], constraints, n_trees, depth, rate))

@@ -1,14 +1,13 @@
 """Counts over whole texts, and the features that the quality models derive from them."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.arrow import to_matrix
+from riskloom.functions.arrow import from_matrix, to_matrix
 from riskloom.functions.draws import random_rank, uniform
 from riskloom.llm.columns import per_text
 from riskloom.llm.ragged import coded, flat_bytes, offsets_of, owners, row_sums, split_words, struct_array
@@ -41,21 +40,24 @@ _SHARES = {
 FEATURES = ("log_words", *_SHARES)
 
 
-def text_counts(text: str | Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """A struct of the ``COUNTS`` of a text, all exact, and all 0 for a null or blank one.
+def text_statistics(text: str | Column, model: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
+    """A struct of a text's exact ``COUNTS``, its array of ``features``, and the ``score`` that a model gives those.
 
     Words lie between ASCII white space. ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those equal to
-    an earlier line. ``n_repeat_words`` counts the words inside three-word runs that the text has twice or more.
+    an earlier line. ``n_repeat_words`` counts the words inside three-word runs that the text has twice or more. For a
+    null or blank text all counts and features are 0.
     """
-    spellings = sorted({spelling.encode() for word in stop_words for spelling in (word, word.capitalize())})
-    result_type = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
-    return per_text(text, lambda: lambda texts: _count(texts, pa.array(spellings, pa.binary())), result_type)
+    spellings = sorted({spelling.encode() for word in STOP_WORDS for spelling in (word, word.capitalize())})
 
+    def describe(texts: pa.Array) -> pa.Array:
+        counts = _count(texts, pa.array(spellings))
+        shares = [counts[part] / np.maximum(counts[whole], 1) for part, whole in _SHARES.values()]
+        features = np.column_stack([np.log1p(counts["n_words"]), *shares])
+        score = model(features) if model else pa.nulls(len(texts), pa.float64())
+        return struct_array(**counts, features=from_matrix(features), score=score)
 
-def features(counts: Column) -> Column:
-    """The ``FEATURES`` of a struct of counts, as an array. A share of nothing is 0."""
-    shares = [counts[part] / F.greatest(counts[whole], F.lit(1)) for part, whole in _SHARES.values()]
-    return F.array(F.log1p(counts["n_words"]), *shares)
+    fields = ", ".join(f"{name}: bigint" for name in COUNTS)
+    return per_text(text, lambda: describe, f"struct<{fields}, features: array<double>, score: double>")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, purpose: str) -> DataFrame:
@@ -73,7 +75,7 @@ def example_matrix(examples: DataFrame, width: int) -> np.ndarray:
     return matrix[np.lexsort(matrix.T)]
 
 
-def _count(texts: pa.Array, stop_words: pa.Array) -> pa.Array:
+def _count(texts: pa.Array, stop_words: pa.Array) -> dict[str, np.ndarray]:
     words, n_words = split_words(texts)
     codes, vocabulary = coded(words)
     data, byte_offsets = flat_bytes(vocabulary)
@@ -92,7 +94,7 @@ def _count(texts: pa.Array, stop_words: pa.Array) -> pa.Array:
     has_word = pc.binary_length(trimmed).to_numpy() > 0
     counts["n_lines"] = n_lines = row_sums(has_word, lines.offsets.to_numpy())
     counts["n_dup_lines"] = n_lines - _distinct_per_text(coded(lines.flatten().filter(has_word))[0], n_lines)
-    return struct_array(**counts)
+    return counts
 
 
 def _distinct_per_text(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
