@@ -1,5 +1,6 @@
 """Word shingles and their circulant MinHash signatures (Li and Li, 2022), as columns."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -67,21 +68,30 @@ class MinHash:
 
         return per_text(text, prepare, "struct<size: bigint, digest: binary, bands: array<bigint>>")
 
-    def signer(self):
-        """The function from a hashed set to its signature.
+    def signer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from a hashed set to its signature; zeros for an empty set.
 
-        One permutation scatters the shingles over the universe. Coordinate ``k`` is their smallest value under a
+        One permutation scatters the shingles over the universe. Coordinate ``k`` is won by the smallest value under a
         second permutation shifted circularly by ``k``, so all coordinates of a shingle are one slice of that table.
+
+        The signature holds the winning shingles, not their values: long texts fill much of the universe, so their
+        smallest values agree by chance. Of the shingles in one place the smallest hash wins.
         """
         random, length = np.random.default_rng(self.seed), self.bands * self.band_rows
         scatter, values = (random.permutation(self.universe).astype(np.int32) for _ in range(2))
         shifts = sliding_window_view(np.resize(values, self.universe + length - 1), length)
+        place_of, holder = np.empty_like(values), np.zeros(self.universe, np.uint64)
+        place_of[values] = np.arange(self.universe, dtype=np.int32)
 
         def sign(members: np.ndarray) -> np.ndarray:
-            places, signature = scatter[members % np.uint64(self.universe)], np.full(length, self.universe, np.int32)
+            if not len(members):
+                return np.zeros(length, np.uint64)
+            places, lowest = scatter[members % np.uint64(self.universe)], np.full(length, self.universe, np.int32)
             for first in range(0, len(places), _SHINGLES_AT_ONCE):
-                np.minimum(signature, shifts[places[first : first + _SHINGLES_AT_ONCE]].min(axis=0), out=signature)
-            return signature
+                np.minimum(lowest, shifts[places[first : first + _SHINGLES_AT_ONCE]].min(axis=0), out=lowest)
+            holder[places] = members
+            np.minimum.at(holder, places, members)
+            return holder[(place_of[lowest] - np.arange(length)) % self.universe]
 
         return sign
 

@@ -44,7 +44,17 @@ def awkward_texts():
     return texts
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), MinHash(bands=1, band_rows=1, universe=1)], ids=["bands", "one bucket"])
+def one_bucket() -> MinHash:
+    """The worst case: all texts have the same signature."""
+
+    class Constant(MinHash):
+        def signer(self):
+            return lambda members: np.zeros(1, np.uint64)
+
+    return Constant(bands=1, band_rows=1)
+
+
+@pytest.mark.parametrize("minhash", [MinHash(), one_bucket()], ids=["bands", "one bucket"])
 def test_groups_are_those_of_all_pairs(spark, awkward_texts, minhash):
     found = near_duplicate_groups(texts_frame(spark, awkward_texts), minhash=minhash)
     assert rows_of(found) == brute_force(awkward_texts)
@@ -56,6 +66,22 @@ def test_signatures_agree_as_often_as_the_sets_do():
     assert (sign(members[:3500]) == sign(members[500:])).mean() == pytest.approx(0.75, abs=0.03)
 
 
+def test_sets_larger_than_the_universe_agree_only_through_common_shingles():
+    sign = MinHash(bands=1000, universe=2**12).signer()
+    members = np.random.default_rng(0).integers(0, 2**63, 40_000).astype(np.uint64)
+    assert not (sign(members[:20_000]) == sign(members[20_000:])).any()
+    assert (sign(members[:35_000]) == sign(members[5_000:][::-1])).mean() == pytest.approx(0.75, abs=0.03)
+
+
+def test_coordinates_are_won_under_one_permutation_and_the_shifts_of_another():
+    minhash = MinHash(bands=5, universe=64)
+    draw = np.random.default_rng(minhash.seed)
+    scatter, values = draw.permutation(64), draw.permutation(64)
+    members = draw.integers(0, 10_000, 30).tolist()
+    expected = [min((values[(scatter[member % 64] + k) % 64], member) for member in members)[1] for k in range(20)]
+    assert minhash.signer()(np.array(members, np.uint64)).tolist() == expected
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 260)), (300, 300), (401, 400), (400, 401)]
