@@ -43,6 +43,22 @@ def test_sliced_sums_and_look_backs_equal_a_plain_window(spark, skewed, descendi
     assert rows_of(result.rows) == rows_of(expected)
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_cuts_may_fall_on_nulls_odd_numbers_and_microseconds(spark, descending):
+    odd = "array(NULL, double('-inf'), 0d, 1e-320d, double('inf'), double('nan'))"
+    rows = spark.range(60).selectExpr(f"{odd}[id % 6] AS value", "timestamp_micros(id * 317) AS at", "id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        ordered = OrderedRows.of(rows, [], ["value", "at"], descending)
+    plain = Window.orderBy(*map(F.desc if descending else F.asc, ["value", "at"]))
+    expected = rows.withColumn("so_far", F.sum("id").over(plain))
+    assert rows_of(ordered.with_sums({"so_far": "id"}).rows, "id", "so_far") == rows_of(expected, "id", "so_far")
+
+
+def test_no_rows_get_no_sums(skewed):
+    ordered = OrderedRows.of(skewed.where("position < 0"), ["key"], ["position"])
+    assert rows_of(ordered.with_sums({"so_far": "amount"}).rows) == []
+
+
 def test_rows_are_numbered_without_gaps(skewed):
     numbered, count = number_rows(skewed, ["position"])
     assert count == 600
