@@ -12,6 +12,7 @@ all queries against all rows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,19 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import materialised
 from riskloom.functions.draws import SEED
+from riskloom.llm.columns import shuffle_partitions
 from riskloom.llm.ragged import owners, ranges
 from riskloom.operators.lookup import sized
 
 MAX_PIVOTS = 1024
-TILE_QUERIES = 1024
-TILE_ROWS = 8192
+MIN_TILE_SIDE = 1024
+MAX_TILE_SIDE = 65_536
+TILE_SIDE_BYTES = 32 * 1024 * 1024
 
 _SAMPLE_ROWS_PER_PIVOT = 16
 _LLOYD_STEPS = 5
 _QUERIES_AT_ONCE = 128
+_SCORES_AT_ONCE = 2**20
 # Bounds are widened by this share of the largest possible score, far more than rounding can move them.
 _ROUNDING = 1e-9
 _MATCHES = "query_id bigint, query_key bigint, vec_id bigint, score bigint"
@@ -51,8 +55,8 @@ def top_k_by_inner_product(
     k: int,
     id_col: str = "vec_id",
     vector_col: str = "vector",
-    tile_queries: int = TILE_QUERIES,
-    tile_rows: int = TILE_ROWS,
+    tile_queries: int | None = None,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the ``k`` highest scores of each query, or all if there are fewer.
 
@@ -60,6 +64,7 @@ def top_k_by_inner_product(
     repeated data row is a candidate each time; a repeated query is answered once. A short vector counts as padded
     with zeros. Rows take no part if their id, their vector or a component is null, or if their squared length passes
     2**62, so that no score can overflow. Other columns are ignored, and an empty table gives no rows.
+    ``tile_queries`` and ``tile_rows`` size the tasks and never change the result; ``tile_side`` gives the default.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -72,14 +77,28 @@ def top_k_by_inner_product(
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tile_side(n_pairs: int, row_width: int, n_tasks: int) -> int:
+    """How many queries, and how many data rows, meet in one tile, if each takes ``row_width`` eight-byte numbers.
+
+    A row is copied once for each tile of the other side, so tiles are square, and as large as memory and keeping
+    all tasks busy allow.
+    """
+    for_all_tasks = min(max(isqrt(n_pairs // n_tasks), MIN_TILE_SIDE), MAX_TILE_SIDE)
+    return max(min(for_all_tasks, TILE_SIDE_BYTES // (8 * row_width)), 1)
+
+
 def route(
-    queries: DataFrame, data: DataFrame, k: int, tile_queries: int, tile_rows: int
+    queries: DataFrame, data: DataFrame, k: int, tile_queries: int | None, tile_rows: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Two tables of ``(id, vector)``, each row copied to the tiles ``(group, query_lane, data_lane)`` that need it."""
-    pivots = _choose_pivots(data)
+    n_queries, (n_rows, width) = queries.count(), data.agg(F.count("*"), F.max(F.size("vector"))).first()
+    side = tile_side(n_queries * n_rows, max(width or 0, k), shuffle_partitions(data))
+    tile_queries, tile_rows = tile_queries or side, tile_rows or side
+
+    pivots = _choose_pivots(data, n_rows, width or 1)
     data = materialised(data.withColumn("place", _nearest(pivots)).select("id", "vector", "place.*"))
     cells = _Cells.summarise(data, pivots, k)
-    n_groups = max(queries.count() // tile_queries, 1)
+    n_groups = max(n_queries // tile_queries, 1)
     queries = materialised(queries.select("*", _nearest(pivots[:n_groups])["cell"].alias("group"), cells.floors()))
 
     needs = queries.mapInArrow(cells.least_distances, "group int, cell int, least double")
@@ -113,18 +132,24 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return matrix[:, :width]
 
 
+def _parts(n_rows: int, n_others: int) -> list[slice]:
+    """Slices of rows, each short enough to hold its scores with all the others."""
+    step = max(_SCORES_AT_ONCE // n_others, 1)
+    return [slice(first, first + step) for first in range(0, n_rows, step)]
+
+
 def _closest(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return ((pivots**2).sum(axis=1) - 2 * rows @ pivots.T).argmin(axis=1)
+    squares, parts = (pivots**2).sum(axis=1), _parts(len(rows), len(pivots))
+    return np.concatenate([(squares - 2 * rows[part] @ pivots.T).argmin(axis=1) for part in parts])
 
 
-def _choose_pivots(data: DataFrame) -> np.ndarray:
+def _choose_pivots(data: DataFrame, n_rows: int, width: int) -> np.ndarray:
     """About the square root of the row count, by a few k-means steps on a bounded sample. Any pivots are correct."""
-    n_rows, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_rows:
         return np.zeros((1, 1))
     n_pivots = min(int(np.sqrt(n_rows)), MAX_PIVOTS)
     drawn = data.orderBy(F.xxhash64(F.lit(SEED), "id", "vector")).limit(_SAMPLE_ROWS_PER_PIVOT * n_pivots)
-    sample = _matrix(drawn.toArrow()["vector"], max(width, 1))
+    sample = _matrix(drawn.toArrow()["vector"], width)
     pivots = sample[:n_pivots]
     for _ in range(_LLOYD_STEPS):
         cells = _closest(sample, pivots)
@@ -137,8 +162,7 @@ def _nearest(pivots: np.ndarray) -> Column:
 
     def locate(vectors: pa.Array) -> pa.Array:
         rows = _matrix(vectors, pivots.shape[1])
-        parts = range(0, len(rows), TILE_QUERIES)
-        cells = np.concatenate([_closest(rows[first : first + TILE_QUERIES], pivots) for first in parts])
+        cells = _closest(rows, pivots)
         distances = np.linalg.norm(rows - pivots[cells], axis=1)
         return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
 
@@ -210,15 +234,14 @@ def _best_in_tile(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         asking, rows = asking.astype(np.int64), rows.astype(np.int64)
 
     found, excluded, n_best = [np.zeros((3, 0), np.int64)], np.iinfo(np.int64).min, min(k, len(ids))
-    for first in range(0, len(asking) if n_best else 0, _QUERIES_AT_ONCE):
-        part = slice(first, first + _QUERIES_AT_ONCE)
+    for part in _parts(len(asking), len(ids)) if n_best else []:
         scores = (asking[part] @ rows.T).astype(np.int64)
         scores[query_ids[part, None] == ids] = excluded
         last = np.partition(scores, -n_best, axis=1)[:, -n_best, None]
         better, tied = scores > last, (scores == last) & (last > excluded)
         tied &= tied.cumsum(axis=1) <= n_best - better.sum(axis=1, keepdims=True)
         query, row = np.nonzero(better | tied)
-        found.append(np.stack([first + query, row, scores[query, row]]))
+        found.append(np.stack([part.start + query, row, scores[query, row]]))
     query, row, score = np.concatenate(found, axis=1)
     keys = queries["key"].to_numpy()
     matches = pa.table({"query_id": query_ids[query], "query_key": keys[query], "vec_id": ids[row], "score": score})

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import jobs, jobs_sql
-from riskloom.llm.top_k import quantised, route, top_k_by_inner_product
+from riskloom.llm.top_k import quantised, route, tile_side, top_k_by_inner_product
 from tests.support import NAN, assert_matches_sql, frame, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -58,3 +58,10 @@ def test_an_empty_side_gives_no_rows(spark, clustered, n_queries, n_rows):
 
 def test_the_job_matches_its_sql(spark, data_dir):
     assert_matches_sql(jobs.nearest_embeddings(spark, data_dir), jobs_sql.NEAREST_EMBEDDINGS, data_dir)
+
+
+def test_tiles_grow_with_the_work_until_memory_stops_them():
+    assert tile_side(0, 64, 200) == 1024
+    assert tile_side(10**10, 64, 100) == 10_000
+    assert tile_side(10**16, 2, 1000) == tile_side(10**16, 64, 1000) == 65_536
+    assert tile_side(10**16, 8192, 1000) == 512
