@@ -10,6 +10,7 @@ from riskloom.operators.shapley import with_contributions
 from riskloom.operators.trees import Node, TreeModel, model_scores
 from riskloom.plans.evaluation import threshold_sweep
 from riskloom.plans.features import entity_amount_features
+from riskloom.plans.quality import merged_table_stats
 from riskloom.session import temporary_settings
 from riskloom.sources.tables import Payments, labelled_payments, read_table
 
@@ -74,3 +75,9 @@ def test_wide_rows_are_shuffled_once_even_if_no_lookup_can_be_broadcast(spark, p
         shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(rows))
         assert sum(bool(re.search(r"\b(v1|features)#", columns)) for columns in shuffled) == 1 < len(shuffled)
         assert sorted(rows.select("transactionid", "features").collect()) == expected
+
+
+def test_table_statistics_broadcast_no_ids(spark, payments_dir):
+    with temporary_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        stats = merged_table_stats(spark, payments_dir).select("dataset", "n_rows", "n_with_identity").collect()
+    assert sorted(stats) == [("test", 400, 100), ("train", 1500, 375)]
