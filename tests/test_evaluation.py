@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.operators import evaluation
+from riskloom.operators import evaluation, stages
+from riskloom.operators.trees import Node, TreeModel, with_margins
 from riskloom.plans import evaluation as jobs
 from riskloom.plans import evaluation_sql
 from riskloom.sources.folders import Folder
@@ -107,3 +108,22 @@ def test_weekly_live_auc(spark, data_dir):
         assert (n_fraud, n_fraud + n_legit) == (week["isfraud"].sum(), len(week))
         exact = pairwise_auc(week["isfraud"], week["score"]) if n_fraud and n_legit else None
         assert auc_roc == pytest.approx(exact, abs=0.002)
+
+
+@pytest.mark.parametrize("range_rows", [200, 1_000_000])
+def test_precision_by_stage_is_exact_from_little_more_than_a_point_per_fraud(spark, monkeypatch, range_rows):
+    stumps = [[Node(f"x{n}", 0.5, 1, 2, 1), Node(leaf_value=0.0), Node(leaf_value=0.6**n)] for n in range(10)]
+    bits = (f"DOUBLE(pmod(hash(id, {n}), 2)) AS x{n}" for n in range(10))
+    rows, models = spark.range(1000).selectExpr("INT(id % 50 = 0) AS isfraud", *bits), [TreeModel("stumps", stumps)]
+    n_points = []
+
+    def curve(points, keys):
+        n_points.extend(count for _, count in points.groupBy(keys).count().collect())
+        return evaluation.counted_curve(points, keys)
+
+    monkeypatch.setattr(stages, "ROWS_PER_RANGE", range_rows)
+    monkeypatch.setattr(stages, "counted_curve", curve)
+    found = [auc_pr for _, auc_pr in rows_of(stages.precision_by_stage(rows, models))]
+    labels, margins = map(np.array, zip(*rows_of(with_margins(rows, models, staged=True), "isfraud", "margins")))
+    expected = [np.mean([labels[own >= score].mean() for score in own[labels == 1]]) for own in margins.T]
+    assert found == pytest.approx(expected, abs=1e-12) and max(n_points) <= 20 + 5
