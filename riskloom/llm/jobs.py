@@ -117,18 +117,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(docs: DataFrame, n_best: int = 4, tokenizer_dir: str | None = None) -> DataFrame:
     """For each ``doc_id``, the ``ids`` and ``n_tokens`` of its text's best segmentation.
 
-    ``round_trip`` says whether the ids decode to the text. ``scores`` and ``lengths`` describe the ``n_best``
-    likeliest segmentations.
+    ``segmentations`` holds the ``n_best`` likeliest in full, each with its ``score``, its ``ids`` and its own
+    ``round_trip``; ``scores`` and ``lengths`` sum them up. ``round_trip`` says whether they all decode to the text.
     """
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     ids = F.col("segmentations")[0]["ids"]
-    return encode_pieces(docs, model, n_best).select(
+    all_decode = F.forall("segmentations", lambda path: path["round_trip"])
+    return encode_pieces(docs, model, n_best, checked=True).select(
         "doc_id",
         ids.alias("ids"),
         F.size(ids).cast("bigint").alias("n_tokens"),
-        (utf8(model.decoded(ids)) == utf8("text")).alias("round_trip"),
+        ((utf8(model.decoded(ids)) == utf8("text")) & all_decode).alias("round_trip"),
         F.col("segmentations.score").alias("scores"),
         F.transform("segmentations", lambda path: F.size(path["ids"])).alias("lengths"),
+        "segmentations",
     )
 
 

@@ -14,13 +14,24 @@ from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.columns import per_text, restored, set_aside
 from riskloom.llm.lattice import Lattice, PieceMatcher, PieceTrie
-from riskloom.llm.ragged import binary_array, coded, flat_bytes, list_array, offsets_of, ranges, row_sums, struct_array
+from riskloom.llm.ragged import (
+    binary_array,
+    coded,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    struct_array,
+)
 
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _COST_UNITS = 2**20
 _CHUNK_BYTES = 2 * 1024 * 1024
 _SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
+_CHECKED_SEGMENTATIONS = "array<struct<score: double, ids: array<int>, round_trip: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -60,16 +71,18 @@ class PieceModel:
         trie = PieceTrie.build(ordinary, byte_pieces, costs.round().astype(np.int64))
         return cls(tuple(spelt.get(piece, b"") for piece in range(len(model))), trie)
 
-    def segmentations(self, text: str | Column, n_best: int = 1) -> Column:
+    def segmentations(self, text: str | Column, n_best: int = 1, checked: bool = False) -> Column:
         """The ``n_best`` likeliest segmentations of the whole text, or all if it has fewer, best first.
 
         Each is a struct of its log-probability ``score`` and its ``ids``. Ties are always broken the same way. A null
         or empty text has one segmentation without ids. A character that is no piece is spelt in bytes.
+        If ``checked``, each is also decoded again, and its ``round_trip`` says whether that gives the text's bytes.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
-        trie = self.trie
-        return per_text(text, lambda: partial(_segment, PieceMatcher(trie), n_best), _SEGMENTATIONS, _CHUNK_BYTES)
+        trie, spellings = self.trie, pa.array(self.spellings, pa.binary()) if checked else None
+        kind = _CHECKED_SEGMENTATIONS if checked else _SEGMENTATIONS
+        return per_text(text, lambda: partial(_segment, PieceMatcher(trie), n_best, spellings), kind, _CHUNK_BYTES)
 
     def decoded(self, ids: str | Column) -> Column:
         """The text of an array of ids; null for null.
@@ -81,12 +94,14 @@ class PieceModel:
         return F.regexp_replace(F.make_valid_utf8(text), r"\A ", "")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = 1, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, n_best: int = 1, text_col: str = "text", checked: bool = False
+) -> DataFrame:
     """Every row with its ``segmentations``, in place of any column of that name; see ``PieceModel.segmentations``.
 
     Each text is encoded on its own and without a shuffle, so repeated rows get equal results.
     """
-    rows = set_aside(docs, segmentations=model.segmentations(text_col, n_best))
+    rows = set_aside(docs, segmentations=model.segmentations(text_col, n_best, checked))
     return restored(rows, docs, {"segmentations": F.col("segmentations")})
 
 
@@ -101,7 +116,13 @@ def _words(matcher: PieceMatcher, texts: pa.Array) -> tuple[pa.Array, np.ndarray
     return binary_array(data, np.append(starts, len(data))), np.searchsorted(starts, offsets)
 
 
-def _segment(matcher: PieceMatcher, n_best: int, texts: pa.Array) -> pa.Array:
+def _decode_to(spellings: pa.Array, ids: pa.Array, texts: pa.Array) -> pa.Array:
+    """Whether each list of ids spells its text, after the space that is put before any text but the empty one."""
+    spelt = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), b"")
+    return pc.equal(pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, b""), spelt), texts)
+
+
+def _segment(matcher: PieceMatcher, n_best: int, spellings: pa.Array | None, texts: pa.Array) -> pa.Array:
     """No piece crosses words, so a text's lattice is its words' lattices in a row, and each is built only once.
 
     The N best paths can leave the best one only in the N - 1 words where that costs least. Only those are searched.
@@ -129,4 +150,7 @@ def _segment(matcher: PieceMatcher, n_best: int, texts: pa.Array) -> pa.Array:
             costs.append(best_cost + excess)
         n_paths.append(len(ranked))
     ids = list_array(np.concatenate(paths), offsets_of([len(path) for path in paths]))
-    return list_array(struct_array(score=pa.array(-np.array(costs) / _COST_UNITS), ids=ids), offsets_of(n_paths))
+    fields = {"score": pa.array(-np.array(costs) / _COST_UNITS), "ids": ids}
+    if spellings is not None:
+        fields["round_trip"] = _decode_to(spellings, ids, texts.take(owners(n_paths)))
+    return list_array(struct_array(**fields), offsets_of(n_paths))

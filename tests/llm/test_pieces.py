@@ -1,5 +1,7 @@
 """N-best segmentations against listing all of them, and exact round trips."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -64,3 +66,20 @@ def test_the_library_decodes_the_ids_and_its_own_encoding_is_about_as_long(spark
     rows = jobs.piece_encodings(spark, data_dir).orderBy("doc_id").collect()
     assert [library.decode(row.ids) for row in rows] == texts and all(row.round_trip for row in rows)
     assert sum(row.n_tokens for row in rows) == pytest.approx(sum(map(len, library.encode(texts))), rel=0.02)
+
+
+def test_encoded_documents_hold_the_ids_of_every_segmentation(spark, library):
+    texts = ["tokenizers", " to be or no", "né\U0010ffff語 x", "", None]
+    for row, text in zip(jobs.encoded_documents(texts_frame(spark, texts), 2).orderBy("doc_id").collect(), texts):
+        paths = [path.ids for path in row.segmentations]
+        assert len(set(map(tuple, paths))) == (2 if text else 1) and paths[0] == row.ids
+        assert {library.decode(ids) for ids in paths if ids} == ({text} if text else set()) and row.round_trip
+        assert (row.scores, row.lengths) == ([path.score for path in row.segmentations], list(map(len, paths)))
+
+
+def test_a_misspelt_runner_up_fails_the_round_trip(spark, model, library, monkeypatch):
+    # Deliberately corrupted for the test: the piece "a" spells "b".
+    spellings = tuple(b"b" if piece == library.piece_to_id("a") else own for piece, own in enumerate(model.spellings))
+    monkeypatch.setattr(PieceModel, "load", lambda _: replace(model, spellings=spellings))
+    (row,) = jobs.encoded_documents(texts_frame(spark, ["a"])).collect()
+    assert [path.round_trip for path in row.segmentations] == [True, False] and not row.round_trip
