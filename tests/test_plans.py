@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom import frames
 from riskloom.operators import entities, explanations, lookup, sampling
 from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.shapley import with_contributions
@@ -81,3 +82,16 @@ def test_table_statistics_broadcast_no_ids(spark, payments_dir):
     with temporary_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
         stats = merged_table_stats(spark, payments_dir).select("dataset", "n_rows", "n_with_identity").collect()
     assert sorted(stats) == [("test", 400, 100), ("train", 1500, 375)]
+
+
+@pytest.mark.parametrize("hashed_rows", [100, 250_000])
+def test_wide_rows_are_never_sorted_for_a_join(spark, payments_dir, plan_of, monkeypatch, hashed_rows):
+    payments = labelled_payments(spark, payments_dir)
+    engineering = Engineering.fit(payments.merged())
+    expected = sorted(engineering.apply_raw(payments.merged()).rows.select("transactionid", "features").collect())
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "ROWS_PER_HASH_TABLE", hashed_rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = engineering.apply_raw(payments.merged()).rows
+        assert re.findall(r"\) (Sort|Exchange)\b.*\nInput .*\b(?:c1|features)#", plan_of(rows)) == ["Exchange"]
+        assert sorted(rows.select("transactionid", "features").collect()) == expected
