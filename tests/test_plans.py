@@ -5,13 +5,14 @@ import re
 import pytest
 
 from riskloom import frames
-from riskloom.operators import entities, explanations, lookup, sampling
+from riskloom.operators import entities, explanations, lookup, sampling, training
 from riskloom.operators.preparation import Engineering, Preparation
 from riskloom.operators.shapley import with_contributions
 from riskloom.operators.trees import Node, TreeModel, model_scores
 from riskloom.plans.evaluation import threshold_sweep
 from riskloom.plans.features import entity_amount_features
 from riskloom.plans.quality import merged_table_stats
+from riskloom.plans.training import predict_test_transactions
 from riskloom.session import temporary_settings
 from riskloom.sources.tables import Payments, labelled_payments, read_table
 
@@ -95,3 +96,17 @@ def test_wide_rows_are_never_sorted_for_a_join(spark, payments_dir, plan_of, mon
         rows = engineering.apply_raw(payments.merged()).rows
         assert re.findall(r"\) (Sort|Exchange)\b.*\nInput .*\b(?:c1|features)#", plan_of(rows)) == ["Exchange"]
         assert sorted(rows.select("transactionid", "features").collect()) == expected
+
+
+@pytest.mark.parametrize("job", [predict_test_transactions], ids=lambda job: job.__name__)
+def test_one_shuffle_both_merges_the_rows_and_lays_them_out_for_a_fit(spark, payments_dir, plan_of, monkeypatch, job):
+    def stop_with_plan(rows):
+        raise InterruptedError(plan_of(rows))
+
+    monkeypatch.setattr(training, "materialised", stop_with_plan)
+    monkeypatch.setattr(training, "MIN_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(InterruptedError) as stop:
+            job(spark, payments_dir)
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:c1|features)#", stop.value.args[0])) == 1
