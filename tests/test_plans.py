@@ -12,7 +12,7 @@ from riskloom.operators.trees import Node, TreeModel, model_scores
 from riskloom.plans.evaluation import threshold_sweep
 from riskloom.plans.features import entity_amount_features
 from riskloom.plans.quality import merged_table_stats
-from riskloom.plans.training import predict_test_transactions, train_hybrid
+from riskloom.plans.training import forest_select, predict_test_transactions, train_hybrid
 from riskloom.session import temporary_settings
 from riskloom.sources.tables import Payments, labelled_payments, read_table
 
@@ -98,7 +98,7 @@ def test_wide_rows_are_never_sorted_for_a_join(spark, payments_dir, plan_of, mon
         assert sorted(rows.select("transactionid", "features").collect()) == expected
 
 
-@pytest.mark.parametrize("job", [predict_test_transactions, train_hybrid], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [predict_test_transactions, train_hybrid, forest_select], ids=lambda job: job.__name__)
 def test_one_shuffle_both_merges_the_rows_and_lays_them_out_for_a_fit(spark, payments_dir, plan_of, monkeypatch, job):
     def stop_with_plan(rows):
         raise InterruptedError(plan_of(rows))
