@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.columns import restored, set_aside, shuffle_partitions
+from riskloom.llm.columns import release_memory, restored, set_aside, shuffle_partitions
 from riskloom.llm.ragged import (
     binary_array,
     bounded_slices,
@@ -89,18 +89,28 @@ def remove_repeated_passages(
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc", "body"), F.lit(search.n_buckets)).cast("int"))
 
     def in_blocks(parcels: DataFrame, step, schema: StructType | str) -> DataFrame:
-        return rows.groupBy("block").cogroup(parcels.groupBy("to")).applyInArrow(lambda a, b: step(a, b), schema)
+        return rows.groupBy("block").cogroup(parcels.groupBy("to")).applyInArrow(lambda a, b: _run(step, a, b), schema)
 
-    anchors = rows.groupBy("block").applyInArrow(lambda block: search.report_anchors(block), _ANCHORS)
-    shared = anchors.groupBy("to").applyInArrow(lambda parcels: search.shared_anchors(parcels), _SHARED_ANCHORS)
+    def in_buckets(parcels: DataFrame, step, schema: str) -> DataFrame:
+        return parcels.groupBy("to").applyInArrow(lambda own: _run(step, own), schema)
+
+    anchors = rows.groupBy("block").applyInArrow(lambda block: _run(search.report_anchors, block), _ANCHORS)
+    shared = in_buckets(anchors, search.shared_anchors, _SHARED_ANCHORS)
     runs = in_blocks(shared, search.send_runs, _RUNS)
-    repeats = runs.groupBy("to").applyInArrow(lambda parcels: search.find_repeats(parcels), _REPEATS)
+    repeats = in_buckets(runs, search.find_repeats, _REPEATS)
     carried = rows.drop("doc", "body", "block").schema
     cut = in_blocks(repeats, search.cut, StructType([*carried, *StructType.fromDDL(_CUT)]))
     results = {name: F.col(name) for name in ("n_bytes", "removed_spans", "kept_bytes")}
     return restored(cut, docs, {text_col: F.col("kept_text").cast("string"), **results})
 
 
+def _run(step, *tables: pa.Table) -> pa.Table:
+    """A step's result for one group, once its working memory has been given back."""
+    result = step(*tables)
+    release_memory()
+    return result
+
+
 class _Block:
     """A block's texts end to end. They are sorted, so a place means the same in every step and every retry."""
 

@@ -29,7 +29,7 @@ from riskloom.llm.ragged import (
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _COST_UNITS = 2**20
-_CHUNK_BYTES = 2 * 1024 * 1024
+_CHUNK_BYTES = 512 * 1024
 _SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
 _CHECKED_SEGMENTATIONS = "array<struct<score: double, ids: array<int>, round_trip: boolean>>"
 
