@@ -8,6 +8,7 @@ import pytest
 
 from riskloom.operators import training
 from riskloom.operators.deployment import Gate
+from riskloom.operators.matrix import FeatureMatrix
 from riskloom.plans import workflow
 from riskloom.sources.folders import Folder
 from tests.support import SMALL_MODEL
@@ -46,3 +47,10 @@ def test_a_step_leaves_no_shuffle_files_to_the_next(spark, payments_dir, tmp_pat
     output = Folder(spark, str(tmp_path))
     run = workflow.Run(payments_dir, output, output / "serving", SMALL_MODEL, "smote", Gate(), labelled_only=True)
     assert run.attempt("ingest_train") and bytes_left() <= BYTES_OF_A_COUNT
+
+
+def test_a_fit_leaves_no_histograms_to_the_next(spark, tmp_path, bytes_left):
+    rows = spark.range(1500).selectExpr("id AS transactionid", "INT(id % 9 = 0) AS isfraud", "array(sin(id)) features")
+    matrix = FeatureMatrix(rows, ["a"])
+    training.fit_and_save([training.HYBRID], matrix, None, SMALL_MODEL, Folder(spark, str(tmp_path)))
+    assert bytes_left() <= BYTES_OF_A_COUNT
