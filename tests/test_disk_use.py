@@ -54,3 +54,19 @@ def test_a_fit_leaves_no_histograms_to_the_next(spark, tmp_path, bytes_left):
     matrix = FeatureMatrix(rows, ["a"])
     training.fit_and_save([training.HYBRID], matrix, None, SMALL_MODEL, Folder(spark, str(tmp_path)))
     assert bytes_left() <= BYTES_OF_A_COUNT
+
+
+def test_the_full_run_gives_disk_back_after_every_step_even_a_failed_one(spark, tmp_path, monkeypatch):
+    events = []
+
+    def step(run, folder):
+        events.append("step")
+        if folder.name.endswith("cost_analysis"):
+            raise OSError("A failure made up for the test")
+        return {"n_rows": training.MAX_ROWS_PER_TASK + 1}
+
+    for name in workflow.STEPS:
+        monkeypatch.setattr(workflow.Run, name, step)
+    monkeypatch.setattr(training, "release_unused_files", lambda _: events.append("release"))
+    workflow.full_run(spark, str(tmp_path), str(tmp_path), settings=SMALL_MODEL)
+    assert events[:18] == ["step", "release"] * 9 and events.count("release") == len(workflow.STEPS)
