@@ -70,3 +70,18 @@ def test_the_full_run_gives_disk_back_after_every_step_even_a_failed_one(spark,
     monkeypatch.setattr(training, "release_unused_files", lambda _: events.append("release"))
     workflow.full_run(spark, str(tmp_path), str(tmp_path), settings=SMALL_MODEL)
     assert events[:18] == ["step", "release"] * 9 and events.count("release") == len(workflow.STEPS)
+
+
+def test_the_analyses_of_a_large_run_do_not_hold_disk_at_the_same_time(spark, tmp_path, monkeypatch):
+    events = []
+
+    def step(run, folder):
+        events.append("step")
+        time.sleep(0.2)
+        return {"n_rows": training.MAX_ROWS_PER_TASK + 1}
+
+    for name in workflow.STEPS:
+        monkeypatch.setattr(workflow.Run, name, step)
+    monkeypatch.setattr(training, "release_unused_files", lambda _: events.append("release"))
+    workflow.full_run(spark, str(tmp_path), str(tmp_path), settings=SMALL_MODEL)
+    assert events == ["step", "release"] * len(workflow.STEPS)
