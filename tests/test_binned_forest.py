@@ -3,12 +3,13 @@
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pytest
 
 from riskloom.operators import binning, forest, training
 from riskloom.operators.matrix import FeatureMatrix
-from riskloom.plans.training import forest_select
-from tests.support import SMALL_MODEL
+from riskloom.plans.training import explain_trained_model, forest_select
+from tests.support import SMALL_MODEL, to_pandas
 from tests.test_binned_training import mixed_matrix, uniform
 
 
@@ -60,3 +61,11 @@ def test_selecting_features_from_many_payments_uses_their_bins(spark, payments_d
     forbid_vectors(monkeypatch)
     ranking = forest_select(spark, payments_dir, settings=SMALL_MODEL).orderBy("feature_rank").collect()
     assert ranking[0]["feature"] in ("c1", "c2") and sum(row["importance"] for row in ranking) == pytest.approx(1)
+
+
+def test_many_payments_are_all_explained_by_a_model_fitted_on_their_bins(spark, payments_dir, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", 1000)
+    forbid_vectors(monkeypatch)
+    rows = to_pandas(explain_trained_model(spark, payments_dir, settings=SMALL_MODEL))
+    assert sorted(rows.transactionid) == list(range(1, 1501))
+    np.testing.assert_allclose(1 / (1 + np.exp(-rows.base_value - rows.phi_sum)), rows.fraud_probability, atol=1e-8)
